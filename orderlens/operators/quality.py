@@ -10,8 +10,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions import fractional_minutes, rounded_ratio
 
@@ -111,7 +112,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(pairs), F.col("_total").alias("total_rows"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_text(s: pd.Series) -> pd.Series:
     """Unicode NFC form, trimmed of surrounding white space, lower-cased."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
@@ -147,6 +148,3 @@ def users_in_both_arms(assignments: DataFrame) -> DataFrame:
         .where(F.col("arms") >= 2)
     )
 
-
-def is_true(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))

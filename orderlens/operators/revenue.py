@@ -31,7 +31,9 @@ from orderlens.functions import (
 )
 from orderlens.operators.funnel import with_restaurant
 
-_DELIVERED = F.col("delivered_ts").isNotNull()
+
+def _delivered():
+    return F.col("delivered_ts").isNotNull()
 
 # Period buckets for GMV and AOV: label expression and output column names.
 GMV_BUCKETS = {
@@ -44,7 +46,7 @@ def gmv_aov(orders: DataFrame, bucket: str = "service_week") -> DataFrame:
     """Delivered rows, net GMV and AOV (2 places) per period label."""
     label, (period, n, gmv, aov) = GMV_BUCKETS[bucket]
     agg = (
-        orders.where(_DELIVERED)
+        orders.where(_delivered())
         .select(label(F.col("created_ts")).alias(period), "total_amount", "promo_discount")
         .groupBy(period)
         .agg(
@@ -77,7 +79,7 @@ def promo_comparison(orders: DataFrame, labels: tuple[str, str] = ("promo", "reg
     promo_label, regular_label = labels
     is_promo = F.coalesce(F.col("promo_discount") > 0, F.lit(False))
     agg = (
-        orders.where(_DELIVERED)
+        orders.where(_delivered())
         .select(
             F.when(is_promo, F.lit(promo_label)).otherwise(F.lit(regular_label)).alias("promo_orders"),
             (F.col("total_amount") - F.col("promo_discount")).alias("_net"),
@@ -121,7 +123,7 @@ def _arpu(orders: DataFrame, keys: list, places: int) -> DataFrame:
 
 def monthly_arpu(orders: DataFrame) -> DataFrame:
     """Net GMV of delivered rows over their distinct users, per month (3 places)."""
-    months = orders.where(_DELIVERED).select(
+    months = orders.where(_delivered()).select(
         month_text("created_ts").alias("month"),
         year_text("created_ts").alias("year"),
         "user_id",
@@ -133,7 +135,7 @@ def monthly_arpu(orders: DataFrame) -> DataFrame:
 
 def monthly_arpu_by_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Monthly ARPU of delivered rows per restaurant city (3 places)."""
-    months = orders.where(_DELIVERED).select(
+    months = orders.where(_delivered()).select(
         "restaurant_id",
         month_text("created_ts").alias("month"),
         year_text("created_ts").alias("year"),
