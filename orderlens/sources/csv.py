@@ -22,7 +22,11 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
     "multiLine": "true",
     "encoding": "UTF-8",
-    "nullValue": "",
+    # An unquoted empty field is null and a quoted one ("") the empty string.
+    # The parser hands Spark its nullValue for unquoted empty fields, and
+    # Spark turns any field equal to nullValue into null, so nullValue must
+    # be a marker no extract contains rather than the empty string.
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
