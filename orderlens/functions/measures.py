@@ -51,9 +51,25 @@ def to_double(c: Column | str) -> Column:
     return _col(c).cast("double")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.extract(F.lit("SECOND"), ts)  # decimal(8,6): seconds with fraction
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds; null if either is null."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Wall-clock ``end - start`` in microseconds; null if either is null.
+
+    Order timestamps carry no zone. Spark's ``timestamp_diff`` would read
+    them in the session time zone, which shifts a span crossing a daylight
+    saving change, so the difference is taken as whole calendar days plus
+    the difference of the times of day.
+    """
+    a, b = _col(start), _col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * _MICROS_PER_DAY + _micros_of_day(b) - _micros_of_day(a)
 
 
 def fractional_minutes(start: Column | str, end: Column | str) -> Column:

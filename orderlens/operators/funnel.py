@@ -9,10 +9,11 @@ broadcasts it, and a hot restaurant never concentrates rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import rounded_ratio
+from orderlens.operators.shares import grand_total, with_group_total
 
 # Funnel stages in order: (milestone column, output count column).
 FUNNEL_STAGES = [
@@ -75,18 +76,15 @@ def cancellation_timing(orders: DataFrame) -> DataFrame:
 
 def cancellation_reasons(orders: DataFrame) -> DataFrame:
     """Rows with status 'canceled' per cancel reason (null is its own reason)
-    and each reason's share of them, 3 places."""
-    counts = (
-        orders.where(F.col("status") == "canceled")
-        .groupBy("cancel_reason")
-        .agg(F.count(F.lit(1)).alias("canceled_orders_by_reason"))
-    )
-    # Window over the per-reason aggregate: a handful of rows.
-    total = F.sum("canceled_orders_by_reason").over(Window.partitionBy())
+    and each reason's share of them, 3 places. Reasons are free text, so the
+    divisor comes from a scalar subquery rather than from gathering every
+    distinct reason in one place."""
+    canceled = orders.where(F.col("status") == "canceled")
+    counts = canceled.groupBy("cancel_reason").agg(F.count(F.lit(1)).alias("canceled_orders_by_reason"))
     return counts.select(
         "cancel_reason",
         "canceled_orders_by_reason",
-        rounded_ratio("canceled_orders_by_reason", total, 3).alias("canceled_ratio"),
+        rounded_ratio("canceled_orders_by_reason", grand_total(canceled), 3).alias("canceled_ratio"),
     )
 
 
@@ -98,10 +96,9 @@ def cancellation_reasons_by_city(orders: DataFrame, restaurants: DataFrame) -> D
         .groupBy("city", "cancel_reason")
         .agg(F.count(F.lit(1)).alias("canceled_orders"))
     )
-    city_total = F.sum("canceled_orders").over(Window.partitionBy("city"))
-    return counts.select(
+    return with_group_total(counts, ["city"], "canceled_orders", "_city_total").select(
         "city",
         "cancel_reason",
         "canceled_orders",
-        rounded_ratio("canceled_orders", city_total, 3).alias("reason_share"),
+        rounded_ratio("canceled_orders", "_city_total", 3).alias("reason_share"),
     )

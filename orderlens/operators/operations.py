@@ -2,14 +2,16 @@
 times, and restaurant segments (city and category).
 
 Durations are computed per row in whole hundredths of a minute (rounded half
-away from zero), so means, shares and medians are exact. The exact median
-uses Spark's ``percentile`` aggregate, which merges value-to-count maps: its
-size is bounded by the number of distinct rounded durations, not by rows.
+away from zero), so means, shares and medians are exact. Medians come from a
+histogram of those durations (see ``orderlens.operators.shares``), so the
+ordering work per group is bounded by the distinct durations, not by rows.
+Shares of a city's cancellations divide by a per-city total broadcast from
+an aggregate with one row per roster city.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
@@ -22,23 +24,11 @@ from orderlens.functions import (
     to_double,
 )
 from orderlens.operators.funnel import with_restaurant
+from orderlens.operators.shares import histogram_summary, with_group_total
 
 SLA_MINUTES = 45
 
 
-def _duration_summary(df: DataFrame, by: list[str], sla_minutes: int | None, count_alias: str | None) -> DataFrame:
-    """Summarise the ``_h`` column (hundredths of a minute) per group."""
-    aggs = [
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("_h").alias("_sum"),
-        F.median("_h").alias("_median"),
-        F.max("_h").alias("_max"),
-    ]
-    if sla_minutes is not None:
-        aggs.append(F.count_if(F.col("_h") < sla_minutes * 100).alias("_fast"))
-    return df.groupBy(*by).agg(*aggs)
-
-
 def delivery_time_sla(orders: DataFrame, by_restaurant: DataFrame | None = None, sla_minutes: int = SLA_MINUTES) -> DataFrame:
     """Share of deliveries strictly under ``sla_minutes`` (2 places), mean
     delivery time (2 places) and exact median of per-row rounded times,
@@ -51,9 +41,9 @@ def delivery_time_sla(orders: DataFrame, by_restaurant: DataFrame | None = None,
     if by_restaurant is not None:
         rows = with_restaurant(rows, by_restaurant, ["city"])
         by = ["city"]
-    agg = _duration_summary(rows, by, sla_minutes, None)
+    agg = histogram_summary(rows, by, "_h", below=sla_minutes * 100)
     measures = [
-        rounded_ratio("_fast", "_n", 2).alias("share_orders_less_45_minutes"),
+        rounded_ratio("_below", "_n", 2).alias("share_orders_less_45_minutes"),
         rounded_ratio("_sum", F.col("_n") * 100, 2).alias("avg_delivery_time"),
         (F.col("_median") / F.lit(100.0)).alias("median_delivery_time"),
     ]
@@ -71,9 +61,9 @@ def pickup_time_summary(orders: DataFrame) -> DataFrame:
     rows = orders.where(F.col("assigned_ts").isNotNull() & F.col("picked_up_ts").isNotNull()).select(
         elapsed_hundredths("assigned_ts", "picked_up_ts").alias("_h")
     )
-    agg = _duration_summary(rows, [], None, None)
+    agg = histogram_summary(rows, [], "_h")
     return agg.select(
-        F.col("_n").alias("orders"),
+        F.coalesce("_n", F.lit(0)).alias("orders"),
         rounded_ratio("_sum", F.col("_n") * 100, 2).alias("avg_pickup_minutes"),
         (F.col("_median") / F.lit(100.0)).alias("median_pickup_minutes"),
         hundredths_to_minutes("_max").alias("max_pickup_minutes"),
@@ -114,14 +104,12 @@ def segment_measures(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         F.sum(F.when(delivered, F.col("total_amount"))).alias("_total"),
         F.sum(F.when(delivered, F.col("promo_discount"))).alias("_discount"),
     )
-    # Window over the per-segment aggregate, partitioned by city.
-    city_canceled = F.sum("canceled_orders").over(Window.partitionBy("city"))
     net = net_delivered_gmv(F.col("_total"), F.col("_discount"))
-    return agg.select(
+    return with_group_total(agg, ["city"], "canceled_orders", "_city_canceled").select(
         "city",
         "category",
         "canceled_orders",
-        rounded_ratio("canceled_orders", city_canceled, 2).alias("cancellation_share_by_category"),
+        rounded_ratio("canceled_orders", "_city_canceled", 2).alias("cancellation_share_by_category"),
         "_delivered_rows",
         "active_users",
         rounded_ratio(money_cents(net), F.col("active_users") * 100, 2).alias("arpu"),
@@ -137,12 +125,11 @@ def segment_cancellation_mix(orders: DataFrame, restaurants: DataFrame) -> DataF
         .groupBy("city", "category")
         .agg(F.count(F.lit(1)).alias("canceled_orders"))
     )
-    city_total = F.sum("canceled_orders").over(Window.partitionBy("city"))
-    return counts.select(
+    return with_group_total(counts, ["city"], "canceled_orders", "_city_total").select(
         "city",
         "category",
         "canceled_orders",
-        rounded_ratio("canceled_orders", city_total, 2).alias("cancellation_share_by_category"),
+        rounded_ratio("canceled_orders", "_city_total", 2).alias("cancellation_share_by_category"),
     )
 
 

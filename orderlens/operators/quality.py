@@ -10,11 +10,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions import fractional_minutes, rounded_ratio
+from orderlens.operators.shares import grand_total
 
 
 def row_count(df: DataFrame, alias: str) -> DataFrame:
@@ -43,11 +44,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, columns: list[str]) -
 
 
 def value_shares(df: DataFrame, column: str, alias: str, scale: int = 100, places: int = 2) -> DataFrame:
-    """Share of rows per distinct value (null is its own value), times ``scale``."""
+    """Share of rows per distinct value (null is its own value), times ``scale``.
+
+    The divisor is the table's row count, taken by a scalar subquery.
+    """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    # The window runs over the per-value aggregate, one row per distinct value.
-    total = F.sum("_n").over(Window.partitionBy())
-    return counts.select(column, rounded_ratio(F.col("_n") * scale, total, places).alias(alias))
+    return counts.select(column, rounded_ratio(F.col("_n") * scale, grand_total(df), places).alias(alias))
 
 
 def status_shares(orders: DataFrame) -> DataFrame:

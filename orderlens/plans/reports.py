@@ -112,8 +112,8 @@ def ab_test_results(spark: SparkSession, orders: DataFrame, assignments: DataFra
     return [
         ("ab_group_sizes", lambda: experiments.ab_group_sizes(assignments)),
         ("ab_order_facts", lambda: experiments.ab_order_facts(orders, assignments)),
-        ("ab_group_metrics", lambda: experiments.ab_group_metrics(facts())),
-        ("ab_lift", lambda: experiments.ab_lift(metrics())),
+        ("ab_group_metrics", lambda: experiments.ab_group_metrics(facts()), ["ab_order_facts"]),
+        ("ab_lift", lambda: experiments.ab_lift(metrics()), ["ab_group_metrics"]),
     ]
 
 

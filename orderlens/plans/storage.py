@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,15 +86,34 @@ def write_once(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_results(spark: SparkSession, out_dir: str, results: list[tuple[str, object]]) -> DataFrame:
+def write_results(
+    spark: SparkSession, out_dir: str, results: list[tuple], parallelism: int = 4
+) -> DataFrame:
     """Write each named result as its own Parquet table, skipping finished
     ones, and return ``(result_name, rows)`` for all of them.
 
-    Row counts come from the Parquet footers of the written tables. Empty
-    results are written too, as a table with a schema and no rows.
+    ``results`` holds ``(name, build)`` or ``(name, build, after)`` entries,
+    where ``after`` names results that ``build`` reads back from their
+    written tables. Independent results are submitted as concurrent Spark
+    jobs, up to ``parallelism`` at a time, so small results share the cluster
+    instead of running one after another. Row counts come from the Parquet
+    footers of the written tables. Empty results are written too, as a table
+    with a schema and no rows.
     """
-    summary = []
-    for name, build in results:
-        table = write_once(spark, f"{out_dir}/{name}", build)
-        summary.append((name, table.count()))
-    return spark.createDataFrame(summary, "result_name string, rows bigint")
+    entries = [(r[0], r[1], tuple(r[2]) if len(r) > 2 else ()) for r in results]
+    counts: dict[str, int] = {}
+
+    def finish(name: str, build) -> int:
+        return write_once(spark, f"{out_dir}/{name}", build).count()
+
+    pending = list(entries)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        while pending:
+            ready = [e for e in pending if all(d in counts for d in e[2])]
+            if not ready:
+                raise ValueError(f"unresolvable result dependencies: {[e[0] for e in pending]}")
+            futures = {e[0]: pool.submit(finish, e[0], e[1]) for e in ready}
+            for name, future in futures.items():
+                counts[name] = future.result()
+            pending = [e for e in pending if e[0] not in counts]
+    return spark.createDataFrame([(name, counts[name]) for name, _, _ in entries], "result_name string, rows bigint")

@@ -39,10 +39,20 @@ def test_restart_resumes_after_last_committed_result(spark, scratch_dir):
     with pytest.raises(RuntimeError):
         storage.write_results(spark, scratch_dir, [("a", build("a")), ("b", build("b", fail=True)), ("c", build("c"))])
     summary = storage.write_results(spark, scratch_dir, [("a", build("a")), ("b", build("b")), ("c", build("c"))])
-    assert calls == ["a", "b", "b", "c"]
+    # Results finished before the stop are not built again.
+    assert sorted(calls) == ["a", "b", "b", "c"]
     assert {r.result_name: r.rows for r in summary.collect()} == {"a": 3, "b": 3, "c": 3}
 
 
+def test_dependent_results_wait_for_their_inputs(spark, scratch_dir):
+    results = [
+        ("second", lambda: spark.read.parquet(f"{scratch_dir}/first").selectExpr("id * 2 AS id"), ["first"]),
+        ("first", lambda: spark.range(5)),
+    ]
+    summary = {r.result_name: r.rows for r in storage.write_results(spark, scratch_dir, results).collect()}
+    assert summary == {"second": 5, "first": 5}
+
+
 def test_refresh_all_reports_writes_36_results(spark, data_dir, scratch_dir):
     out = f"{scratch_dir}/refresh"
     first = {r.result_name: r.rows for r in reports.refresh_all_reports(spark, f"{data_dir}/odd", out).collect()}
