@@ -10,6 +10,8 @@ written table.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from orderlens.operators import versions
 from orderlens.plans import storage
 from orderlens.schemas import ORDER_COLUMNS, SERVICE_TABLES
 from orderlens.sources import csv as csv_io
+from orderlens.sources import generate
 from orderlens.sources.exports import parse_export_lines, quarantined_export_lines, valid_export_rows
 from orderlens.sources.tables import TableSource
 
@@ -402,3 +405,24 @@ def write_csv_tables(spark: SparkSession, tables_dir: str, output_dir: str | Non
 def read_csv_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """Read the four CSV extracts under ``csv_dir`` with declared schemas."""
     return {name: csv_io.read_csv_table(spark, f"{csv_dir}/{name}", schema) for name, schema in SERVICE_TABLES.items()}
+
+
+# Synthetic history.
+
+
+def generate_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic order history shaped like the stored one: as many orders,
+    over the same calendar days, placed by the stored users at restaurants of
+    their city (see ``orderlens.sources.generate``). Without any creation
+    time the generator's default period is used."""
+    src = _src(spark, tables_dir)
+    first, last, n = (
+        src.orders()
+        .agg(F.min("created_ts"), F.max("created_ts"), F.count(F.lit(1)))
+        .first()
+    )
+    start, end = generate.DEFAULT_START, generate.DEFAULT_END
+    if first is not None:
+        start = datetime.combine(first.date(), time())
+        end = datetime.combine(last.date(), time()) + timedelta(days=1)
+    return generate.generate_orders(src.users(), src.restaurants(), n, start, end, seed=seed)

@@ -1,8 +1,10 @@
-"""Readers and writers: Parquet tables, headed CSV extracts and raw export lines."""
+"""Readers and writers: Parquet tables, headed CSV extracts, raw export lines
+and synthetic tables generated at any scale."""
 
 from orderlens.sources.tables import TableSource, read_table
 from orderlens.sources.csv import read_csv_table, write_csv_table
 from orderlens.sources.exports import parse_export_lines
+from orderlens.sources.generate import generate_orders, generate_restaurants, generate_users
 
 __all__ = [
     "TableSource",
@@ -10,4 +12,7 @@ __all__ = [
     "read_csv_table",
     "write_csv_table",
     "parse_export_lines",
+    "generate_users",
+    "generate_restaurants",
+    "generate_orders",
 ]

@@ -1,0 +1,141 @@
+"""Synthetic tables: the same seed gives the same rows whatever the
+partitioning, the numbering helper agrees with a brute-force row_number, and
+the generated orders respect the documented rules."""
+
+from __future__ import annotations
+
+import datetime
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from orderlens import schemas
+from orderlens.plans import jobs
+from orderlens.sources import generate
+
+
+def _users_and_restaurants(spark):
+    users = generate.generate_users(spark, 300, partitions=3)
+    restaurants = generate.generate_restaurants(spark, 25, partitions=2)
+    return users, restaurants
+
+
+def test_dense_index_matches_row_number(spark):
+    # Made-up rows with repeated keys, a null key and a key spread over many rows.
+    data = [(i, "big" if i % 3 else ("small" if i % 2 else None)) for i in range(200)] + [(7, "big"), (None, "big")]
+    df = spark.createDataFrame(data, "v long, k string").repartition(5)
+    got = generate.dense_index(df, ["k"], ["v"])
+    ranked = df.select(
+        "v", "k", (F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").asc_nulls_first())) - 1).alias("_idx")
+    )
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    a = sorted((tuple(r) for r in got.select("k", "v", "_idx").collect()), key=key)
+    b = sorted((tuple(r) for r in ranked.select("k", "v", "_idx").collect()), key=key)
+    assert a == b
+
+
+def test_dense_index_without_keys_is_a_permutation(spark):
+    df = spark.range(0, 1000, numPartitions=6).select((F.col("id") * 7919 % 1009).alias("v"))
+    got = generate.dense_index(df, [], ["v"])
+    idx = sorted(r[0] for r in got.select("_idx").collect())
+    assert idx == list(range(1000))
+    ordered = [r[0] for r in got.orderBy("_idx").select("v").collect()]
+    assert ordered == sorted(ordered)
+
+
+def test_same_seed_same_rows_across_partitionings(spark):
+    users, restaurants = _users_and_restaurants(spark)
+    one = generate.generate_orders(users, restaurants, 3000, partitions=1)
+    many = generate.generate_orders(users.repartition(7), restaurants.repartition(3), 3000, partitions=9)
+    assert one.count() == 3000
+    assert one.exceptAll(many).count() == 0
+    assert many.exceptAll(one).count() == 0
+    other_seed = generate.generate_orders(users, restaurants, 3000, seed=7, partitions=1)
+    assert one.exceptAll(other_seed).count() > 0
+
+
+def test_generated_orders_follow_the_rules(spark):
+    users, restaurants = _users_and_restaurants(spark)
+    orders = generate.generate_orders(users, restaurants, 20000, partitions=4)
+    assert [(f.name, f.dataType) for f in orders.schema] == [(f.name, f.dataType) for f in schemas.ORDERS]
+    assert orders.select("order_id").distinct().count() == 20000
+
+    placed = orders.join(users, "user_id").join(restaurants.withColumnRenamed("city", "r_city"), "restaurant_id")
+    assert placed.count() == 20000
+    assert placed.where(F.col("city") != F.col("r_city")).count() == 0
+
+    minutes = lambda a, b: (F.unix_timestamp(F.col(b).cast("timestamp")) - F.unix_timestamp(F.col(a).cast("timestamp"))) / 60
+    canceled = orders.where(F.col("status") == "canceled")
+    delivered = orders.where(F.col("status") == "delivered")
+    assert canceled.count() + delivered.count() == 20000
+    c = canceled.agg(
+        F.min(minutes("created_ts", "assigned_ts")), F.max(minutes("created_ts", "assigned_ts")),
+        F.min(minutes("assigned_ts", "canceled_ts")), F.max(minutes("assigned_ts", "canceled_ts")),
+        F.count("picked_up_ts"), F.count("delivered_ts"), F.count("cancel_reason"), F.count(F.lit(1)),
+    ).first()
+    assert (c[0], c[1], c[2], c[3], c[4], c[5]) == (3, 7, 1, 4, 0, 0)
+    assert c[6] == c[7]
+    d = delivered.agg(
+        F.min(minutes("created_ts", "assigned_ts")), F.max(minutes("created_ts", "assigned_ts")),
+        F.min(minutes("assigned_ts", "picked_up_ts")), F.max(minutes("assigned_ts", "picked_up_ts")),
+        F.min(minutes("created_ts", "delivered_ts")), F.max(minutes("created_ts", "delivered_ts")),
+        F.count("canceled_ts"), F.count("cancel_reason"),
+    ).first()
+    assert tuple(d) == (3, 11, 10, 19, 25, 69, 0, 0)
+    assert orders.where(F.col("updated_ts") != F.coalesce("canceled_ts", "delivered_ts")).count() == 0
+
+    share = canceled.count() / 20000
+    assert 0.09 < share < 0.11
+    reasons = {r[0] for r in canceled.select("cancel_reason").distinct().collect()}
+    assert reasons == set(generate.CANCEL_REASONS)
+
+    money = orders.agg(
+        F.min("total_amount"), F.avg("total_amount"), F.min("delivery_fee"), F.max("delivery_fee"),
+        F.avg((F.col("promo_discount") > 0).cast("int")),
+        F.min(F.when(F.col("promo_discount") > 0, F.col("promo_discount") / F.col("total_amount"))),
+        F.max(F.when(F.col("promo_discount") > 0, F.col("promo_discount") / F.col("total_amount"))),
+    ).first()
+    assert float(money[0]) >= 300
+    assert 1280 < float(money[1]) < 1320
+    assert 99 <= float(money[2]) and float(money[3]) <= 199
+    assert 0.24 < money[4] < 0.26
+    assert float(money[5]) >= 0.0495 and float(money[6]) <= 0.2505
+
+    start = datetime.datetime(2024, 1, 1)
+    span = orders.agg(F.min("created_ts"), F.max("created_ts")).first()
+    assert span[0] >= start and span[1] < datetime.datetime(2024, 6, 30, 0, 30)
+    # Only Friday and Saturday orders move 30 minutes, so only they may
+    # start at an odd half hour past the last minute of Thursday or Friday.
+    late_night = orders.where((F.hour("created_ts") == 0) & (F.minute("created_ts") < 30) & F.dayofweek("created_ts").isin(7, 1))
+    assert late_night.count() > 0
+
+
+def test_generate_orders_job_mirrors_the_stored_history(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    out = jobs.generate_orders(spark, folder)
+    stored = spark.read.parquet(f"{folder}/delivery_orders.parquet")
+    assert out.count() == stored.count()
+    lo, hi = stored.agg(F.min("created_ts"), F.max("created_ts")).first()
+    glo, ghi = out.agg(F.min("created_ts"), F.max("created_ts")).first()
+    assert glo >= datetime.datetime.combine(lo.date(), datetime.time())
+    assert ghi < datetime.datetime.combine(hi.date(), datetime.time()) + datetime.timedelta(days=1, minutes=30)
+    users = spark.read.parquet(f"{folder}/app_users.parquet")
+    assert out.join(users, "user_id", "left_anti").count() == 0
+
+
+def test_generate_orders_job_on_odd_tables(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    out = jobs.generate_orders(spark, folder)
+    stored = spark.read.parquet(f"{folder}/delivery_orders.parquet")
+    assert out.count() == stored.count()
+    users = spark.read.parquet(f"{folder}/app_users.parquet")
+    restaurants = spark.read.parquet(f"{folder}/restaurants.parquet")
+    # A placed order's restaurant lies in a city of one of the user's rows.
+    placed = out.where(F.col("restaurant_id").isNotNull()).alias("o")
+    checked = (
+        placed.join(users.alias("u"), F.col("o.user_id").eqNullSafe(F.col("u.user_id")))
+        .join(restaurants.alias("r"), (F.col("o.restaurant_id") == F.col("r.restaurant_id")) & (F.col("u.city") == F.col("r.city")))
+        .select("o.order_id")
+        .distinct()
+    )
+    assert checked.count() == placed.count()
