@@ -336,7 +336,7 @@ def parse_exports_to(spark: SparkSession, exports: DataFrame, out_dir: str) -> s
     return path
 
 
-def _valid_exports(spark: SparkSession, parsed_path: str) -> DataFrame:
+def valid_exports(spark: SparkSession, parsed_path: str) -> DataFrame:
     return valid_export_rows(spark.read.parquet(parsed_path).where(F.col("outcome") == "valid"))
 
 
@@ -349,7 +349,7 @@ def load_order_exports(spark: SparkSession, tables_dir: str, output_dir: str | N
     both, and return the typed rows of the valid lines."""
     s = _src(spark, tables_dir)
     out = output_dir or storage.job_dir(spark, "load_order_exports", [s.path("order_exports")])
-    return _valid_exports(spark, parse_exports_to(spark, s.exports(), out))
+    return valid_exports(spark, parse_exports_to(spark, s.exports(), out))
 
 
 def deduplicate_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -370,7 +370,7 @@ def merge_orders_table(spark: SparkSession, tables_dir: str, out_dir: str) -> st
     s = _src(spark, tables_dir)
     parsed = parse_exports_to(spark, s.exports(), out_dir)
     merged = f"{out_dir}/orders_merged"
-    storage.write_once(spark, merged, lambda: versions.merge_exports(s.orders(), _valid_exports(spark, parsed)))
+    storage.write_once(spark, merged, lambda: versions.merge_exports(s.orders(), valid_exports(spark, parsed)))
     return merged
 
 

@@ -87,7 +87,7 @@ def write_once(spark: SparkSession, path: str, build) -> DataFrame:
 
 
 def write_results(
-    spark: SparkSession, out_dir: str, results: list[tuple], parallelism: int = 4
+    spark: SparkSession, out_dir: str, results: list[tuple], parallelism: int | None = None
 ) -> DataFrame:
     """Write each named result as its own Parquet table, skipping finished
     ones, and return ``(result_name, rows)`` for all of them.
@@ -96,7 +96,9 @@ def write_results(
     where ``after`` names results that ``build`` reads back from their
     written tables. Independent results are submitted as concurrent Spark
     jobs, up to ``parallelism`` at a time, so small results share the cluster
-    instead of running one after another. Row counts come from the Parquet
+    instead of running one after another; by default the number of
+    concurrent jobs follows the session's default parallelism, between 4 and
+    16. Row counts come from the Parquet
     footers of the written tables. Empty results are written too, as a table
     with a schema and no rows.
     """
@@ -106,6 +108,8 @@ def write_results(
     def finish(name: str, build) -> int:
         return write_once(spark, f"{out_dir}/{name}", build).count()
 
+    if parallelism is None:
+        parallelism = min(16, max(4, spark.sparkContext.defaultParallelism))
     pending = list(entries)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         while pending:

@@ -28,8 +28,7 @@ from pyspark.sql import types as T
 from orderlens import schemas
 from orderlens.functions import calendar_date, rounded_ratio
 from orderlens.operators import versions
-from orderlens.plans import storage
-from orderlens.sources.exports import parse_export_lines, quarantined_export_lines, valid_export_rows
+from orderlens.plans import jobs, storage
 from orderlens.sources.tables import table_path
 
 
@@ -184,8 +183,9 @@ def streaming_order_exports_upsert(
 ) -> DataFrame:
     """Apply arriving export lines to the orders table as upserts.
 
-    Each micro-batch validates its lines (invalid ones go to
-    ``quarantine/batch=<id>``) and merges the valid rows into the newest
+    Each micro-batch validates its lines once, writing them split by
+    outcome under ``parsed/batch=<id>/parsed_exports`` (invalid lines keep
+    their text and reject reason), and merges the valid rows into the newest
     orders version older than the batch, writing ``orders/batch=<id>``. The
     merge keeps export provenance, so its result does not depend on how the
     lines were split into batches or in which order they arrived, and a
@@ -198,11 +198,12 @@ def streaming_order_exports_upsert(
     root = f"{out}/orders"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_export_lines(batch)
-        quarantined_export_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        # The batch is parsed once into a committed table split by outcome;
+        # the merge reads its valid rows back instead of parsing again.
+        parsed = jobs.parse_exports_to(spark, batch, f"{out}/parsed/batch={batch_id}")
         previous = current_orders_version(spark, root, before=batch_id)
         current = spark.read.parquet(previous) if previous else spark.read.parquet(seed_path)
-        merged = versions.merge_exports(current, valid_export_rows(parsed))
+        merged = versions.merge_exports(current, jobs.valid_exports(spark, parsed))
         merged.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     stream = file_stream(spark, source, schemas.ORDER_EXPORTS, max_files_per_trigger)
