@@ -24,6 +24,7 @@ from orderlens.functions import (
     to_double,
 )
 from orderlens.operators.funnel import with_restaurant
+from orderlens.operators.quality import normal_city_forms
 from orderlens.operators.shares import histogram_summary, with_group_total
 
 SLA_MINUTES = 45
@@ -221,3 +222,82 @@ def restaurant_scorecard(orders: DataFrame) -> DataFrame:
         to_double(net_delivered_gmv(F.col("_total"), F.col("_discount"))).alias("delivered_net_gmv"),
         rounded_ratio("_sum_h", F.col("_timed") * 100, 2).alias("avg_delivery_time"),
     )
+
+
+def hourly_order_profile(orders: DataFrame) -> DataFrame:
+    """Per ISO weekday of creation (1 = Monday) and hour of creation: order
+    rows, rows with ``delivered_ts`` set and their mean created-to-delivered
+    time (2 places, from per-row times rounded to hundredths of a minute).
+    At most 168 groups, combined map-side before the shuffle."""
+    rows = orders.where(F.col("created_ts").isNotNull()).select(
+        (F.weekday("created_ts") + 1).alias("weekday"),
+        F.hour("created_ts").alias("hour"),
+        "delivered_ts",
+        elapsed_hundredths("created_ts", "delivered_ts").alias("_h"),
+    )
+    agg = rows.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("delivered_ts").alias("delivered_orders"),
+        F.sum("_h").alias("_sum"),
+    )
+    return agg.select(
+        "weekday",
+        "hour",
+        "orders",
+        "delivered_orders",
+        rounded_ratio("_sum", F.col("delivered_orders") * 100, 2).alias("avg_delivery_minutes"),
+    )
+
+
+def user_restaurant_city_mismatch(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Orders placed outside the user's home city, per pair of cities.
+
+    Cities compare by normal form (NFC, trimmed, lower-cased), so a spelling
+    variant is not a mismatch. A user or restaurant listed with several
+    cities takes part with each of them. One row per pair (``user_city``,
+    ``restaurant_city``) of different normal forms: ``orders``, the distinct
+    order ids placed by a user of the first city at a restaurant of the
+    second; ``user_city_orders``, the distinct order ids placed by users of
+    the first city at any listed restaurant; and ``mismatch_share``, their
+    ratio (3 places). Rows with a null order, user, restaurant or city take
+    no part.
+
+    Orders join users on the user id (adaptive execution splits a very
+    active user's partition) and the restaurant roster on the restaurant id;
+    distinct (order, user city, restaurant city) triples are then counted,
+    shuffled by order id, so a hot city pair never lands in one task.
+    """
+    normal = normal_city_forms(users, restaurants)
+    user_city = (
+        users.where(F.col("user_id").isNotNull())
+        .join(normal, "city")
+        .select("user_id", F.col("normal_city").alias("user_city"))
+        .distinct()
+    )
+    restaurant_city = (
+        restaurants.where(F.col("restaurant_id").isNotNull())
+        .join(normal, "city")
+        .select("restaurant_id", F.col("normal_city").alias("restaurant_city"))
+        .distinct()
+    )
+    triples = (
+        orders.where(F.col("order_id").isNotNull())
+        .select("order_id", "user_id", "restaurant_id")
+        .join(user_city, "user_id")
+        .join(restaurant_city, "restaurant_id")
+        .select("order_id", "user_city", "restaurant_city")
+        .distinct()
+    )
+    per_user_city = triples.groupBy("user_city").agg(F.count_distinct("order_id").alias("user_city_orders"))
+    pairs = (
+        triples.where(F.col("user_city") != F.col("restaurant_city"))
+        .groupBy("user_city", "restaurant_city")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    return pairs.join(per_user_city, "user_city").select(
+        "user_city",
+        "restaurant_city",
+        "orders",
+        "user_city_orders",
+        rounded_ratio("orders", "user_city_orders", 3).alias("mismatch_share"),
+    )

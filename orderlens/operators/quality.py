@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions import fractional_minutes, rounded_ratio
+from orderlens.functions import calendar_date, elapsed_hundredths, elapsed_micros, fractional_minutes, rounded_ratio
 from orderlens.operators.shares import grand_total
 
 
@@ -150,3 +150,50 @@ def users_in_both_arms(assignments: DataFrame) -> DataFrame:
         .where(F.col("arms") >= 2)
     )
 
+
+
+def normal_city_forms(*frames: DataFrame) -> DataFrame:
+    """``(city, normal_city)`` for each distinct non-null ``city`` value of
+    the given tables; the normal form is NFC, trimmed and lower-cased.
+
+    The Python normalisation runs once per distinct spelling. The mapping
+    is small (bounded by the distinct spellings), so when it is joined back
+    to a large table adaptive execution broadcasts it after measuring it,
+    and splits a skewed city's partition otherwise.
+    """
+    values = frames[0].select("city")
+    for df in frames[1:]:
+        values = values.unionByName(df.select("city"))
+    distinct_values = values.where(F.col("city").isNotNull()).distinct()
+    return distinct_values.select("city", _normal_text(F.col("city")).alias("normal_city"))
+
+
+# Rows written more than this many minutes after the order ended count as
+# late writes.
+LATE_WRITE_MINUTES = 24 * 60
+
+
+def late_written_orders(orders: DataFrame, late_after_minutes: int = LATE_WRITE_MINUTES) -> DataFrame:
+    """Per day on which orders ended (delivered, else canceled): rows that
+    ended that day with a write time, those written more than
+    ``late_after_minutes`` after the end, their share (3 places) and the
+    longest end-to-write delay in minutes (2 places, may be negative when
+    every row was written before its recorded end)."""
+    ended = F.coalesce("delivered_ts", "canceled_ts")
+    rows = orders.where(ended.isNotNull() & F.col("updated_ts").isNotNull()).select(
+        calendar_date(ended).alias("date"),
+        elapsed_micros(ended, "updated_ts").alias("_us"),
+        elapsed_hundredths(ended, "updated_ts").alias("_h"),
+    )
+    agg = rows.groupBy("date").agg(
+        F.count(F.lit(1)).alias("ended_rows"),
+        F.count_if(F.col("_us") > F.lit(late_after_minutes * 60_000_000)).alias("late_rows"),
+        F.max("_h").alias("_max"),
+    )
+    return agg.select(
+        "date",
+        "ended_rows",
+        "late_rows",
+        rounded_ratio("late_rows", "ended_rows", 3).alias("late_share"),
+        (F.col("_max") / F.lit(100.0)).alias("max_lag_minutes"),
+    )

@@ -21,7 +21,7 @@ from orderlens.plans import storage
 from orderlens.schemas import ORDER_COLUMNS, SERVICE_TABLES
 from orderlens.sources import csv as csv_io
 from orderlens.sources import generate
-from orderlens.sources.exports import parse_export_lines, quarantined_export_lines, valid_export_rows
+from orderlens.sources.exports import parse_export_lines, quarantine_summary, quarantined_export_lines, valid_export_rows
 from orderlens.sources.tables import TableSource
 
 
@@ -259,6 +259,19 @@ def restaurant_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.restaurant_scorecard(_src(spark, tables_dir).orders())
 
 
+def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.hourly_order_profile(_src(spark, tables_dir).orders())
+
+
+def user_restaurant_city_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return operations.user_restaurant_city_mismatch(s.orders(), s.users(), s.restaurants())
+
+
+def late_written_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_written_orders(_src(spark, tables_dir).orders())
+
+
 # Order and user facts.
 
 
@@ -352,6 +365,12 @@ def load_order_exports(spark: SparkSession, tables_dir: str, output_dir: str | N
     return valid_exports(spark, parse_exports_to(spark, s.exports(), out))
 
 
+def export_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected export lines per file and reason, parsed on the fly (nothing
+    is written)."""
+    return quarantine_summary(parse_export_lines(_src(spark, tables_dir).exports()))
+
+
 def deduplicate_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the orders table reduced to one current row per id."""
     s = _src(spark, tables_dir)

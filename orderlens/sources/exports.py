@@ -13,9 +13,10 @@ quarantined lines therefore always equal the input lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions import rounded_ratio
 from orderlens.schemas import ORDER_COLUMNS, ORDER_STATUSES
 
 FIELD_COUNT = len(ORDER_COLUMNS)
@@ -90,3 +91,32 @@ def quarantined_export_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "export_file", "line_no", "exported_ts", "line", "reject_reason"
     )
+
+
+def quarantine_summary(parsed: DataFrame) -> DataFrame:
+    """Per export file and reject reason: the rejected lines, all lines of
+    the file, the rejected share (3 places) and the first and last rejected
+    line numbers. A reason that fills most of a file points at a broken
+    exporter, a handful of lines at isolated bad records.
+
+    Lines are counted per (file, outcome) with map-side combining; the file
+    totals then sum those few rows per file (at most one per reason)."""
+    counts = parsed.groupBy("export_file", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejected_lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )
+    file_lines = F.sum("rejected_lines").over(Window.partitionBy("export_file"))
+    return (
+        counts.withColumn("file_lines", file_lines)
+        .where(F.col("reject_reason").isNotNull())
+        .select(
+            "export_file",
+            "reject_reason",
+            "rejected_lines",
+            "file_lines",
+            rounded_ratio("rejected_lines", "file_lines", 3).alias("rejected_share"),
+            "first_line_no",
+            "last_line_no",
+        )
+    )
