@@ -15,7 +15,16 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import calendar_date, month_label, monday_week_label, rounded_ratio, service_week_label
+from orderlens.functions import (
+    calendar_date,
+    money_cents,
+    month_label,
+    monday_week_label,
+    net_delivered_gmv,
+    rounded_ratio,
+    service_week_label,
+    to_double,
+)
 
 
 def cohort_members(orders: DataFrame) -> DataFrame:
@@ -116,3 +125,51 @@ def retention_weekly_monday(orders: DataFrame) -> DataFrame:
 
 def retention_monthly(orders: DataFrame) -> DataFrame:
     return retention_matrix(orders, "month")
+
+
+def cohort_net_revenue(orders: DataFrame, bucket: str = "service_week") -> DataFrame:
+    """The revenue side of the retention matrix.
+
+    Cohorts are as in ``retention_matrix``: a user's first period with an
+    order row of any status (rows without a user or creation time take no
+    part). For each cohort and offset with delivered rows (``delivered_ts``
+    set): the cohort's size, those rows, their net GMV (sum of amounts minus
+    sum of discounts), the cumulative net GMV up to that offset and that
+    cumulative value per cohort user (2 places).
+
+    Cohorts come from a per-user minimum joined back to the fact rows (never
+    a window over a user's rows, which a very active user would fill); the
+    running sum is a window over the aggregated cells, one row per cohort
+    and offset.
+    """
+    label, offset, (cohort_name, offset_name, _) = BUCKETS[bucket]
+    rows = orders.where(F.col("user_id").isNotNull() & F.col("created_ts").isNotNull())
+    cohorts = rows.groupBy("user_id").agg(label(F.min("created_ts")).alias("cohort"))
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cells = (
+        rows.where(F.col("delivered_ts").isNotNull())
+        .select("user_id", label(F.col("created_ts")).alias("period"), "total_amount", "promo_discount")
+        .join(cohorts, "user_id")
+        .groupBy("cohort", offset(F.col("cohort"), F.col("period")).alias("offset"))
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.sum("total_amount").alias("_total"),
+            F.sum("promo_discount").alias("_discount"),
+        )
+        .withColumn("_net", net_delivered_gmv(F.col("_total"), F.col("_discount")))
+    )
+    running = Window.partitionBy("cohort").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = cells.join(sizes, "cohort").withColumn("_cumulative", F.sum("_net").over(running))
+    return cumulative.select(
+        F.col("cohort").alias(cohort_name),
+        F.col("offset").alias(offset_name),
+        "cohort_size",
+        "delivered_orders",
+        to_double("_net").alias("net_gmv"),
+        to_double("_cumulative").alias("cumulative_net_gmv"),
+        rounded_ratio(money_cents("_cumulative"), F.col("cohort_size") * 100, 2).alias("cumulative_net_gmv_per_user"),
+    )
+
+
+def cohort_net_revenue_weekly(orders: DataFrame) -> DataFrame:
+    return cohort_net_revenue(orders, "service_week")

@@ -193,6 +193,12 @@ def retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Revenue.
 
 
+def cohort_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative net delivered GMV per weekly (Tuesday-to-Monday) first-order
+    cohort by weeks since the first order."""
+    return retention.cohort_net_revenue_weekly(_src(spark, tables_dir).orders())
+
+
 def weekly_gmv_aov(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.weekly_gmv_aov(_src(spark, tables_dir).orders())
 
