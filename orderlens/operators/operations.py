@@ -57,6 +57,25 @@ def delivery_time_sla_by_city(orders: DataFrame, restaurants: DataFrame) -> Data
     return delivery_time_sla(orders, restaurants)
 
 
+def normal_city_roster(restaurants: DataFrame) -> DataFrame:
+    """Distinct ``(restaurant_id, city)`` pairs with the city in normal form
+    (NFC, trimmed, lower-cased): a restaurant listed under two spellings of
+    one city counts once."""
+    normal = normal_city_forms(restaurants)
+    return (
+        restaurants.where(F.col("restaurant_id").isNotNull())
+        .join(normal, "city")
+        .select("restaurant_id", F.col("normal_city").alias("city"))
+        .distinct()
+    )
+
+
+def delivery_time_sla_by_normal_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """``delivery_time_sla_by_city`` keyed by the restaurant city's normal
+    form, so spelling variants of a city report together."""
+    return delivery_time_sla(orders, normal_city_roster(restaurants)).withColumnRenamed("city", "normal_city")
+
+
 def pickup_time_summary(orders: DataFrame) -> DataFrame:
     """Assignment-to-pickup minutes: rows, mean, exact median and maximum."""
     rows = orders.where(F.col("assigned_ts").isNotNull() & F.col("picked_up_ts").isNotNull()).select(

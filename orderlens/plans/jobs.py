@@ -232,6 +232,11 @@ def delivery_time_sla_by_city(spark: SparkSession, tables_dir: str) -> DataFrame
     return operations.delivery_time_sla_by_city(s.orders(), s.restaurants())
 
 
+def delivery_time_sla_by_normal_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return operations.delivery_time_sla_by_normal_city(s.orders(), s.restaurants())
+
+
 def pickup_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.pickup_time_summary(_src(spark, tables_dir).orders())
 
