@@ -11,7 +11,7 @@ an aggregate with one row per roster city.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
@@ -282,41 +282,43 @@ def user_restaurant_city_mismatch(orders: DataFrame, users: DataFrame, restauran
     no part.
 
     Orders join users on the user id (adaptive execution splits a very
-    active user's partition) and the restaurant roster on the restaurant id;
-    distinct (order, user city, restaurant city) triples are then counted,
-    shuffled by order id, so a hot city pair never lands in one task.
+    active user's partition) and the restaurant roster on the restaurant id.
+    The joined rows are read once: a rollup counts distinct order ids per
+    city pair and per user city in one aggregation (partial counts are keyed
+    by order id, so a hot city pair never lands in one task), and each user
+    city's total reaches its pairs through a window over the aggregated
+    rows, at most one per city pair.
     """
-    normal = normal_city_forms(users, restaurants)
     user_city = (
         users.where(F.col("user_id").isNotNull())
-        .join(normal, "city")
+        .join(normal_city_forms(users), "city")
         .select("user_id", F.col("normal_city").alias("user_city"))
         .distinct()
     )
     restaurant_city = (
         restaurants.where(F.col("restaurant_id").isNotNull())
-        .join(normal, "city")
+        .join(normal_city_forms(restaurants), "city")
         .select("restaurant_id", F.col("normal_city").alias("restaurant_city"))
         .distinct()
     )
-    triples = (
+    placed = (
         orders.where(F.col("order_id").isNotNull())
         .select("order_id", "user_id", "restaurant_id")
         .join(user_city, "user_id")
         .join(restaurant_city, "restaurant_id")
-        .select("order_id", "user_city", "restaurant_city")
-        .distinct()
     )
-    per_user_city = triples.groupBy("user_city").agg(F.count_distinct("order_id").alias("user_city_orders"))
-    pairs = (
-        triples.where(F.col("user_city") != F.col("restaurant_city"))
-        .groupBy("user_city", "restaurant_city")
-        .agg(F.count(F.lit(1)).alias("orders"))
+    # Grouping levels: 0 = (user city, restaurant city), 1 = user city, 3 = all.
+    counts = placed.rollup("user_city", "restaurant_city").agg(
+        F.grouping_id().alias("_level"), F.count_distinct("order_id").alias("_orders")
     )
-    return pairs.join(per_user_city, "user_city").select(
+    city_total = F.max(F.when(F.col("_level") == 1, F.col("_orders"))).over(Window.partitionBy("user_city"))
+    cells = counts.where(F.col("_level") < 3).select(
+        "user_city", "restaurant_city", "_level", "_orders", city_total.alias("user_city_orders")
+    )
+    return cells.where((F.col("_level") == 0) & (F.col("user_city") != F.col("restaurant_city"))).select(
         "user_city",
         "restaurant_city",
-        "orders",
+        F.col("_orders").alias("orders"),
         "user_city_orders",
-        rounded_ratio("orders", "user_city_orders", 3).alias("mismatch_share"),
+        rounded_ratio("_orders", "user_city_orders", 3).alias("mismatch_share"),
     )
