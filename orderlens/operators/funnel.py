@@ -78,13 +78,14 @@ def cancellation_reasons(orders: DataFrame) -> DataFrame:
     """Rows with status 'canceled' per cancel reason (null is its own reason)
     and each reason's share of them, 3 places. Reasons are free text, so the
     divisor comes from a scalar subquery rather than from gathering every
-    distinct reason in one place."""
+    distinct reason in one place; it sums the per-reason counts, whose
+    shuffle Spark reuses, so the orders are scanned once."""
     canceled = orders.where(F.col("status") == "canceled")
     counts = canceled.groupBy("cancel_reason").agg(F.count(F.lit(1)).alias("canceled_orders_by_reason"))
     return counts.select(
         "cancel_reason",
         "canceled_orders_by_reason",
-        rounded_ratio("canceled_orders_by_reason", grand_total(canceled), 3).alias("canceled_ratio"),
+        rounded_ratio("canceled_orders_by_reason", grand_total(counts, F.col("canceled_orders_by_reason")), 3).alias("canceled_ratio"),
     )
 
 

@@ -46,10 +46,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, columns: list[str]) -
 def value_shares(df: DataFrame, column: str, alias: str, scale: int = 100, places: int = 2) -> DataFrame:
     """Share of rows per distinct value (null is its own value), times ``scale``.
 
-    The divisor is the table's row count, taken by a scalar subquery.
+    The divisor is the sum of the per-value counts, taken by a scalar
+    subquery over the aggregated rows; Spark reuses the aggregation's shuffle
+    for it, so the table is scanned once.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.select(column, rounded_ratio(F.col("_n") * scale, grand_total(df), places).alias(alias))
+    return counts.select(column, rounded_ratio(F.col("_n") * scale, grand_total(counts, F.col("_n")), places).alias(alias))
 
 
 def status_shares(orders: DataFrame) -> DataFrame:
