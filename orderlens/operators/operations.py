@@ -5,8 +5,8 @@ Durations are computed per row in whole hundredths of a minute (rounded half
 away from zero), so means, shares and medians are exact. Medians come from a
 histogram of those durations (see ``orderlens.operators.shares``), so the
 ordering work per group is bounded by the distinct durations, not by rows.
-Shares of a city's cancellations divide by a per-city total broadcast from
-an aggregate with one row per roster city.
+Shares of a city's cancellations divide by a per-city total taken by a
+window over the aggregated segments (at most one row per roster category).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from orderlens.functions import (
 )
 from orderlens.operators.funnel import with_restaurant
 from orderlens.operators.quality import normal_city_forms
-from orderlens.operators.shares import histogram_summary, with_group_total
+from orderlens.operators.shares import histogram_summary, with_segment_total
 
 SLA_MINUTES = 45
 
@@ -125,7 +125,7 @@ def segment_measures(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         F.sum(F.when(delivered, F.col("promo_discount"))).alias("_discount"),
     )
     net = net_delivered_gmv(F.col("_total"), F.col("_discount"))
-    return with_group_total(agg, ["city"], "canceled_orders", "_city_canceled").select(
+    return with_segment_total(agg, ["city"], "canceled_orders", "_city_canceled").select(
         "city",
         "category",
         "canceled_orders",
@@ -145,7 +145,7 @@ def segment_cancellation_mix(orders: DataFrame, restaurants: DataFrame) -> DataF
         .groupBy("city", "category")
         .agg(F.count(F.lit(1)).alias("canceled_orders"))
     )
-    return with_group_total(counts, ["city"], "canceled_orders", "_city_total").select(
+    return with_segment_total(counts, ["city"], "canceled_orders", "_city_total").select(
         "city",
         "category",
         "canceled_orders",

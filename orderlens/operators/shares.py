@@ -7,7 +7,9 @@ group of unbounded size.
 * A per-group total (for example per city) is an aggregate of the already
   aggregated rows, one row per group value, broadcast back to them. Callers
   use it only for groups drawn from a bounded dimension (cities of the
-  restaurant roster), which bounds what is broadcast.
+  restaurant roster), which bounds what is broadcast. When the other keys
+  are bounded too (roster categories), a window over the aggregated rows
+  does the same in one pass.
 * An exact median is read off a value histogram: rows are first counted per
   (group, value) with map-side combining, and only the distinct values of a
   group are ordered, so the work per group is bounded by the number of
@@ -36,6 +38,15 @@ def with_group_total(counts: DataFrame, keys: list[str], value: str, alias: str)
     return joined.drop(*[f"_total_{k}" for k in keys])
 
 
+def with_segment_total(counts: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+    """Like ``with_group_total``, for aggregated rows whose other keys come
+    from a bounded dimension (the categories of the restaurant roster): the
+    total is a window over the aggregated rows, so a group holds at most one
+    row per category, and the aggregation is computed once instead of being
+    joined to a second, pruned copy of itself."""
+    return counts.withColumn(alias, F.sum(value).over(Window.partitionBy(*keys)))
+
+
 def histogram_summary(df: DataFrame, by: list[str], value: str, below: int | None = None) -> DataFrame:
     """Per group: row count ``_n``, sum ``_sum``, maximum ``_max``, exact
     median ``_median`` (the mean of the two middle values for an even count)
