@@ -106,7 +106,13 @@ def write_results(
     counts: dict[str, int] = {}
 
     def finish(name: str, build) -> int:
-        return write_once(spark, f"{out_dir}/{name}", build).count()
+        # Each result is its own scheduler pool: under spark.scheduler.mode=FAIR
+        # concurrent results share executors instead of queueing behind one.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"orderlens-{name}")
+        try:
+            return write_once(spark, f"{out_dir}/{name}", build).count()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
 
     if parallelism is None:
         parallelism = min(16, max(4, spark.sparkContext.defaultParallelism))
