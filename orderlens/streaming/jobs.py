@@ -29,6 +29,7 @@ from orderlens import schemas
 from orderlens.functions import calendar_date, rounded_ratio
 from orderlens.operators import versions
 from orderlens.plans import jobs, storage
+from orderlens.sources.exports import valid_export_rows
 from orderlens.sources.tables import table_path
 
 
@@ -151,26 +152,49 @@ def streaming_segment_cancellations(
 
 # Continuous export upserts.
 
+# Micro-batches between two compactions of the orders table.
+COMPACT_EVERY = 8
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+
+def _committed_ids(spark: SparkSession, root: str, prefix: str, inner: str = "") -> list[int]:
+    """Ids ``n`` of the folders ``<root>/<prefix>=<n>`` whose Spark write
+    (in ``inner`` below them, if given) finished, in increasing order."""
     p, fs = storage._fs(spark, root)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name.split("=", 1)[1]))
+        if status.isDirectory() and name.startswith(prefix + "="):
+            folder = status.getPath().toString() + (f"/{inner}" if inner else "")
+            if storage.committed(spark, folder):
+                found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
-def current_orders_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed orders version (optionally older than
-    batch ``before``), or None when there is none."""
-    ids = [i for i in _committed_versions(spark, root) if before is None or i < before]
-    return f"{root}/batch={ids[-1]}" if ids else None
+def current_orders(spark: SparkSession, out: str, seed_path: str, upto: int | None = None) -> DataFrame:
+    """The merged orders table (order and provenance columns) after every
+    committed micro-batch, or after those up to batch ``upto``.
+
+    It is the newest committed compaction (``base/upto=<id>``), or the seed
+    table when there is none, merged with the valid rows of the later
+    batches' committed parses. The merge keeps the greatest version per
+    order id under one total order, so merging on read gives the same table
+    as rewriting it after every batch.
+    """
+    bases = [i for i in _committed_ids(spark, f"{out}/base", "upto") if upto is None or i <= upto]
+    start = bases[-1] if bases else None
+    table = spark.read.parquet(f"{out}/base/upto={start}") if start is not None else spark.read.parquet(seed_path)
+    later = [
+        i
+        for i in _committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+        if (start is None or i > start) and (upto is None or i <= upto)
+    ]
+    valid = [f"{out}/parsed/batch={i}/parsed_exports/outcome=valid" for i in later]
+    valid = [path for path in valid if storage.exists(spark, path)]
+    if not valid:
+        return table if start is not None else versions.latest_versions(table)
+    return versions.merge_exports(table, valid_export_rows(spark.read.parquet(*valid)))
 
 
 def streaming_order_exports_upsert(
@@ -180,34 +204,51 @@ def streaming_order_exports_upsert(
     exports_path: str | None = None,
     max_files_per_trigger: int | None = None,
     trigger=None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Apply arriving export lines to the orders table as upserts.
 
-    Each micro-batch validates its lines once, writing them split by
-    outcome under ``parsed/batch=<id>/parsed_exports`` (invalid lines keep
-    their text and reject reason), and merges the valid rows into the newest
-    orders version older than the batch, writing ``orders/batch=<id>``. The
-    merge keeps export provenance, so its result does not depend on how the
-    lines were split into batches or in which order they arrived, and a
-    replayed batch rewrites exactly the same version. The starting table is
-    ``delivery_orders``.
+    Each micro-batch validates its lines once and commits them, split by
+    outcome, under ``parsed/batch=<id>/parsed_exports`` (invalid lines keep
+    their text and reject reason); its valid rows, with their export
+    coordinates, are the batch's change to the orders table. A batch
+    therefore costs in proportion to its own lines, not to the table.
+    Every ``compact_every`` batches the changes are folded into a new
+    immutable ``base/upto=<id>``, so a read merges at most that many
+    batches' rows into the newest base (see ``current_orders``), and when
+    the query stops (after an ``availableNow`` run) the merged table of
+    every committed batch is written as ``base/upto=<last id>``. The
+    starting table is ``delivery_orders``.
+
+    The merge keeps export provenance, so the result does not depend on how
+    the lines were split into batches or in which order they arrived, and a
+    replayed batch finds its committed parse or rewrites it with the same
+    rows. Returns the 14 order columns of the current table.
     """
     source = exports_path or table_path(tables_dir, "order_exports")
     seed_path = table_path(tables_dir, "delivery_orders")
     out, ckpt = _dirs(spark, "streaming_order_exports_upsert", [seed_path, source], output_dir)
-    root = f"{out}/orders"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is parsed once into a committed table split by outcome;
-        # the merge reads its valid rows back instead of parsing again.
-        parsed = jobs.parse_exports_to(spark, batch, f"{out}/parsed/batch={batch_id}")
-        previous = current_orders_version(spark, root, before=batch_id)
-        current = spark.read.parquet(previous) if previous else spark.read.parquet(seed_path)
-        merged = versions.merge_exports(current, jobs.valid_exports(spark, parsed))
-        merged.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        jobs.parse_exports_to(spark, batch, f"{out}/parsed/batch={batch_id}")
+        bases = [i for i in _committed_ids(spark, f"{out}/base", "upto") if i <= batch_id]
+        since = [
+            i
+            for i in _committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+            if (not bases or i > bases[-1]) and i <= batch_id
+        ]
+        if len(since) >= compact_every:
+            storage.write_once(
+                spark, f"{out}/base/upto={batch_id}", lambda: current_orders(spark, out, seed_path, upto=batch_id)
+            )
 
     stream = file_stream(spark, source, schemas.ORDER_EXPORTS, max_files_per_trigger)
     run(stream, "append", ckpt, apply, trigger)
-    latest = current_orders_version(spark, root)
-    table = spark.read.parquet(latest) if latest else versions.deduplicate_orders(spark.read.parquet(seed_path))
-    return table.select(*schemas.ORDER_COLUMNS)
+    # Publish the merged table of every committed batch (the seed table
+    # alone, deduplicated, when none has arrived yet).
+    parsed = _committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+    last = parsed[-1] if parsed else -1
+    merged = storage.write_once(
+        spark, f"{out}/base/upto={last}", lambda: current_orders(spark, out, seed_path, upto=last)
+    )
+    return merged.select(*schemas.ORDER_COLUMNS)

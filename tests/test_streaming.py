@@ -1,11 +1,14 @@
 """Streaming jobs: rows arrive as several files, out of order and across a
 restart; the final results equal the batch queries on the same rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import activity, funnel, quality
+from orderlens.operators import activity, funnel, quality, versions
 from orderlens.plans import jobs
+from orderlens.sources.exports import valid_export_rows
 from orderlens.streaming import jobs as streaming
 
 from tests.helpers import rows, same_rows
@@ -61,16 +64,43 @@ def test_status_shares_null_status_counts(spark, data_dir, scratch_dir):
     assert rows(shares.select("status", "status_ratio").collect()) == rows(batch.collect())
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_streaming_upsert_equals_batch_upsert(spark, data_dir, scratch_dir, seed):
+@pytest.mark.parametrize("seed,compact_every", [(1, 8), (2, 2), (3, 1)])
+def test_streaming_upsert_equals_batch_upsert(spark, data_dir, scratch_dir, seed, compact_every):
     src = f"{data_dir}/odd"
     exports_dir = f"{scratch_dir}/exports"
     _split(spark.read.parquet(f"{src}/order_exports.parquet"), exports_dir, 5, seed)
     out = f"{scratch_dir}/upsert"
     streaming.streaming_order_exports_upsert(
-        spark, src, out, exports_path=exports_dir, max_files_per_trigger=2, trigger={"once": True}
+        spark, src, out, exports_path=exports_dir, max_files_per_trigger=2, trigger={"once": True},
+        compact_every=compact_every,
+    )
+    result = streaming.streaming_order_exports_upsert(
+        spark, src, out, exports_path=exports_dir, max_files_per_trigger=2, compact_every=compact_every
     )
-    result = streaming.streaming_order_exports_upsert(spark, src, out, exports_path=exports_dir, max_files_per_trigger=2)
     batch = jobs.upsert_order_exports(spark, src, f"{scratch_dir}/batch")
     assert result.count() == result.select("order_id").distinct().count()
     assert rows(result.collect()) == rows(batch.collect())
+
+
+def test_streaming_upsert_compacts_and_reads_every_stage(spark, data_dir, scratch_dir):
+    """With compaction after every second batch, the table read after any
+    committed batch (a base plus later batches merged on read) equals one
+    merge of the seed table with every valid row committed so far."""
+    src = f"{data_dir}/odd"
+    seed = f"{src}/delivery_orders.parquet"
+    exports_dir = f"{scratch_dir}/exports"
+    _split(spark.read.parquet(f"{src}/order_exports.parquet"), exports_dir, 5, 11)
+    out = f"{scratch_dir}/upsert"
+    streaming.streaming_order_exports_upsert(
+        spark, src, out, exports_path=exports_dir, max_files_per_trigger=1, compact_every=2
+    )
+    parsed = streaming._committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+    assert parsed == [0, 1, 2, 3, 4]
+    assert streaming._committed_ids(spark, f"{out}/base", "upto") == [1, 3, 4]
+    for i in parsed:
+        folders = [f"{out}/parsed/batch={j}/parsed_exports/outcome=valid" for j in parsed if j <= i]
+        existing = [f for f in folders if os.path.isdir(f)]
+        committed = spark.read.parquet(*existing)
+        expected = versions.upsert_order_exports(spark.read.parquet(seed), valid_export_rows(committed))
+        got = streaming.current_orders(spark, out, seed, upto=i).select(*expected.columns)
+        assert rows(got.collect()) == rows(expected.collect()), i
