@@ -137,30 +137,46 @@ def cohort_net_revenue(orders: DataFrame, bucket: str = "service_week") -> DataF
     sum of discounts), the cumulative net GMV up to that offset and that
     cumulative value per cohort user (2 places).
 
-    Cohorts come from a per-user minimum joined back to the fact rows (never
-    a window over a user's rows, which a very active user would fill); the
-    running sum is a window over the aggregated cells, one row per cohort
-    and offset.
+    One pass over the orders: rows are first combined into one row per
+    (user, period) carrying that period's delivered sums, so the per-user
+    window that finds the cohort holds at most one row per period however
+    many orders a user places. Cells then aggregate those rows; a cohort's
+    size is its users at offset 0, and the running sum is a window over the
+    aggregated cells, one row per cohort and offset.
     """
     label, offset, (cohort_name, offset_name, _) = BUCKETS[bucket]
-    rows = orders.where(F.col("user_id").isNotNull() & F.col("created_ts").isNotNull())
-    cohorts = rows.groupBy("user_id").agg(label(F.min("created_ts")).alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    delivered = F.col("delivered_ts").isNotNull()
+    pairs = (
+        orders.where(F.col("user_id").isNotNull() & F.col("created_ts").isNotNull())
+        .groupBy("user_id", label(F.col("created_ts")).alias("period"))
+        .agg(
+            F.count_if(delivered).alias("_delivered"),
+            F.sum(F.when(delivered, F.col("total_amount"))).alias("_total"),
+            F.sum(F.when(delivered, F.col("promo_discount"))).alias("_discount"),
+        )
+        .withColumn("cohort", F.min("period").over(Window.partitionBy("user_id")))
+    )
     cells = (
-        rows.where(F.col("delivered_ts").isNotNull())
-        .select("user_id", label(F.col("created_ts")).alias("period"), "total_amount", "promo_discount")
-        .join(cohorts, "user_id")
-        .groupBy("cohort", offset(F.col("cohort"), F.col("period")).alias("offset"))
+        pairs.groupBy("cohort", offset(F.col("cohort"), F.col("period")).alias("offset"))
         .agg(
-            F.count(F.lit(1)).alias("delivered_orders"),
-            F.sum("total_amount").alias("_total"),
-            F.sum("promo_discount").alias("_discount"),
+            F.count(F.lit(1)).alias("_users"),
+            F.sum("_delivered").alias("delivered_orders"),
+            F.sum("_total").alias("_total"),
+            F.sum("_discount").alias("_discount"),
         )
         .withColumn("_net", net_delivered_gmv(F.col("_total"), F.col("_discount")))
     )
-    running = Window.partitionBy("cohort").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = cells.join(sizes, "cohort").withColumn("_cumulative", F.sum("_net").over(running))
-    return cumulative.select(
+    cohort = Window.partitionBy("cohort")
+    running = cohort.orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measured = cells.select(
+        "cohort",
+        "offset",
+        F.max(F.when(F.col("offset") == 0, F.col("_users"))).over(cohort).alias("cohort_size"),
+        "delivered_orders",
+        "_net",
+        F.sum("_net").over(running).alias("_cumulative"),
+    )
+    return measured.where(F.col("delivered_orders") > 0).select(
         F.col("cohort").alias(cohort_name),
         F.col("offset").alias(offset_name),
         "cohort_size",
