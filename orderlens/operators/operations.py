@@ -57,15 +57,15 @@ def delivery_time_sla_by_city(orders: DataFrame, restaurants: DataFrame) -> Data
     return delivery_time_sla(orders, restaurants)
 
 
-def normal_city_roster(restaurants: DataFrame) -> DataFrame:
-    """Distinct ``(restaurant_id, city)`` pairs with the city in normal form
-    (NFC, trimmed, lower-cased): a restaurant listed under two spellings of
-    one city counts once."""
+def normal_city_roster(restaurants: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct ``(restaurant_id, city, *extra)`` rows with the city in
+    normal form (NFC, trimmed, lower-cased): a restaurant listed under two
+    spellings of one city counts once. Rows without a city are left out."""
     normal = normal_city_forms(restaurants)
     return (
         restaurants.where(F.col("restaurant_id").isNotNull())
         .join(normal, "city")
-        .select("restaurant_id", F.col("normal_city").alias("city"))
+        .select("restaurant_id", F.col("normal_city").alias("city"), *extra)
         .distinct()
     )
 
@@ -209,6 +209,14 @@ def segment_scorecard_full(orders: DataFrame, restaurants: DataFrame) -> DataFra
     )
 
 
+def segment_scorecard_by_normal_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """``segment_scorecard`` with segments keyed by the restaurant city's
+    normal form and the category, so spelling variants of a city form one
+    segment and one city total."""
+    roster = normal_city_roster(restaurants, ("category",))
+    return segment_scorecard(orders, roster).withColumnRenamed("city", "normal_city")
+
+
 def restaurant_scorecard(orders: DataFrame) -> DataFrame:
     """Per non-null restaurant id: rows, canceled rows, cancel rate (3
     places), net delivered GMV and mean delivery time (2 places)."""

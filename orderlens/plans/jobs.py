@@ -266,6 +266,11 @@ def segment_scorecard_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.segment_scorecard_full(s.orders(), s.restaurants())
 
 
+def segment_scorecard_by_normal_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return operations.segment_scorecard_by_normal_city(s.orders(), s.restaurants())
+
+
 def restaurant_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.restaurant_scorecard(_src(spark, tables_dir).orders())
 
