@@ -11,9 +11,9 @@ group of unbounded size.
   are bounded too (roster categories), a window over the aggregated rows
   does the same in one pass.
 * An exact median is read off a value histogram: rows are first counted per
-  (group, value) with map-side combining, and only the distinct values of a
-  group are ordered, so the work per group is bounded by the number of
-  distinct values, not by rows.
+  (group, value) with map-side combining; running counts over coarse blocks
+  of values find the blocks holding the middle ranks, and only those blocks'
+  values are ordered, so no task orders more than a block of values.
 """
 
 from __future__ import annotations
@@ -47,31 +47,63 @@ def with_segment_total(counts: DataFrame, keys: list[str], value: str, alias: st
     return counts.withColumn(alias, F.sum(value).over(Window.partitionBy(*keys)))
 
 
+# Distinct values per coarse block of the two-level median.
+MEDIAN_BLOCK = 1000
+
+
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with nulls matching each other; no keys joins every
+    row of ``left`` to the (single-row) ``right``."""
+    if not keys:
+        return left.join(right, how=how)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    match = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, on=match, how=how).drop(*[f"_r_{k}" for k in keys])
+
+
 def histogram_summary(df: DataFrame, by: list[str], value: str, below: int | None = None) -> DataFrame:
     """Per group: row count ``_n``, sum ``_sum``, maximum ``_max``, exact
     median ``_median`` (the mean of the two middle values for an even count)
     of the integral column ``value``, and, when ``below`` is given, ``_below``,
     the rows with ``value < below``. Rows with a null value are ignored.
+
+    Rows are counted per (group, value) with map-side combining. The median
+    then takes two steps so that no task orders more than a block of values:
+    running counts over coarse blocks of ``MEDIAN_BLOCK`` consecutive values
+    locate the one or two blocks holding the middle ranks, and only the
+    values of those blocks are ordered.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*by)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        *by,
-        value,
-        "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(group).alias("_all"),
-    )
-    lower_rank = F.call_function("div", F.col("_all") + 1, F.lit(2))
-    upper_rank = F.call_function("div", F.col("_all") + 2, F.lit(2))
     aggs = [
         F.sum("_c").alias("_n"),
         F.sum(F.col(value) * F.col("_c")).alias("_sum"),
         F.max(value).alias("_max"),
-        ((F.min(F.when(F.col("_cum") >= lower_rank, F.col(value))) + F.min(F.when(F.col("_cum") >= upper_rank, F.col(value))))
-         / F.lit(2.0)).alias("_median"),
     ]
     if below is not None:
         aggs.append(F.sum(F.when(F.col(value) < below, F.col("_c")).otherwise(F.lit(0))).alias("_below"))
-    return ranked.groupBy(*by).agg(*aggs)
+    totals = hist.groupBy(*by).agg(*aggs)
+    ranks = totals.select(
+        *by,
+        F.call_function("div", F.col("_n") + 1, F.lit(2)).alias("_lo"),
+        F.call_function("div", F.col("_n") + 2, F.lit(2)).alias("_hi"),
+    )
+
+    block = F.call_function("div", F.col(value), F.lit(MEDIAN_BLOCK))
+    blocks = hist.groupBy(*by, block.alias("_blk")).agg(F.sum("_c").alias("_bc"))
+    # One row per group and block: bounded by the value range over the block size.
+    through = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = blocks.select(*by, "_blk", (F.sum("_bc").over(through) - F.col("_bc")).alias("_before"), "_bc")
+
+    def holds(rank: str):
+        return (F.col("_before") < F.col(rank)) & (F.col(rank) <= F.col("_before") + F.col("_bc"))
+
+    targets = _join_on(blocks, ranks, by).where(holds("_lo") | holds("_hi")).select(*by, "_blk", "_before", "_lo", "_hi")
+    fine = _join_on(hist.withColumn("_blk", block), targets, [*by, "_blk"])
+    # At most two blocks per group, each holding at most MEDIAN_BLOCK values.
+    within = Window.partitionBy(*by, "_blk").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = fine.select(*by, value, "_lo", "_hi", (F.col("_before") + F.sum("_c").over(within)).alias("_cum"))
+    medians = ranked.groupBy(*by).agg(
+        ((F.min(F.when(F.col("_cum") >= F.col("_lo"), F.col(value))) + F.min(F.when(F.col("_cum") >= F.col("_hi"), F.col(value))))
+         / F.lit(2.0)).alias("_median")
+    )
+    return _join_on(totals, medians, by, how="left")
