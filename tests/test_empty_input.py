@@ -4,6 +4,8 @@ single row with null measures (and zero counts)."""
 import pytest
 
 from orderlens import schemas
+from orderlens.sources import generate
+from orderlens.sources.exports import parse_export_lines, quarantine_summary
 from orderlens.operators import (
     activity,
     approx,
@@ -24,11 +26,13 @@ def empty(spark):
         spark.createDataFrame([], schemas.ORDERS),
         spark.createDataFrame([], schemas.RESTAURANTS),
         spark.createDataFrame([], schemas.AB_ASSIGNMENTS),
+        spark.createDataFrame([], schemas.USERS),
+        spark.createDataFrame([], schemas.ORDER_EXPORTS),
     )
 
 
 def test_row_producing_operators_return_nothing(empty):
-    orders, restaurants, assignments = empty
+    orders, restaurants, assignments, users, exports = empty
     frames = [
         activity.active_users(orders, "week"),
         activity.orders_per_user(orders, "month"),
@@ -53,13 +57,21 @@ def test_row_producing_operators_return_nothing(empty):
         experiments.ab_lift(experiments.ab_group_metrics(experiments.ab_order_facts(orders, assignments))),
         versions.deduplicate_orders(orders),
         approx.approx_dau(orders),
+        operations.hourly_order_profile(orders),
+        operations.user_restaurant_city_mismatch(orders, users, restaurants),
+        operations.delivery_time_sla_by_normal_city(orders, restaurants),
+        operations.segment_scorecard_by_normal_city(orders, restaurants),
+        quality.late_written_orders(orders),
+        retention.cohort_net_revenue(orders),
+        quarantine_summary(parse_export_lines(exports)),
+        generate.generate_orders(users, restaurants, 0),
     ]
     for df in frames:
         assert df.count() == 0
 
 
 def test_whole_table_summaries_keep_one_row(empty):
-    orders, _, _ = empty
+    orders = empty[0]
     assert [tuple(r) for r in funnel.order_funnel(orders).collect()] == [(0, None, 0, None, 0, None, 0)]
     assert [tuple(r) for r in funnel.cancellation_timing(orders).collect()] == [(None, None, None)]
     assert [tuple(r) for r in operations.delivery_time_sla(orders).collect()] == [(None, None, None)]
