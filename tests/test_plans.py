@@ -34,3 +34,40 @@ def test_status_filter_is_pushed(spark, data_dir):
 def test_new_vs_returning_has_no_window(spark, data_dir):
     plan = _plan(jobs.new_vs_returning_daily(spark, f"{data_dir}/sf0.001"))
     assert "Window" not in plan
+
+
+def _orders_scans(df) -> int:
+    """Parquet scans of the orders table in the executed plan (reused
+    exchanges are not scans)."""
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return sum(1 for line in final.split("\n") if "Scan parquet" in line and "delivery_orders" in line)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "user_restaurant_city_mismatch",
+        "segment_scorecard",
+        "segment_cancellation_mix",
+        "cohort_net_revenue",
+        "cancellation_reasons",
+        "status_shares",
+        "delivery_time_sla",
+        "delivery_time_sla_by_city",
+    ],
+)
+def test_orders_are_scanned_once(spark, data_dir, name):
+    assert _orders_scans(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")) <= 1
+
+
+def test_median_orders_only_a_block_per_task(spark, data_dir):
+    """The exact median's value-level window is partitioned by value block,
+    never by the whole group."""
+    df = jobs.delivery_time_sla(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    windows = [line.strip() for line in _plan(df).split("\n") if "Window [" in line]
+    # Printed as "Window [expressions], [partition keys], [ordering]".
+    by_value = [w for w in windows if w.rsplit("], [", 1)[-1].startswith("_h#")]
+    assert by_value
+    assert all("_blk" in w.rsplit("], [", 2)[-2] for w in by_value)
