@@ -291,8 +291,8 @@ def user_restaurant_city_mismatch(orders: DataFrame, users: DataFrame, restauran
 
     Orders join users on the user id (adaptive execution splits a very
     active user's partition) and the restaurant roster on the restaurant id.
-    The joined rows are read once: a rollup counts distinct order ids per
-    city pair and per user city in one aggregation (partial counts are keyed
+    The joined rows are read once: grouping sets count distinct order ids
+    per city pair and per user city in one aggregation (partial counts are keyed
     by order id, so a hot city pair never lands in one task), and each user
     city's total reaches its pairs through a window over the aggregated
     rows, at most one per city pair.
@@ -315,12 +315,12 @@ def user_restaurant_city_mismatch(orders: DataFrame, users: DataFrame, restauran
         .join(user_city, "user_id")
         .join(restaurant_city, "restaurant_id")
     )
-    # Grouping levels: 0 = (user city, restaurant city), 1 = user city, 3 = all.
-    counts = placed.rollup("user_city", "restaurant_city").agg(
-        F.grouping_id().alias("_level"), F.count_distinct("order_id").alias("_orders")
-    )
+    # Grouping levels: 0 = (user city, restaurant city), 1 = user city.
+    counts = placed.groupingSets(
+        [["user_city", "restaurant_city"], ["user_city"]], "user_city", "restaurant_city"
+    ).agg(F.grouping_id().alias("_level"), F.count_distinct("order_id").alias("_orders"))
     city_total = F.max(F.when(F.col("_level") == 1, F.col("_orders"))).over(Window.partitionBy("user_city"))
-    cells = counts.where(F.col("_level") < 3).select(
+    cells = counts.select(
         "user_city", "restaurant_city", "_level", "_orders", city_total.alias("user_city_orders")
     )
     return cells.where((F.col("_level") == 0) & (F.col("user_city") != F.col("restaurant_city"))).select(
