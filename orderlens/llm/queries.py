@@ -5,12 +5,26 @@ Each function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
 import secrets
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import contamination, mixing, near_duplicates, quality, surrogates
+from orderlens.llm import (
+    contamination,
+    languages,
+    mixing,
+    near_duplicates,
+    page_text,
+    quality,
+    surrogates,
+    token_totals,
+    toxicity,
+    url_rules,
+)
+from orderlens.plans.storage import base_dir
 from orderlens.sources.tables import read_table
 
 #: Session setting with the secret from which surrogates are derived.
@@ -70,3 +84,75 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+#: Verdict, host and path of each rule for web addresses.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the address of every page."""
+    values = ", ".join(str(rule) for rule in URL_RULES)
+    rules = spark.sql(f"SELECT * FROM VALUES {values} AS rules(verdict, host, path)")
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw four fifths of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        F.size("toxic_passages").cast("long").alias("n_passages"),
+    )
+
+
+def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents by source, language and tokenizer, committed as the first batch of new totals."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    totals = f"{base_dir(spark)}/orderlens-llm/token-totals-{uuid4().hex}"
+    counted = token_totals.count_tokens(docs, ranks, "byte_bpe_50k")
+    token_totals.commit_batch(token_totals.signed_changes(None, counted), totals, "documents")
+    return token_totals.token_totals(spark, totals)
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document and page; one of ``doc_id`` and ``page_id`` is null.
+
+    A document's source takes the place of a host; it declares no language.
+    """
+    docs = read_table(spark, folder, "documents")
+    none = F.lit(None).cast("string")
+    pages = read_table(spark, folder, "pages")
+    declared = F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
+    texts = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text", none.alias("declared"), F.col("source").alias("host"))
+    texts = texts.unionByName(
+        pages.select(
+            F.lit(None).cast("long").alias("doc_id"),
+            "page_id",
+            F.col("html").alias("text"),
+            declared.alias("declared"),
+            url_rules.host_of(F.col("url")).alias("host"),
+        )
+    )
+    return languages.identify_languages(texts, languages.train(docs))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    text = F.col("main_text")
+    return page_text.extract_main_text(pages).select(
+        "page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars")
+    )
