@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrow import append_columns, text_and_rest, utf8
+from orderlens.llm.arrow import append_columns, utf8
 from orderlens.llm.scratch import stored
 from orderlens.llm.url_rules import host_of
 
@@ -119,50 +120,51 @@ class _Page(HTMLParser):
             self.open[-1][4][0] += len(text)
 
 
-def main_text(html: str, recurring: set[int] = frozenset()) -> str:
-    """The blocks of the article, else of the main element, else of the body, one per line."""
+def parse_page(html: str) -> tuple[str, list[tuple[int, int, int]]]:
+    """The blocks of the article, else of the main element, else of the body, one
+    per line; and ``(hash, first line, end line)`` of the subtrees in them that may be deleted."""
     page = _Page(html)
-    deleted = {i for h, a, b, may in page.subtrees if may and h in recurring for i in range(a, b)}
-    for wanted in ("article", "main", "body"):
-        found = [text for i, (text, region) in enumerate(page.blocks) if region == wanted and i not in deleted]
-        if found:
-            return "\n".join(found)
-    return ""
+    regions = [region for _, region in page.blocks]
+    wanted = next((r for r in ("article", "main", "body") if r in regions), "")
+    line_of = list(accumulate((r == wanted for r in regions), initial=0))
+    parts = {(h, line_of[a], line_of[b]) for h, a, b, may in page.subtrees if may and line_of[a] < line_of[b]}
+    return "\n".join(text for text, region in page.blocks if region == wanted), sorted(parts)
 
 
 def extract_main_text(
     pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 10, min_share: float = 0.3
 ) -> DataFrame:
-    """Append ``main_text`` to every row of ``pages``.
+    """``pages`` with ``main_text`` in place of the HTML.
 
     A subtree recurs if it occurs on at least ``min_pages`` different pages of
     its host and on ``min_share`` of them; copies of a page count once. A null
-    or empty page has an empty text. Pages without a host share one.
+    or empty page has an empty text. Pages without a host share one. Pages are
+    parsed once; deleting a subtree then takes lines out of the text.
     """
-    twin = F.xxhash64(host_of(F.col(url)), F.col(html))
 
-    def hashed(pages: pa.Array) -> list:
-        return [[list({h for h, *_, may in _Page(p.decode(errors="replace")).subtrees if may}) if p else [] for p in utf8(pages)]]
+    def parse(pages: pa.Array) -> list:
+        parsed = [parse_page(p.decode(errors="replace")) if p else ("", []) for p in utf8(pages)]
+        parts = [[{"subtree": h, "first": a, "end": b} for h, a, b in found] for _, found in parsed]
+        return [[text for text, _ in parsed], parts]
 
-    named = pages.select(host_of(F.col(url)).alias("host"), twin.alias("twin"), F.col(html).alias("html"))
-    trees = append_columns(named, "subtrees array<long>", ["html"], hashed).select("host", "twin", "subtrees")
-    trees = stored(trees.dropDuplicates(["host", "twin"]), "subtrees")
-    each = trees.select("host", "twin", F.explode("subtrees").alias("subtree"))
-    sizes = trees.groupBy("host").agg(F.count("*").alias("pages"))
+    others = [c for c in pages.columns if c not in (html, "main_text")]
+    host = host_of(F.col(url))
+    work = pages.select(
+        F.struct(F.lit(0).alias("_"), *others).alias("rest"), host.alias("host"), F.xxhash64(host, html).alias("twin"), F.col(html).alias("html")
+    )
+    ddl = "main_text string, parts array<struct<subtree: long, first: int, end: int>>"
+    parsed = stored(append_columns(work, ddl, ["html"], parse).drop("html"), "page-texts")
+    each = parsed.select("host", "twin", F.explode("parts.subtree").alias("subtree")).distinct()
     often = each.groupBy("host", "subtree").agg(F.count("*").alias("times")).where(F.col("times") >= min_pages)
-    recurring = stored(often.join(sizes, "host").where(F.col("times") >= min_share * F.col("pages")), "templates")
+    sizes = parsed.select("host", "twin").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = often.join(sizes, "host").where(F.col("times") >= min_share * F.col("pages")).select("host", "subtree")
     by_page = stored(
-        each.join(recurring.select("host", "subtree"), ["host", "subtree"])
-        .groupBy("twin")
-        .agg(F.collect_set("subtree").alias("recurring")),
-        "page-templates",
+        each.join(recurring, ["host", "subtree"]).groupBy("twin").agg(F.collect_set("subtree").alias("recurring")), "page-templates"
+    )
+    left = F.expr(
+        "array_join(filter(split(main_text, '\\n'), (line, i) -> NOT exists(parts, p ->"
+        " array_contains(recurring, p.subtree) AND i >= p.first AND i < p.end)), '\\n')"
+    )
+    return parsed.join(by_page, "twin", "left").select(
+        *[F.col("rest").getField(c).alias(c) for c in others], F.when(F.col("recurring").isNull(), F.col("main_text")).otherwise(left).alias("main_text")
     )
-
-    def extract(pages: pa.Array, templates: pa.Array) -> list:
-        return [[main_text(p.decode(errors="replace"), set(t or ())) if p else "" for p, t in zip(utf8(pages), templates.to_pylist())]]
-
-    work = text_and_rest(pages.withColumn("_twin", twin), html)
-    work = work.withColumn("twin", F.col("rest._twin")).join(by_page, "twin", "left")
-    done = append_columns(work.select("rest", "text", "recurring"), "main_text string", ["text", "recurring"], extract)
-    others = [c for c in pages.columns if c.lower() != "main_text"]
-    return done.select(*[F.col("text").alias(c) if c == html else F.col("rest").getField(c).alias(c) for c in others], "main_text")
