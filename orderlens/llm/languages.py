@@ -99,8 +99,9 @@ def identify_languages(texts: DataFrame, model: tuple[list[str], np.ndarray]) ->
     language. Without a trained language both results are null.
     """
     langs, table = model
+    others = [c for c in texts.columns if c.lower() not in ("text", "declared", "host", "language", "probability")]
     if not langs:
-        return texts.drop("text", "declared", "host").select("*", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
+        return texts.select(*others, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     shared = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table.T))
 
     def weigh(column: pa.Array) -> list:
@@ -115,7 +116,13 @@ def identify_languages(texts: DataFrame, model: tuple[list[str], np.ndarray]) ->
     host = F.coalesce("host", F.lit(""))
     tag = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
     work = append_columns(
-        texts.withColumns({"declared": tag, "host": host, "suffix": F.substring_index(host, ".", -1)}),
+        texts.select(
+            F.struct(F.lit(0).alias("_"), *others).alias("rest"),
+            "text",
+            tag.alias("declared"),
+            host.alias("host"),
+            F.substring_index(host, ".", -1).alias("suffix"),
+        ),
         "fits array<double>, likely array<double>",
         ["text"],
         weigh,
@@ -126,8 +133,7 @@ def identify_languages(texts: DataFrame, model: tuple[list[str], np.ndarray]) ->
     fused = F.zip_with("fits", F.zip_with("prior", trust, lambda p, d: F.log(p * d)), lambda a, b: a + b)
     best = F.array_max("fused")
     norm = F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - best))
-    return (
-        rows.withColumn("fused", fused)
-        .withColumns({"language": F.get(F.array(*map(F.lit, langs)), F.array_position("fused", best).cast("int") - 1), "probability": 1 / norm})
-        .drop("fits", "likely", "prior", "fused", "on_host", "on_suffix", "suffix", "declared", "host")
+    language = F.get(F.array(*map(F.lit, langs)), F.array_position("fused", best).cast("int") - 1)
+    return rows.withColumn("fused", fused).select(
+        *[F.col("rest").getField(c).alias(c) for c in others], language.alias("language"), (1 / norm).alias("probability")
     )

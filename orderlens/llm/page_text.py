@@ -84,8 +84,9 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
-            if tag == "p" and any(e[0] == "p" for e in self.open[-3:]):
-                self.handle_endtag("p")
+            around = next((e[0] for e in reversed(self.open) if e[0] not in INLINE), "")
+            if around == "p" or around == tag == "li":  # their end tags may be missing
+                self.handle_endtag(around)
         if tag == "br":
             self.run.append(" ")
         if tag not in VOID:

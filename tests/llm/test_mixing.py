@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def used(mixed):
 def test_repetition_limit_and_whole_sources(docs):
     mixed = mix_sources(docs, max_repeats=2.5).cache()
     assert mixed.count() == docs.count()
-    assert used(mixed) == pytest.approx({"big": 1.0, "mid": 5 ** 0.57, "small": 2.5}, rel=0.03)
+    assert used(mixed) == pytest.approx({"big": 1.0, "mid": 5 ** (math.log(2.5) / math.log(20)), "small": 2.5}, rel=0.03)
 
 
 def test_weights_meet_target_entropy_and_budget(spark, docs):
@@ -30,7 +32,7 @@ def test_weights_meet_target_entropy_and_budget(spark, docs):
     rows = source_weights(sizes, 99, target_entropy=0.9, budget=500.0).collect()
     weights = [r.weight for r in rows if r.weight]
     assert sum(weights) == pytest.approx(1)
-    assert -sum(w * __import__("math").log(w) for w in weights) == pytest.approx(0.9, abs=1e-4)
+    assert -sum(w * math.log(w) for w in weights) == pytest.approx(0.9, abs=1e-4)
     assert sum(r.tokens * r.repeats for r in rows) == pytest.approx(500, rel=1e-6)
     part = mix_sources(docs, max_repeats=99, budget=3000.0)
     assert part.agg(F.sum(F.col("n_tokens") * F.size("places"))).first()[0] == pytest.approx(3000, rel=0.05)

@@ -34,7 +34,7 @@ def test_groups_equal_all_pairs(spark):
         rows.append((key, " ".join(words)))
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == slow_groups(rows)
-    assert len({r.component_id for r in found}) < 100
+    assert len({r.component_id for r in found}) < len(rows)
 
 
 def test_simhash_of_short_and_mixed_case_texts():

@@ -33,12 +33,12 @@ def test_line_rules(line, rule):
 
 
 def test_counts_and_verdicts(spark):
-    good = "\n".join(f"Sentence number {i} says something else than the others do." for i in range(5))
+    good = "\n".join(" ".join(f"word{i}{j}" for j in range(10)) + "." for i in range(8))
     mostly_menu = good + "\n" + "\n".join(f"Part {i} | Part {i + 1} | Part {i + 2} | Part {i + 3}" for i in range(40))
-    docs = spark.createDataFrame([(1, good), (2, mostly_menu), (3, good + "\n\n" + good[:57])], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, good), (2, mostly_menu), (3, good + "\n\n" + good.split("\n")[0])], "doc_id long, text string")
     found = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     assert [found[i].kept for i in (1, 2, 3)] == [True, False, True]
-    assert (found[1].n_words, found[1].word_chars, found[2].n_symbols) == (50, len("".join(good.split())), 120)
+    assert (found[1].n_words, found[1].word_chars, found[2].n_symbols) == (80, len("".join(good.split())), 120)
     assert (found[1].n_dup_lines, found[3].n_dup_lines) == (0, 1)
 
 
