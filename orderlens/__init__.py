@@ -8,4 +8,4 @@ writers that resume after a stop, and Structured Streaming jobs that keep the
 headline numbers current as rows arrive.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

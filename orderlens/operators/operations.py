@@ -100,7 +100,7 @@ def assignment_time_by_city(orders: DataFrame, restaurants: DataFrame) -> DataFr
     agg = with_restaurant(rows, restaurants, ["city"]).groupBy("city").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_us").alias("_sum")
     )
-    return agg.select("city", rounded_ratio("_sum", F.col("_n") * 60_000_000, 2).alias("assignment_time_minutes"))
+    return agg.select("city", rounded_ratio("_sum", F.col("_n").cast("decimal(20,0)") * 60_000_000, 2).alias("assignment_time_minutes"))
 
 
 def segment_measures(orders: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ null export coordinates, so on equal ``updated_ts`` an export beats a stored
 row, and exports compare by export time, file and line. The merged table
 keeps those coordinates, so applying export files one at a time, in any
 order, or twice gives the same table as applying them together. The merge is
-a single ``max`` aggregate per order id: partial aggregation collapses exact
-repeats before the shuffle.
+a single ``max`` aggregate per order id.
 """
 
 from __future__ import annotations
@@ -46,7 +45,8 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
         *PROVENANCE_COLUMNS,
         *_TIE_BREAK,
     )
-    best = rows.groupBy("order_id").agg(F.max(rank).alias("_best"))
+    # Partitioned first, all versions of an order are sorted and combined once.
+    best = rows.repartition("order_id").groupBy("order_id").agg(F.max(rank).alias("_best"))
     return best.select("order_id", *[F.col(f"_best.{c}").alias(c) for c in MERGED_COLUMNS if c != "order_id"]).select(
         *MERGED_COLUMNS
     )

@@ -10,7 +10,6 @@ written table.
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from orderlens.operators import versions
 from orderlens.plans import storage
 from orderlens.schemas import ORDER_COLUMNS, SERVICE_TABLES
 from orderlens.sources import csv as csv_io
-from orderlens.sources import generate
 from orderlens.sources.exports import parse_export_lines, quarantine_summary, quarantined_export_lines, valid_export_rows
 from orderlens.sources.tables import TableSource
 
@@ -356,12 +354,11 @@ def parse_exports_to(spark: SparkSession, exports: DataFrame, out_dir: str) -> s
     Returns the folder of the written table. A finished write is reused.
     """
     path = f"{out_dir}/parsed_exports"
-    if not storage.committed(spark, path):
-        parsed = parse_export_lines(exports)
-        outcome = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
-        # Valid rows drop the raw line; quarantined rows keep it with the reason.
-        parsed = parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
-        parsed.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    # Valid rows drop the raw line; quarantined rows keep it with the reason.
+    line = F.when(F.col("reject_reason").isNotNull(), F.col("line"))
+    parsed = parse_export_lines(exports).withColumns({"line": line, "outcome": outcome})
+    storage.commit_once(spark, path, lambda: parsed, "outcome")
     return path
 
 
@@ -377,7 +374,7 @@ def load_order_exports(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Parse export lines, quarantine the invalid ones with a reason, write
     both, and return the typed rows of the valid lines."""
     s = _src(spark, tables_dir)
-    out = output_dir or storage.job_dir(spark, "load_order_exports", [s.path("order_exports")])
+    out = storage.job_dir(spark, "load_order_exports", [s.path("order_exports")], output_dir)
     return valid_exports(spark, parse_exports_to(spark, s.exports(), out))
 
 
@@ -390,7 +387,7 @@ def export_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def deduplicate_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the orders table reduced to one current row per id."""
     s = _src(spark, tables_dir)
-    out = output_dir or storage.job_dir(spark, "deduplicate_orders", [s.path("delivery_orders")])
+    out = storage.job_dir(spark, "deduplicate_orders", [s.path("delivery_orders")], output_dir)
     return storage.write_once(spark, f"{out}/orders", lambda: versions.deduplicate_orders(s.orders()))
 
 
@@ -398,24 +395,31 @@ def merge_orders_table(spark: SparkSession, tables_dir: str, out_dir: str) -> st
     """Validate export lines, merge the valid ones into the orders table and
     write the merged table (with provenance columns) under ``out_dir``.
 
-    Returns the merged table's folder. Each step's output is committed
-    before the next starts, so a restart resumes from the last finished step
-    and never applies a half-written result.
+    Returns the merged table's folder. Every run adds a version and starts
+    from the one before it, so exports that later runs no longer get stay
+    applied; the first starts from ``delivery_orders``, and so does the first
+    after that table has changed. Exports that are already in are not applied
+    again. Each step's output is committed before the next starts.
     """
     s = _src(spark, tables_dir)
-    parsed = parse_exports_to(spark, s.exports(), out_dir)
-    merged = f"{out_dir}/orders_merged"
-    storage.write_once(spark, merged, lambda: versions.merge_exports(s.orders(), valid_exports(spark, parsed)))
+    exports_state = storage.input_fingerprint(spark, [s.path("order_exports")])
+    chain = f"{out_dir}/orders-{storage.input_fingerprint(spark, [s.path('delivery_orders')])}"
+    versions_done = storage.committed_names(spark, chain)
+    if any(name.endswith(exports_state) for name in versions_done):
+        return f"{chain}/{versions_done[-1]}"
+    parsed = parse_exports_to(spark, s.exports(), f"{out_dir}/exports-{exports_state}")
+    current = spark.read.parquet(f"{chain}/{versions_done[-1]}") if versions_done else s.orders()
+    merged = f"{chain}/{len(versions_done):06}-{exports_state}"
+    storage.write_once(spark, merged, lambda: versions.merge_exports(current, valid_exports(spark, parsed)))
     return merged
 
 
 def upsert_order_exports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the newest valid export version of each order into the
-    deduplicated orders table; returns the merged 14 order columns."""
+    """Merge the newest valid export version of each order into the current
+    orders table, on top of earlier runs with the same output folder; returns
+    the merged 14 order columns."""
     s = _src(spark, tables_dir)
-    out = output_dir or storage.job_dir(
-        spark, "upsert_order_exports", [s.path("delivery_orders"), s.path("order_exports")]
-    )
+    out = output_dir or storage.lasting_dir(spark, "upsert_order_exports", [s.path("delivery_orders"), s.path("order_exports")])
     return spark.read.parquet(merge_orders_table(spark, tables_dir, out)).select(*ORDER_COLUMNS)
 
 
@@ -426,7 +430,7 @@ def write_csv_tables(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Write the four service tables as folders of headed CSV files and
     return ``(table_name, rows)`` with the records written per table."""
     s = _src(spark, tables_dir)
-    out = output_dir or storage.job_dir(spark, "write_csv_tables", [s.path(n) for n in SERVICE_TABLES])
+    out = storage.job_dir(spark, "write_csv_tables", [s.path(n) for n in SERVICE_TABLES], output_dir)
     frames = {
         "app_users": s.users(),
         "restaurants": s.restaurants(),
@@ -442,22 +446,11 @@ def read_csv_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     return {name: csv_io.read_csv_table(spark, f"{csv_dir}/{name}", schema) for name, schema in SERVICE_TABLES.items()}
 
 
-# Synthetic history.
-
-
-def generate_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """A synthetic order history shaped like the stored one: as many orders,
-    over the same calendar days, placed by the stored users at restaurants of
-    their city (see ``orderlens.sources.generate``). Without any creation
-    time the generator's default period is used."""
-    src = _src(spark, tables_dir)
-    first, last, n = (
-        src.orders()
-        .agg(F.min("created_ts"), F.max("created_ts"), F.count(F.lit(1)))
-        .first()
-    )
-    start, end = generate.DEFAULT_START, generate.DEFAULT_END
-    if first is not None:
-        start = datetime.combine(first.date(), time())
-        end = datetime.combine(last.date(), time()) + timedelta(days=1)
-    return generate.generate_orders(src.users(), src.restaurants(), n, start, end, seed=seed)
+def load_csv_tables(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Parse every record of the four CSV extracts into typed Parquet tables.
+
+    Any malformed record in any of them fails the load.
+    """
+    out = storage.job_dir(spark, "load_csv_tables", [f"{csv_dir}/{name}" for name in SERVICE_TABLES], output_dir)
+    extracts = read_csv_tables(spark, csv_dir)
+    return {name: storage.write_once(spark, f"{out}/{name}", lambda df=df: df) for name, df in extracts.items()}

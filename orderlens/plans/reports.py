@@ -119,7 +119,7 @@ def ab_test_results(spark: SparkSession, orders: DataFrame, assignments: DataFra
 
 def _out(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None) -> str:
     s = TableSource(spark, tables_dir)
-    return output_dir or storage.job_dir(spark, job, [s.path(n) for n in _ORDER_TABLES])
+    return storage.job_dir(spark, job, [s.path(n) for n in _ORDER_TABLES], output_dir)
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -184,7 +184,7 @@ def refresh_all_reports(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     s = TableSource(spark, tables_dir)
     out = _out(spark, "refresh_all_reports", tables_dir, output_dir)
-    merged_path = jobs.merge_orders_table(spark, tables_dir, out)
+    merged_path = jobs.merge_orders_table(spark, tables_dir, f"{out}/merged")
     orders = spark.read.parquet(merged_path).select(*ORDER_COLUMNS)
     results_dir = f"{out}/results"
     return storage.write_results(spark, results_dir, all_report_results(spark, s, orders, results_dir))

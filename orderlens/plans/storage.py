@@ -8,7 +8,8 @@ rather than write to one machine's local disk.
 
 A written result counts as finished when Spark's output committer has left
 its ``_SUCCESS`` marker; a job stopped mid-write leaves none, so a restart
-rewrites that result and skips the finished ones.
+writes that result anew and skips the finished ones. Results are kept apart by
+the state of their inputs, so new data never gets an old result.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from __future__ import annotations
 import hashlib
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens import __version__
+
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
@@ -56,36 +60,62 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the inputs' paths, sizes and modification times, so
-    a rerun over unchanged inputs finds its earlier results."""
-    h = hashlib.sha256()
+    """A short digest of the library version and of every input file's path,
+    size and modification time, so a rerun over unchanged inputs finds its
+    earlier results and any other run doesn't."""
+    h = hashlib.sha256(__version__.encode())
     for path in paths:
         p, fs = _fs(spark, path)
         h.update(path.encode())
         if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            status = fs.getFileStatus(p)
-            h.update(f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+            files, found = fs.listFiles(p, True), []
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
-def job_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
-    """Default output folder of a job over the given inputs."""
-    return f"{base_dir(spark)}/orderlens/{job}/{input_fingerprint(spark, inputs)}"
+def job_dir(spark: SparkSession, job: str, inputs: list[str], output_dir: str | None = None) -> str:
+    """Output folder of a job over the given inputs: each state of the inputs
+    has its own, under ``output_dir`` or else the shared work folder."""
+    return f"{output_dir or f'{base_dir(spark)}/orderlens/{job}'}/{input_fingerprint(spark, inputs)}"
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def lasting_dir(spark: SparkSession, job: str, sources: list[str]) -> str:
+    """Folder of a job that goes on where it stopped: it depends on where the
+    sources are, not on what has arrived there."""
+    return f"{base_dir(spark)}/orderlens/{job}/{hashlib.sha256(chr(10).join(sources).encode()).hexdigest()[:16]}"
 
 
-def write_once(spark: SparkSession, path: str, build) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a finished write is already
-    there, then return the written table."""
+def commit_once(spark: SparkSession, path: str, build, *partition_by: str) -> None:
+    """Write ``build()`` to ``path`` unless a finished write is already there.
+
+    The table gets its name when it is complete, so readers see all of it or
+    none, and an interrupted write leaves only an unused folder.
+    """
     if not committed(spark, path):
-        write_parquet(build(), path)
+        attempt = f"{path}.attempt-{uuid4().hex}"
+        build().write.partitionBy(*partition_by).parquet(attempt)
+        done, fs = _fs(spark, attempt)
+        target, _ = _fs(spark, path)
+        if not fs.exists(target) and not fs.rename(done, target) and not committed(spark, path):
+            raise OSError(f"could not rename {attempt} to {path}")
+
+
+def write_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """``commit_once``, then return the written table."""
+    commit_once(spark, path, build)
     return spark.read.parquet(path)
 
 
+def committed_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished tables in ``folder``, in order."""
+    p, fs = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if ".attempt-" not in n and committed(spark, f"{folder}/{n}"))
+
+
 def write_results(
     spark: SparkSession, out_dir: str, results: list[tuple], parallelism: int | None = None
 ) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Readers and writers: Parquet tables, headed CSV extracts, raw export lines
-and synthetic tables generated at any scale."""
+"""Readers and writers: Parquet tables, headed CSV extracts, raw export lines."""
 
 from orderlens.sources.tables import TableSource, read_table
 from orderlens.sources.csv import read_csv_table, write_csv_table
 from orderlens.sources.exports import parse_export_lines
-from orderlens.sources.generate import generate_orders, generate_restaurants, generate_users
 
 __all__ = [
     "TableSource",
@@ -12,7 +10,4 @@ __all__ = [
     "read_csv_table",
     "write_csv_table",
     "parse_export_lines",
-    "generate_users",
-    "generate_restaurants",
-    "generate_orders",
 ]

@@ -6,7 +6,9 @@ when it holds a comma, quote or line break, and leading or trailing spaces
 kept. Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` with a fraction only
 when it is non-zero, and money with two places.
 
-Reading: the declared schema is applied (never inferred), an unquoted empty
+Quotes inside text are doubled.
+
+Reading: a bare date is its midnight; the declared schema is applied (never inferred), an unquoted empty
 field is null, and a record that does not fit the types fails the load
 (``FAILFAST``) instead of turning into nulls.
 """
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 READ_OPTIONS = {
     "header": "true",
     "mode": "FAILFAST",
+    # The header must name the declared columns in order.
+    "enforceSchema": "false",
+    "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
     # An unquoted empty field is null and a quoted one ("") the empty string.
@@ -29,10 +34,11 @@ READ_OPTIONS = {
     "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
 }
 
 WRITE_OPTIONS = {
+    "escape": '"',
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "",
@@ -44,8 +50,13 @@ WRITE_OPTIONS = {
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder (or file) of headed CSV with the declared schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Read a folder (or file) of headed CSV with the declared schema.
+
+    Every field is parsed whatever a query needs, so that a malformed record
+    fails a mere count too: the condition always holds but needs all columns.
+    """
+    table = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return table.where(F.xxhash64(*table.columns) >= F.lit(-(2**63)))
 
 
 def _text_column(field: T.StructField):

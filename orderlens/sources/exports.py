@@ -24,9 +24,9 @@ FIELD_COUNT = len(ORDER_COLUMNS)
 # Field formats: optionally signed base-10 integer; calendar time
 # yyyy-MM-dd HH:mm:ss; optionally signed decimal with at most ten integer
 # digits and two decimals.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-AMOUNT_PATTERN = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+AMOUNT_PATTERN = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 _KIND = {
     "order_id": "id",

@@ -40,8 +40,9 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     p, fs = storage._fs(spark, path)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        # A stream wants a folder or a pattern; this one fits just the file.
         parent = path.rstrip("/").rsplit("/", 1)[0]
-        return reader.option("basePath", parent).parquet(path + "*")
+        return reader.option("basePath", parent).parquet(f"{path[:-1]}[{path[-1]}]")
     return reader.parquet(path)
 
 
@@ -52,19 +53,19 @@ def run(stream: DataFrame, output_mode: str, checkpoint: str, on_batch: Callable
     writer.start().awaitTermination()
 
 
-def _snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch sink for complete-mode results: each batch replaces the
-    published snapshot, so a replayed batch rewrites the same content."""
+def _snapshot_writer(spark: SparkSession, path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch sink for complete-mode results: each batch adds a version
+    of the result, so readers always find a whole one, and a replayed batch
+    finds its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        storage.write_once(spark, f"{path}/{batch_id:09}", lambda: finish(batch) if finish else batch)
 
     return write
 
 
 def _dirs(spark: SparkSession, job: str, inputs: list[str], output_dir: str | None) -> tuple[str, str]:
-    out = output_dir or storage.job_dir(spark, job, inputs)
+    out = output_dir or storage.lasting_dir(spark, job, inputs)
     return out, f"{out}/_checkpoint"
 
 
@@ -73,8 +74,8 @@ def _orders_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 
 def _finish(spark: SparkSession, result: str, stream: DataFrame, checkpoint: str, finish=None, trigger=None) -> DataFrame:
-    run(stream, "complete", checkpoint, _snapshot_writer(result, finish), trigger)
-    return spark.read.parquet(result)
+    run(stream, "complete", checkpoint, _snapshot_writer(spark, result, finish), trigger)
+    return spark.read.parquet(f"{result}/{storage.committed_names(spark, result)[-1]}")
 
 
 def streaming_dau(
@@ -165,7 +166,7 @@ def _committed_ids(spark: SparkSession, root: str, prefix: str, inner: str = "")
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
+        if status.isDirectory() and name.startswith(prefix + "=") and ".attempt-" not in name:
             folder = status.getPath().toString() + (f"/{inner}" if inner else "")
             if storage.committed(spark, folder):
                 found.append(int(name.split("=", 1)[1]))

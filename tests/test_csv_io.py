@@ -1,6 +1,7 @@
 """CSV extracts: exact round trips with awkward text, and failing loads."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -59,8 +60,44 @@ def test_malformed_record_fails_the_load(spark, scratch_dir):
 def test_write_csv_tables_counts_every_row(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/odd"
     written = {r.table_name: r.rows for r in jobs.write_csv_tables(spark, folder, scratch_dir).collect()}
+    (out,) = os.listdir(scratch_dir)
     for name, schema in schemas.SERVICE_TABLES.items():
         source = spark.read.parquet(f"{folder}/{name}.parquet")
         assert written[name] == source.count()
-        back = read_csv_table(spark, f"{scratch_dir}/{name}", schema)
+        back = read_csv_table(spark, f"{scratch_dir}/{out}/{name}", schema)
         assert rows(back.collect()) == rows(source.select(*[f.name for f in schema.fields]).collect())
+
+
+def _users_csv(scratch_dir, name, text):
+    with open(f"{scratch_dir}/{name}", "w") as f:
+        f.write(text)
+    return f"{scratch_dir}/{name}"
+
+
+def test_doubled_quotes_and_bare_dates_load(spark, scratch_dir):
+    path = _users_csv(scratch_dir, "u.csv", 'user_id,signup_ts,city\n1,2024-01-02,"The ""Old"" Town, \\"\n2,2024-01-02 03:04:05,\n')
+    found = read_csv_table(spark, path, schemas.USERS).orderBy("user_id").collect()
+    assert [tuple(r) for r in found] == [
+        (1, dt.datetime(2024, 1, 2), 'The "Old" Town, \\'),
+        (2, dt.datetime(2024, 1, 2, 3, 4, 5), None),
+    ]
+
+
+@pytest.mark.parametrize(
+    "text", ["user_id,signup_ts,city\nx,2024-01-02,A\n", "user_id,city,signup_ts\n1,A,2024-01-02\n"], ids=["malformed", "reordered"]
+)
+def test_counting_a_bad_extract_fails(spark, scratch_dir, text):
+    path = _users_csv(scratch_dir, "bad.csv", text)
+    with pytest.raises(Exception):
+        read_csv_table(spark, path, schemas.USERS).count()
+
+
+def test_any_malformed_extract_fails_the_load(spark, data_dir, scratch_dir):
+    jobs.write_csv_tables(spark, f"{data_dir}/sf0.001", f"{scratch_dir}/csv")
+    (state,) = os.listdir(f"{scratch_dir}/csv")
+    extracts = f"{scratch_dir}/csv/{state}"
+    loaded = jobs.load_csv_tables(spark, extracts, f"{scratch_dir}/typed")
+    assert loaded["delivery_orders"].count() == spark.read.parquet(f"{data_dir}/sf0.001/delivery_orders.parquet").count()
+    _users_csv(f"{extracts}/app_users", "part-bad.csv", "user_id,signup_ts,city\nx,2024-01-02,A\n")
+    with pytest.raises(Exception):
+        jobs.load_csv_tables(spark, extracts, f"{scratch_dir}/typed")

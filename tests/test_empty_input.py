@@ -4,7 +4,6 @@ single row with null measures (and zero counts)."""
 import pytest
 
 from orderlens import schemas
-from orderlens.sources import generate
 from orderlens.sources.exports import parse_export_lines, quarantine_summary
 from orderlens.operators import (
     activity,
@@ -64,7 +63,6 @@ def test_row_producing_operators_return_nothing(empty):
         quality.late_written_orders(orders),
         retention.cohort_net_revenue(orders),
         quarantine_summary(parse_export_lines(exports)),
-        generate.generate_orders(users, restaurants, 0),
     ]
     for df in frames:
         assert df.count() == 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import versions
+from orderlens.plans import jobs
 from orderlens.sources.exports import parse_export_lines, quarantined_export_lines, valid_export_rows
 
 from tests.helpers import rows
@@ -29,6 +31,9 @@ LINES = [
     ("id_too_large", GOOD.replace("9000000000001", "99999999999999999999")),
     ("three_decimals", GOOD.replace("1533.02", "1533.021")),
     ("signed_amount", GOOD.replace("1533.02", "+1533.0")),
+    ("id_with_line_feed", GOOD.replace("9000000000001,", "9000000000001\n,")),
+    ("amount_with_return", GOOD.replace("1533.02", "1533.02\r")),
+    ("time_with_line_feed", GOOD + "\n"),
     ("long_reason", GOOD.replace("assigned,,", "assigned," + "Ωxé漢" * 700 + ",")),
     ("reason_with_spaces", GOOD.replace("assigned,,", "assigned,  client ,")),
 ]
@@ -140,3 +145,22 @@ def test_upsert_is_idempotent_and_order_free(merge_case):
         assert rows(table.select(*schemas.ORDER_COLUMNS).collect()) == together
     twice = versions.merge_exports(versions.merge_exports(stored, exports), exports)
     assert rows(twice.select(*schemas.ORDER_COLUMNS).collect()) == together
+
+
+def test_upserts_build_on_each_other(spark, data_dir, scratch_dir):
+    """Two runs with one export file each equal one run with both."""
+    source = f"{data_dir}/odd"
+    exports = spark.read.parquet(f"{source}/order_exports.parquet").withColumn("half", F.pmod(F.hash("export_file"), F.lit(2)))
+    for name, part in (("first", "half = 0"), ("second", "half = 1"), ("both", "true")):
+        exports.where(part).drop("half").write.parquet(f"{scratch_dir}/{name}")
+    orders = spark.read.parquet(f"{source}/delivery_orders.parquet")
+    orders.write.parquet(f"{scratch_dir}/tables/delivery_orders.parquet")
+    results = {}
+    for out, runs in (("apart", ["first", "second"]), ("together", ["both"])):
+        for name in runs:
+            link = f"{scratch_dir}/tables/order_exports.parquet"
+            if os.path.lexists(link):
+                os.remove(link)
+            os.symlink(f"{scratch_dir}/{name}", link)
+            results[out] = rows(jobs.upsert_order_exports(spark, f"{scratch_dir}/tables", f"{scratch_dir}/{out}").collect())
+    assert results["apart"] == results["together"]

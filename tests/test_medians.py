@@ -7,6 +7,9 @@ from __future__ import annotations
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
+from orderlens.functions import rounded_ratio
 from orderlens.operators.shares import MEDIAN_BLOCK, histogram_summary
 
 
@@ -46,3 +49,11 @@ def test_histogram_median_without_groups(spark):
     row = histogram_summary(df, [], "v").first()
     assert row["_median"] == _brute(vals)
     assert row["_n"] == len(vals)
+
+
+def test_mean_minutes_of_very_many_rows(spark):
+    """A count of 10**12 rows neither overflows nor loses digits."""
+    counted = spark.createDataFrame([(10**12,)], "n long").select(F.col("n").cast("decimal(20,0)").alias("n"))
+    total = (F.col("n") * 450_000_000).cast("decimal(38,0)")
+    minutes = rounded_ratio(total, F.col("n") * 60_000_000, 2)
+    assert counted.select(minutes.alias("m")).first().m == 7.5

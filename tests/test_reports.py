@@ -1,10 +1,12 @@
 """Report writers: every result written once, empty ones too, and a stopped
 run resumes without recomputing finished results."""
 
+import os
+
 import pytest
 
 from orderlens.operators import quality
-from orderlens.plans import reports, storage
+from orderlens.plans import jobs, reports, storage
 
 
 def test_data_quality_report_writes_every_audit(spark, data_dir, scratch_dir):
@@ -12,11 +14,19 @@ def test_data_quality_report_writes_every_audit(spark, data_dir, scratch_dir):
     summary = {r.result_name: r.rows for r in reports.data_quality_report(spark, f"{data_dir}/sf0.001", out).collect()}
     assert len(summary) == 9
     assert summary["count_orders"] == 1
+    (out,) = (f"{out}/{state}" for state in os.listdir(out))
     for name, n in summary.items():
         assert storage.committed(spark, f"{out}/{name}")
         assert spark.read.parquet(f"{out}/{name}").count() == n
 
 
+def test_each_input_gets_its_own_result(spark, data_dir, scratch_dir):
+    out = f"{scratch_dir}/orders"
+    for folder in (f"{data_dir}/sf0.001", f"{data_dir}/sf0.01"):
+        expected = spark.read.parquet(f"{folder}/delivery_orders.parquet").select("order_id").distinct().count()
+        assert jobs.deduplicate_orders(spark, folder, out).count() == expected
+
+
 def test_empty_result_is_written(spark, scratch_dir):
     empty = spark.createDataFrame([(1,), (2,)], "user_id bigint")
     summary = storage.write_results(spark, scratch_dir, [("dups", lambda: quality.duplicate_keys(empty, "user_id"))])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import activity, funnel, quality, versions
-from orderlens.plans import jobs
+from orderlens.plans import jobs, storage
 from orderlens.sources.exports import valid_export_rows
 from orderlens.streaming import jobs as streaming
 
@@ -104,3 +104,16 @@ def test_streaming_upsert_compacts_and_reads_every_stage(spark, data_dir, scratc
         expected = versions.upsert_order_exports(spark.read.parquet(seed), valid_export_rows(committed))
         got = streaming.current_orders(spark, out, seed, upto=i).select(*expected.columns)
         assert rows(got.collect()) == rows(expected.collect()), i
+
+
+def test_new_files_continue_the_default_checkpoint(spark, data_dir, scratch_dir):
+    _, tables = _tables_dir(spark, data_dir, scratch_dir, parts=2)
+    orders = spark.read.parquet(f"{tables}/delivery_orders.parquet")
+    before, more = orders.count(), orders.limit(7).collect()
+    first = streaming.streaming_status_shares(spark, tables)
+    assert first.agg(F.sum("orders")).first()[0] == before
+    spark.createDataFrame(more, orders.schema).write.mode("append").parquet(f"{tables}/delivery_orders.parquet")
+    second = streaming.streaming_status_shares(spark, tables)
+    assert second.agg(F.sum("orders")).first()[0] == before + 7
+    folder = storage.lasting_dir(spark, "streaming_status_shares", [f"{tables}/delivery_orders.parquet"])
+    assert storage.committed_names(spark, f"{folder}/result") == ["000000000", "000000001"]
