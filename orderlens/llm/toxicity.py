@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.arrow import append_columns, utf8
 from orderlens.llm.contamination import words_of
+from orderlens.llm.scratch import stored
 
 #: Bytes of a word's long and short beginning.
 LONG, SHORT = 8, 4
@@ -119,19 +120,17 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, key: str
     counted = append_columns(
         known.select("text", "label"), "words array<struct<word: binary, label: int, n: long>>", ["text", "label"], _counted
     )
-    counts = (
-        counted.select(F.explode("words").alias("w"))
-        .groupBy("w.word")
-        .agg(F.sum(F.when(F.col("w.label") == 1, F.col("w.n")).otherwise(0)).alias("toxic"), F.sum("w.n").alias("all"))
-    )
+    in_class = F.sum(F.when(F.col("w.label") == 1, F.col("w.n")).otherwise(0))
+    counts = counted.select(F.explode("words").alias("w")).groupBy("w.word").agg(in_class.alias("toxic"), F.sum("w.n").alias("all"))
+    counts = stored(counts.where("all > 1"), "word-beginnings")
     every, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < every:
         return ToxicityModel({}, OTHER, toxic / max(every, 1))
     expected = F.lit(PRIOR_TEXTS) * F.col("all") / every
     hits, misses = F.col("toxic") + expected, F.col("all") - F.col("toxic") + expected
     ratio = F.log(hits / (toxic + PRIOR_TEXTS - hits)) - F.log(misses / (every - toxic + PRIOR_TEXTS - misses))
-    scored = counts.where("all > 1").withColumn("score", ratio - F.sqrt(1 / hits + 1 / misses))
-    begins = F.expr(f"substring(word, 1, length(word) - 1) AS short").alias("short")
+    scored = counts.withColumn("score", ratio - F.sqrt(1 / hits + 1 / misses))
+    begins = F.expr("substring(word, 1, length(word) - 1)").alias("short")
     telling = scored.where(F.endswith("word", F.lit(b"*"))).where("score > 1").select(begins, F.col("score").alias("usual"))
     longer = scored.where(~F.endswith("word", F.lit(b"*"))).withColumn("short", F.substring("word", 1, SHORT)).join(telling, "short")
     scores = {bytes(r["short"]): r["usual"] for r in telling.toLocalIterator()}
