@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+import orderlens
+
+_SENT_TO: set[str] = set()
+
+
+def send_library(spark: SparkSession) -> None:
+    """Give the executors this library, once per application: they need not have it installed.
+
+    Spark's driver packs it and serves the archive itself, so no executor reads
+    the driver's folders.
+    """
+    package, context = Path(orderlens.__file__).parent, spark.sparkContext
+    if context.applicationId not in _SENT_TO and package.is_dir():
+        target = Path(tempfile.mkdtemp(prefix="orderlens-")) / "orderlens"
+        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+        _SENT_TO.add(context.applicationId)
+
 
 def schema_of(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
@@ -27,6 +47,7 @@ def append_columns(df: DataFrame, ddl: str, inputs: list[str], compute: Callable
     one sequence of values per new column. A column of ``df`` that has the
     name of a new one (in any case) is replaced.
     """
+    send_library(df.sparkSession)
     added = schema_of(ddl)
     taken = {name.lower() for name in added.names}
     kept = [f for f in df.schema.fields if f.name.lower() not in taken]
