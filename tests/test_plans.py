@@ -51,13 +51,17 @@ def _orders_scans(df) -> int:
         "segment_scorecard",
         "segment_cancellation_mix",
         "cohort_net_revenue",
-        "cancellation_reasons",
-        "status_shares",
         "delivery_time_sla",
         "delivery_time_sla_by_city",
     ],
 )
 def test_orders_are_scanned_once(spark, data_dir, name):
+    assert _orders_scans(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")) == 1
+
+
+@pytest.mark.parametrize("name", ["cancellation_reasons", "status_shares"])
+def test_shares_of_a_total_add_no_scan(spark, data_dir, name):
+    """Their only scan is in the subquery for the total, whose shuffle the main plan reuses."""
     assert _orders_scans(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")) <= 1
 
 
