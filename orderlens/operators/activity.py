@@ -125,6 +125,25 @@ def new_vs_returning(orders: DataFrame, grain: str | Grain = "day") -> DataFrame
     )
 
 
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The dates on which two tables of daily figures differ, with both sides of each figure.
+
+    A date that one side lacks has nulls there; two nulls are equal.
+    """
+    figures = [c for c in before.columns if c != "date"]
+    sides = [
+        table.select("date", *[F.col(c).alias(f"{c}_{side}") for c in figures])
+        for side, table in (("before", before), ("after", after))
+    ]
+    differs = [~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in figures]
+    return (
+        sides[0]
+        .join(sides[1], "date", "full")
+        .where(F.array_contains(F.array(*differs), True))
+        .select("date", *[f"{c}_{side}" for c in figures for side in ("before", "after")])
+    )
+
+
 def daily_order_kpis(orders: DataFrame) -> DataFrame:
     """One row per creation date: volume, outcomes, active users, net
     delivered GMV (exact to the cent) and AOV."""

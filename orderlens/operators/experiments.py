@@ -12,8 +12,12 @@ every difference and percentage is an exact rational rounded once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions import elapsed_hundredths, hundredths_to_minutes, money_cents, rounded_ratio, to_double
 
@@ -27,6 +31,16 @@ def ab_group_sizes(assignments: DataFrame) -> DataFrame:
     return sizes.select("ab_group", "ab_users", rounded_ratio("ab_users", total, 2).alias("ab_share"))
 
 
+def _order_gmv() -> Column:
+    return F.col("total_amount") + F.col("delivery_fee") - F.col("promo_discount")
+
+
+def _delivery_minutes() -> Column:
+    return F.when(
+        F.col("status") == "delivered", hundredths_to_minutes(elapsed_hundredths("created_ts", "delivered_ts"))
+    )
+
+
 def ab_order_facts(orders: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per pairing of an order row with an assignment row of its user.
 
@@ -34,7 +48,6 @@ def ab_order_facts(orders: DataFrame, assignments: DataFrame) -> DataFrame:
     orders, which is why ``duplicate_keys`` audits assignments first.
     Fee-inclusive GMV (``order_gmv``) includes canceled orders.
     """
-    status = F.col("status")
     promo = F.col("promo_discount")
     joined = orders.join(assignments.select("user_id", "ab_group"), on="user_id", how="inner")
     return joined.select(
@@ -44,16 +57,14 @@ def ab_order_facts(orders: DataFrame, assignments: DataFrame) -> DataFrame:
         "created_ts",
         hundredths_to_minutes(elapsed_hundredths("created_ts", "assigned_ts")).alias("assign_minutes"),
         "assigned_ts",
-        F.when(
-            status == "delivered", hundredths_to_minutes(elapsed_hundredths("created_ts", "delivered_ts"))
-        ).alias("delivery_minutes"),
+        _delivery_minutes().alias("delivery_minutes"),
         "delivered_ts",
         "canceled_ts",
         "total_amount",
         "delivery_fee",
         "promo_discount",
         F.when(promo > 0, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("is_promo"),
-        (F.col("total_amount") + F.col("delivery_fee") - promo).alias("order_gmv"),
+        _order_gmv().alias("order_gmv"),
         "status",
     )
 
@@ -150,3 +161,95 @@ def ab_lift(metrics: DataFrame, control: str = "A", treatment: str = "B") -> Dat
         rounded_ratio(hb - ha, F.lit(100), 3).alias("diff_abs_delivery_minutes"),
         rounded_ratio((hb - ha) * 100, ha, 3).alias("diff_pct_delivery_minutes"),
     )
+
+
+#: Numerator and denominator, per user, of each metric that is tested.
+_TESTED = {
+    "orders_per_user": ("orders", "users"),
+    "delivered_rate": ("delivered", "orders"),
+    "cancel_rate": ("canceled", "orders"),
+    "aov": ("gmv", "gmv_orders"),
+    "avg_delivery_minutes": ("minutes", "timed_orders"),
+}
+
+
+@F.pandas_udf(T.DoubleType())
+def _two_sided_p(z: pd.Series) -> pd.Series:
+    """Probability that a standard normal value is at least as far from 0."""
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
+
+
+def ab_test_significance(orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Five metrics of the arms A and B with their difference, its standard
+    error and its p-value; always five rows.
+
+    ``orders`` has one row per order. Only users who were in one arm
+    throughout take part, with their orders since they entered it. Orders of
+    one user are not independent, so the error of each ratio comes from the
+    spread between users (the delta method). What can't be computed is null.
+    """
+    arm = F.col("ab_group")
+    members = (
+        assignments.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(
+            F.min(arm).alias("ab_group"),
+            F.min("assigned_ts").alias("entered"),
+            ((F.count(arm) == F.count("*")) & (F.min(arm) == F.max(arm))).alias("one_arm"),
+        )
+        .where(F.col("one_arm") & arm.isin("A", "B"))
+    )
+    placed = orders.select(
+        F.col("user_id").alias("buyer"), "created_ts", "status", _order_gmv().alias("gmv"), _delivery_minutes().alias("minutes")
+    )
+    since = (F.col("user_id") == F.col("buyer")) & (F.col("created_ts") >= F.col("entered"))
+    users = (
+        members.join(placed, since, "left")
+        .groupBy("user_id", "ab_group")
+        .agg(
+            F.lit(1).alias("users"),
+            F.count("buyer").alias("orders"),
+            F.count_if(F.col("status") == "delivered").alias("delivered"),
+            F.count_if(F.col("status") == "canceled").alias("canceled"),
+            F.coalesce(F.sum("gmv"), F.lit(0)).alias("gmv"),
+            F.count("gmv").alias("gmv_orders"),
+            F.coalesce(F.sum("minutes"), F.lit(0)).alias("minutes"),
+            F.count("minutes").alias("timed_orders"),
+        )
+    )
+    ratios = [
+        F.struct(F.lit(name).alias("metric"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for name, (x, y) in _TESTED.items()
+    ]
+    points = users.select("ab_group", F.inline(F.array(*ratios)))
+    total = F.nullif(F.sum("y"), F.lit(0.0))
+    arms = points.groupBy("metric", "ab_group").agg((F.sum("x") / total).alias("value"), total.alias("total"))
+    off = F.col("x") - F.col("value") * F.col("y")
+    n = F.count(F.lit(1))
+    # ``arms`` has one row per metric and arm: ten at most.
+    spread = (
+        points.join(F.broadcast(arms), ["metric", "ab_group"])
+        .groupBy("metric")
+        .pivot("ab_group", ["A", "B"])
+        .agg(
+            n.alias("users"),
+            F.first("value").alias("value"),
+            (n / F.nullif(n - 1, F.lit(0)) * F.sum(off * off) / F.first(F.col("total") * F.col("total"))).alias("variance"),
+        )
+    )
+    metrics = orders.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, _TESTED))).alias("metric"))
+    difference, error = F.col("B_value") - F.col("A_value"), F.sqrt(F.col("A_variance") + F.col("B_variance"))
+    return (
+        metrics.join(spread, "metric", "left")
+        .select("*", difference.alias("diff"), error.alias("std_error"))
+        .select(
+            "metric",
+            F.coalesce("A_users", F.lit(0)).alias("users_a"),
+            F.coalesce("B_users", F.lit(0)).alias("users_b"),
+            F.col("A_value").alias("value_a"),
+            F.col("B_value").alias("value_b"),
+            "diff",
+            "std_error",
+            F.round(_two_sided_p(F.col("diff") / F.nullif("std_error", F.lit(0.0))), 6).alias("p_value"),
+        )
+    )

@@ -170,6 +170,14 @@ def normal_city_forms(*frames: DataFrame) -> DataFrame:
     return distinct_values.select("city", _normal_text(F.col("city")).alias("normal_city"))
 
 
+def with_normal_city(df: DataFrame) -> DataFrame:
+    """``df`` with each ``city`` in its normal form; null stays null."""
+    forms = normal_city_forms(df).withColumnRenamed("city", "_stored")
+    return df.join(forms, F.col("city") == F.col("_stored"), "left").select(
+        *[F.col("normal_city").alias("city") if c == "city" else F.col(c) for c in df.columns]
+    )
+
+
 # Rows written more than this many minutes after the order ended count as
 # late writes.
 LATE_WRITE_MINUTES = 24 * 60

@@ -13,7 +13,7 @@ a single ``max`` aggregate per order id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.schemas import ORDER_COLUMNS
@@ -33,22 +33,36 @@ def _with_provenance(rows: DataFrame) -> DataFrame:
     return rows.select(*ORDER_COLUMNS, *extra)
 
 
+def _greatest(candidates: DataFrame, *keys: str) -> DataFrame:
+    """The greatest candidate per combination of ``keys``, which include the order id."""
+    rank = F.struct(*[c for c in ("updated_ts", *PROVENANCE_COLUMNS, *_TIE_BREAK) if c not in keys])
+    # Partitioned first, all versions of an order are sorted and combined once.
+    best = _with_provenance(candidates).repartition("order_id").groupBy(*keys).agg(F.max(rank).alias("_best"))
+    return best.select(*[F.col(c if c in keys else f"_best.{c}").alias(c) for c in MERGED_COLUMNS])
+
+
 def latest_versions(candidates: DataFrame) -> DataFrame:
     """One row per order id: the greatest candidate (see module docs).
 
     ``candidates`` holds the order columns and, optionally, the provenance
     columns; the result has both, in ``MERGED_COLUMNS`` order.
     """
-    rows = _with_provenance(candidates)
-    rank = F.struct(
-        "updated_ts",
-        *PROVENANCE_COLUMNS,
-        *_TIE_BREAK,
-    )
-    # Partitioned first, all versions of an order are sorted and combined once.
-    best = rows.repartition("order_id").groupBy("order_id").agg(F.max(rank).alias("_best"))
-    return best.select("order_id", *[F.col(f"_best.{c}").alias(c) for c in MERGED_COLUMNS if c != "order_id"]).select(
-        *MERGED_COLUMNS
+    return _greatest(candidates, "order_id")
+
+
+def order_version_history(orders: DataFrame, valid_exports: DataFrame) -> DataFrame:
+    """Every version of each order, one per ``updated_ts``, numbered from 1.
+
+    A version holds from its ``updated_ts`` up to, but not including,
+    ``valid_to``; the one with a null ``valid_to`` is the current one. Stored
+    and exported versions with the same ``updated_ts`` compete as in a merge.
+    """
+    versions = _greatest(_with_provenance(orders).unionByName(export_candidates(valid_exports)), "order_id", "updated_ts")
+    in_time = Window.partitionBy("order_id").orderBy("updated_ts")
+    return versions.select(
+        *ORDER_COLUMNS,
+        F.row_number().over(in_time).cast("bigint").alias("version_no"),
+        F.lead("updated_ts").over(in_time).alias("valid_to"),
     )
 
 

@@ -10,14 +10,15 @@ written table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import activity, approx, experiments, facts, funnel, operations, quality, retention, revenue
-from orderlens.operators import versions
+from orderlens.operators import activity, approx, couriers, customers, experiments, facts, funnel, keyed, operations
+from orderlens.operators import quality, retention, revenue, versions
 from orderlens.plans import storage
-from orderlens.schemas import ORDER_COLUMNS, SERVICE_TABLES
+from orderlens.schemas import ORDER_COLUMNS, ORDER_EXPORTS, SERVICE_TABLES
 from orderlens.sources import csv as csv_io
 from orderlens.sources.exports import parse_export_lines, quarantine_summary, quarantined_export_lines, valid_export_rows
 from orderlens.sources.tables import TableSource
@@ -320,6 +321,27 @@ def ab_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.ab_lift(experiments.ab_group_metrics(experiments.ab_order_facts(s.orders(), s.assignments())))
 
 
+def ab_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return experiments.ab_test_significance(versions.deduplicate_orders(s.orders()), s.assignments())
+
+
+# Customers and couriers.
+
+
+def promo_acquisition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.promo_acquisition_value(versions.deduplicate_orders(_src(spark, tables_dir).orders()))
+
+
+def repeat_order_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_order_forecast(_src(spark, tables_dir).orders())
+
+
+def courier_demand_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return couriers.courier_demand_peaks(versions.deduplicate_orders(s.orders()), s.restaurants())
+
+
 # Approximate aggregates.
 
 
@@ -362,12 +384,18 @@ def parse_exports_to(spark: SparkSession, exports: DataFrame, out_dir: str) -> s
     return path
 
 
+def _parsed(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """Lines of one outcome. The schema is declared since a table without lines has no file to tell it."""
+    lines = parse_export_lines(spark.createDataFrame([], ORDER_EXPORTS))
+    return spark.read.schema(lines.withColumn("outcome", F.lit("")).schema).parquet(path).where(F.col("outcome") == outcome)
+
+
 def valid_exports(spark: SparkSession, parsed_path: str) -> DataFrame:
-    return valid_export_rows(spark.read.parquet(parsed_path).where(F.col("outcome") == "valid"))
+    return valid_export_rows(_parsed(spark, parsed_path, "valid"))
 
 
 def quarantined_exports(spark: SparkSession, parsed_path: str) -> DataFrame:
-    return quarantined_export_lines(spark.read.parquet(parsed_path).where(F.col("outcome") == "quarantined"))
+    return quarantined_export_lines(_parsed(spark, parsed_path, "quarantined"))
 
 
 def load_order_exports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -423,6 +451,55 @@ def upsert_order_exports(spark: SparkSession, tables_dir: str, output_dir: str |
     return spark.read.parquet(merge_orders_table(spark, tables_dir, out)).select(*ORDER_COLUMNS)
 
 
+def order_version_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate export lines, then write and return every known version of
+    each order with the time span in which it held."""
+    s = _src(spark, tables_dir)
+    out = storage.job_dir(spark, "order_version_history", [s.path("delivery_orders"), s.path("order_exports")], output_dir)
+    exports = valid_exports(spark, parse_exports_to(spark, s.exports(), out))
+    return storage.write_once(spark, f"{out}/history", lambda: versions.order_version_history(s.orders(), exports))
+
+
+def restate_daily_kpis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily figures before and after late exports are applied, and
+    return the days that change, with both."""
+    s = _src(spark, tables_dir)
+    out = storage.job_dir(spark, "restate_daily_kpis", [s.path("delivery_orders"), s.path("order_exports")], output_dir)
+    exports = valid_exports(spark, parse_exports_to(spark, s.exports(), out))
+    orders = storage.write_once(spark, f"{out}/orders", lambda: versions.deduplicate_orders(s.orders()))
+    reported = storage.write_once(spark, f"{out}/reported_daily_kpis", lambda: activity.daily_order_kpis(orders))
+    restated = storage.write_once(
+        spark, f"{out}/daily_kpis", lambda: activity.daily_order_kpis(versions.merge_exports(orders, exports))
+    )
+    return activity.changed_days(reported, restated)
+
+
+def build_core_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``users`` and ``restaurants`` with one row per key, and the
+    current orders split by ``outcome``: ``kept``, or ``rejected`` with the
+    reasons. Returns the kept orders with their user's and restaurant's data."""
+    s = _src(spark, tables_dir)
+    inputs = [s.path(name) for name in ("delivery_orders", "app_users", "restaurants")]
+    out = storage.job_dir(spark, "build_core_tables", inputs, output_dir)
+    users = storage.write_once(spark, f"{out}/users", lambda: keyed.one_row_per_key(s.users(), "user_id"))
+    restaurants = storage.write_once(
+        spark,
+        f"{out}/restaurants",
+        lambda: keyed.one_row_per_key(quality.with_normal_city(s.restaurants()), "restaurant_id"),
+    )
+    checked = keyed.check_references(versions.deduplicate_orders(s.orders()), users, restaurants)
+    checked = checked.withColumn("outcome", F.when(F.size("reject_reasons") == 0, "kept").otherwise("rejected"))
+    storage.commit_once(spark, f"{out}/orders", lambda: checked, "outcome")
+    return (
+        spark.read.schema(checked.schema)
+        .parquet(f"{out}/orders")
+        .where("outcome = 'kept'")
+        .select(
+            "order_id", "user_id", "restaurant_id", "created_ts", "status", "signup_ts", "user_city", "restaurant_city", "category"
+        )
+    )
+
+
 # CSV extracts.
 
 
@@ -441,16 +518,18 @@ def write_csv_tables(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
-def read_csv_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
-    """Read the four CSV extracts under ``csv_dir`` with declared schemas."""
-    return {name: csv_io.read_csv_table(spark, f"{csv_dir}/{name}", schema) for name, schema in SERVICE_TABLES.items()}
+def read_csv_tables(spark: SparkSession, csv_dir: str, names: Iterable[str] = SERVICE_TABLES) -> dict[str, DataFrame]:
+    """Read the named CSV extracts under ``csv_dir``, by default all four, with declared schemas."""
+    return {name: csv_io.read_csv_table(spark, f"{csv_dir}/{name}", SERVICE_TABLES[name]) for name in names}
 
 
-def load_csv_tables(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
-    """Parse every record of the four CSV extracts into typed Parquet tables.
+def load_csv_tables(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, names: Iterable[str] = SERVICE_TABLES
+) -> dict[str, DataFrame]:
+    """Parse every record of the named CSV extracts, by default all four, into typed Parquet tables.
 
     Any malformed record in any of them fails the load.
     """
-    out = storage.job_dir(spark, "load_csv_tables", [f"{csv_dir}/{name}" for name in SERVICE_TABLES], output_dir)
-    extracts = read_csv_tables(spark, csv_dir)
+    out = storage.job_dir(spark, "load_csv_tables", [f"{csv_dir}/{name}" for name in names], output_dir)
+    extracts = read_csv_tables(spark, csv_dir, names)
     return {name: storage.write_once(spark, f"{out}/{name}", lambda df=df: df) for name, df in extracts.items()}
