@@ -17,13 +17,19 @@ import orderlens
 
 _SENT_TO: set[str] = set()
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def send_library(spark: SparkSession) -> None:
-    """Give the executors this library, once per application: they need not have it installed.
 
-    Spark's driver packs it and serves the archive itself, so no executor reads
-    the driver's folders.
+def prepare_session(spark: SparkSession) -> None:
+    """Give the executors this library and limit the batches that Python gets.
+
+    Executors need not have the library installed: Spark's driver packs it once
+    per application and serves the archive itself, so no executor reads the
+    driver's folders. Batches are limited to 8 MB unless the session has a
+    limit of its own; a number of rows alone says little about texts.
     """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(8 << 20))
     package, context = Path(orderlens.__file__).parent, spark.sparkContext
     if context.applicationId not in _SENT_TO and package.is_dir():
         target = Path(tempfile.mkdtemp(prefix="orderlens-")) / "orderlens"
@@ -47,7 +53,7 @@ def append_columns(df: DataFrame, ddl: str, inputs: list[str], compute: Callable
     one sequence of values per new column. A column of ``df`` that has the
     name of a new one (in any case) is replaced.
     """
-    send_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     added = schema_of(ddl)
     taken = {name.lower() for name in added.names}
     kept = [f for f in df.schema.fields if f.name.lower() not in taken]

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrow import append_columns, send_library, utf8
+from orderlens.llm.arrow import append_columns, prepare_session, utf8
 from orderlens.llm.components import connected_components
 from orderlens.llm.scratch import stored
 
@@ -161,7 +161,7 @@ def _link_partition(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterato
 def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """``(a, b)``: links that connect the distinct values of ``fingerprint`` as all
     pairs with at most ``max_bits`` differing bits would."""
-    send_library(prints.sparkSession)
+    prepare_session(prints.sparkSession)
     keys = [
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(_signed(mask)))).bitwiseAND(F.lit(-256)) + F.lit(i)
         for i, mask in enumerate(_keys(max_bits))
