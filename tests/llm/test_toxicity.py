@@ -52,6 +52,23 @@ def test_held_out_accuracy_and_passages(labelled):
             assert any(not w.startswith("w") for w in inside)
 
 
+def test_longer_forms_decide_either_way(spark):
+    """Most words that begin like the toxic ones are clean, and the other way round."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        toxic = int(i % 6 == 0)
+        words = rng.choices([f"w{j:03}x" for j in range(300)], k=40) + rng.choices(["écrouer", "écroulait", "écrous"], k=2)
+        words += rng.choices(["écrouton", "écroutard"], k=4) + ["mudwits"] * 2 if toxic else ["mudwitness"] * (i % 7 == 0)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    scores = dict(model.word_scores([w.encode() for w in ["écrouton", "écroutards", "écrouer", "mudwits", "mudwitted", "mudwitness"]]))
+    assert scores[0] > 1 and scores[1] > 1 and scores.get(2, 0) <= 0
+    assert scores[3] > 1 and scores[4] > 1 and scores[5] < 0
+
+
 def test_odd_rows_and_labels(spark, labelled):
     model = train(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
     docs = odd_documents(spark, "toxicity")
