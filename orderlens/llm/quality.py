@@ -49,8 +49,22 @@ _BOILERPLATE = [
     b"subscribe to our",
     b"terms of service",
     b"terms of use",
+    b"this work is licensed under",
     b"we use cookies",
 ]
+#: Part of a line's words that such phrases must make up.
+_BOILERPLATE_SHARE = 0.25
+
+
+def _phrase_words(line: bytes, phrases: list[bytes]) -> int:
+    """Words of the line in standard phrases, none counted twice."""
+    found = 0
+    for phrase in sorted(phrases, key=len, reverse=True):
+        times = line.count(phrase)
+        if times:
+            found += times * len(phrase.split())
+            line = line.replace(phrase, b"\0")
+    return found
 
 
 def broken_rule(line: bytes, phrases: list[bytes] = _BOILERPLATE) -> str | None:
@@ -58,8 +72,9 @@ def broken_rule(line: bytes, phrases: list[bytes] = _BOILERPLATE) -> str | None:
 
     Punctuation: more symbols than words, or doubled exclamation or question
     marks after half of the words. Navigation: separators between short items,
-    or a few words that end no sentence. Boilerplate: a standard phrase, or a
-    line in which most words only repeat the one before.
+    or a few words that end no sentence. Boilerplate: standard phrases that
+    make up a good part of the line, or a line in which most words only repeat the
+    one before. A long paragraph may mention such a phrase.
     """
     words = line.split()
     symbols = len(line) - len(line.translate(None, _SYMBOLS))
@@ -70,7 +85,9 @@ def broken_rule(line: bytes, phrases: list[bytes] = _BOILERPLATE) -> str | None:
         return "navigation"
     if len(words) < 4 and not line.rstrip().rstrip(_CLOSERS).endswith(_SENTENCE_ENDS):
         return "navigation"
-    if 2 * sum(map(eq, words, words[1:])) > len(words) or phrases and any(p in line.lower() for p in phrases):
+    if 2 * sum(map(eq, words, words[1:])) > len(words):
+        return "boilerplate"
+    if phrases and _phrase_words(line.lower(), phrases) >= _BOILERPLATE_SHARE * len(words):
         return "boilerplate"
     return None
 

@@ -26,6 +26,8 @@ def test_repeated_words_equals_plain_count():
         ("BUY!! THIS!! NOW!!", "punctuation"),
         ("We use cookies to improve your visit to this site.", "boilerplate"),
         ("same same same same same same", "boilerplate"),
+        ("This work is licensed under the GNU General Public License, version 3.", "boilerplate"),
+        ("The mill by the river was powered by water until the owners bought an engine from the town.", None),
     ],
 )
 def test_line_rules(line, rule):
@@ -42,6 +44,12 @@ def test_counts_and_verdicts(spark):
     assert (found[1].n_dup_lines, found[3].n_dup_lines) == (0, 1)
 
 
+def test_clean_single_line_may_mention_a_phrase(spark):
+    text = " ".join(f"word{i}" for i in range(200)) + " and you can read more in the terms of use."
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r.text for r in keep_good_documents(docs).collect()] == [text]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "N_Words", "kept")
     found = apply_quality_rules(docs).collect()
