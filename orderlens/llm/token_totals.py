@@ -50,19 +50,16 @@ def signed_changes(before: DataFrame | None, after: DataFrame, key: str = "doc_i
     """Changes between two states of counted documents: what is gone counts down, what is new counts up.
 
     Both have the key, ``source``, ``lang``, ``tokenizer`` and ``tokens``; a
-    document that was counted anew or moved to another source does both.
+    document that was counted anew or moved to another source does both. Equal
+    rows count as often as they occur.
     Without an earlier state all documents are new.
     """
     new = after.select(*KEYS, F.lit(1).cast("long").alias("documents"), "tokens")
     if before is None:
         return new
-    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in (key, *KEYS, "tokens")]
-    matched = same[0]
-    for condition in same[1:]:
-        matched &= condition
-    gone = before.alias("old").join(after.alias("new"), matched, "left_anti").select(*KEYS, F.lit(-1).cast("long").alias("documents"), (-F.col("tokens")).alias("tokens"))
-    come = after.alias("new").join(before.alias("old"), matched, "left_anti").select(*KEYS, F.lit(1).cast("long").alias("documents"), "tokens")
-    return gone.unionByName(come)
+    signed = [state.select(key, *KEYS, "tokens", F.lit(sign).cast("long").alias("sign")) for state, sign in ((before, -1), (after, 1))]
+    summed = signed[0].unionByName(signed[1]).groupBy(key, *KEYS, "tokens").agg(F.sum("sign").alias("documents"))
+    return summed.where("documents != 0").select(*KEYS, "documents", (F.col("documents") * F.col("tokens")).alias("tokens"))
 
 
 def _committed(spark: SparkSession, folder: str) -> dict[str, str]:

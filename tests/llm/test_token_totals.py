@@ -26,6 +26,14 @@ def test_totals_follow_inserts_deletes_and_recounts(spark, scratch_dir):
     assert totals(spark, scratch_dir)["a", "en", "v1"] == (2, 30)
 
 
+def test_repeated_rows_count_as_often_as_they_occur(spark, scratch_dir):
+    one, other = (1, "a", "en", "v1", 10), (2, "b", None, "v1", 5)
+    old, new = (spark.createDataFrame(rows, SCHEMA) for rows in ([one, one, other], [one, other, other, other]))
+    commit_batch(signed_changes(None, old), scratch_dir, "1")
+    commit_batch(signed_changes(old, new), scratch_dir, "2")
+    assert totals(spark, scratch_dir) == {("a", "en", "v1"): (1, 10), ("b", None, "v1"): (3, 15)}
+
+
 @pytest.fixture()
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
