@@ -23,6 +23,8 @@ from orderlens.llm.scratch import stored
 BUCKETS = 1 << 16
 #: Rows by which a suffix's or host's counts are smoothed.
 SMOOTHING = 10
+#: Training texts that each language has at least, if there are so many.
+LEAST_TEXTS = 200
 
 _MARKUP = re.compile(rb"(?s)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>|&\w+;|&#\w+;", re.IGNORECASE)
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -44,13 +46,18 @@ def sequences(text: bytes | None) -> np.ndarray:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each bucket in each, from texts of known language.
 
-    About ``max_rows`` texts are used, chosen by a hash of the text. Languages
-    are codes of two or three lower-case letters; other rows are ignored.
+    About ``max_rows`` texts are used, dealt evenly over the languages of all rows
+    but no fewer than ``LEAST_TEXTS`` of each, and chosen by a hash of the text; a
+    language with fewer texts has all of them used. Languages are codes of two or
+    three lower-case letters; other rows are ignored.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(F.col("lang").rlike(r"^[a-z]{2,3}\z") & F.col("text").isNotNull())
-    n = known.count()
-    if n > max_rows:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_rows / n))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if sum(sizes.values()) > max_rows:
+        each = max(max_rows // len(sizes), LEAST_TEXTS)
+        shares = known.sparkSession.createDataFrame([(c, each / n) for c, n in sizes.items()], "lang string, share double")
+        drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * float(1 << 40)
+        known = known.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
 
     def count(texts: pa.Array, langs: pa.Array) -> list:
         sums: dict[str, np.ndarray] = {}

@@ -28,6 +28,12 @@ def test_text_markup_and_host(spark, model):
     assert [found[i] for i in (0, 50, 51, 52, 53)] == ["de", "de", "fr", "de", "fr"]
 
 
+def test_rare_languages_are_trained(spark):
+    rows = [(f"{SENTENCES['en']} {i}", "en") for i in range(5000)] + [(f"{SENTENCES['fr']} {i}", "fr") for i in range(3)]
+    langs, _ = train(spark.createDataFrame(rows, "text string, lang string"), max_rows=100)
+    assert langs == ["en", "fr"]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None, None, None, "x"), (2, "", "", "", "x"), (2, "", "", "", "x"), (3, "12 34", "zz", "..", "x"), (4, "the friends " * 50_000, None, None, "x")]
     found = languages(spark, model, rows)
