@@ -68,18 +68,34 @@ class _Page(HTMLParser):
             self.blocks.append((text, self.open[-1][1]))
 
     def _region(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """``aside``, ``article``, ``main`` or ``body``.
+
+        A word in a class may only describe the layout, so what it leaves out is
+        ``named`` with the place of the element, and an article in there is
+        ``inner`` with that place. A main element is the page's own anywhere.
+        """
         region = self.open[-1][1]
         if region == "aside" or tag in ASIDE:
             return "aside"
         values = {name: (value or "").lower() for name, value in attrs}
         words = set(re.split(r"[^a-z0-9]+", " ".join(values.get(n, "") for n in ("class", "id", "role"))))
-        if words & ASIDE_WORDS and tag not in ("html", "body", "article", "main") or "hidden" in values:
+        if "hidden" in values:
             return "aside"
-        if region != "article" and (tag == "header" or words & HEADER_WORDS):
+        kind, _, place = region.partition(" ")
+        is_main = tag == "main" or "main" in values.get("role", "").split()
+        if kind == "named" and is_main:
+            return "main"
+        if words & ASIDE_WORDS and tag not in ("html", "body", "article") and not is_main:
+            return "named {}:{}".format(*self.getpos())
+        if kind == "named":
+            return f"inner {place}" if tag == "article" and not words & ASIDE_WORDS else region
+        if kind in ("article", "inner"):
+            return region
+        if tag == "header":
             return "aside"
-        if tag == "article" or region == "article":
-            return "article"
-        return "main" if tag == "main" or "main" in values.get("role", "") else region
+        if words & HEADER_WORDS and tag not in ("html", "body", "article") and not is_main:
+            return "named {}:{}".format(*self.getpos())
+        return "article" if tag == "article" else "main" if is_main else region
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -109,7 +125,7 @@ class _Page(HTMLParser):
         total[0] += letters[0]
         total[1] += letters[0] if tag == "a" else letters[1]
         if tag not in INLINE and len(self.blocks) > first:
-            prose = region == "article" and 2 * letters[1] < letters[0]
+            prose = region.startswith(("article", "inner")) and 2 * letters[1] < letters[0]
             self.subtrees.append((digest - (1 << 63), first, len(self.blocks), not prose))
         return tag
 
@@ -123,10 +139,17 @@ class _Page(HTMLParser):
 
 def parse_page(html: str) -> tuple[str, list[tuple[int, int, int]]]:
     """The blocks of the article, else of the main element, else of the body, one
-    per line; and ``(hash, first line, end line)`` of the subtrees in them that may be deleted."""
+    per line. Articles in an element that a class word leaves out take the place of
+    the main element or body if they have more text. Also ``(hash, first line, end line)`` of the subtrees in them that may be deleted."""
     page = _Page(html)
     regions = [region for _, region in page.blocks]
     wanted = next((r for r in ("article", "main", "body") if r in regions), "")
+    if wanted != "article":
+        letters = {wanted: 0}
+        for text, region in page.blocks:
+            if region == wanted or region.startswith("inner"):
+                letters[region] = letters.get(region, 0) + len(text)
+        wanted = max(letters, key=letters.__getitem__)
     line_of = list(accumulate((r == wanted for r in regions), initial=0))
     parts = {(h, line_of[a], line_of[b]) for h, a, b, may in page.subtrees if may and line_of[a] < line_of[b]}
     return "\n".join(text for text, region in page.blocks if region == wanted), sorted(parts)

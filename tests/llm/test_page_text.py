@@ -12,6 +12,14 @@ def test_article_without_the_rest():
     assert parse_page("<main><p>a</main><p>b")[0] == "a"
 
 
+def test_layout_classes_keep_the_article():
+    story = "<article><p>The story.</p><div class='related'><article>More</article></div></article>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-comments", "has-header"):
+        assert parse_page(f"<div class='{name}'>{story}<div class='widget'>Ad</div></div><p>Hi")[0] == "The story."
+        assert parse_page(f"<div class='{name}'><main><p>The story.</p></main></div><p>Somewhere else")[0] == "The story."
+    assert parse_page("<p>The whole story.</p><div id='comments'><article class='comment'>A long comment on it.</article></div>")[0] == "The whole story."
+
+
 def test_recurring_subtrees_of_a_host_go(spark):
     page = "<body><div><p>Our shop is open daily.</p><p>Come in.</p></div><div><p>Story {}.</p></div></body>"
     rows = [(i, "http://a.org/", page.format(i), "x") for i in range(12)] + [(99, "http://b.org/", page.format(99), "x")]
