@@ -156,12 +156,12 @@ def parse_page(html: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 
 def extract_main_text(
-    pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 10, min_share: float = 0.3
+    pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 10
 ) -> DataFrame:
     """``pages`` with ``main_text`` in place of the HTML.
 
     A subtree recurs if it occurs on at least ``min_pages`` different pages of
-    its host and on ``min_share`` of them; copies of a page count once. A null
+    its host, however many the host has; copies of a page count once. A null
     or empty page has an empty text. Pages without a host share one. Pages are
     parsed once; deleting a subtree then takes lines out of the text.
     """
@@ -179,9 +179,7 @@ def extract_main_text(
     ddl = "main_text string, parts array<struct<subtree: long, first: int, end: int>>"
     parsed = stored(append_columns(work, ddl, ["html"], parse).drop("html"), "page-texts")
     each = parsed.select("host", "twin", F.explode("parts.subtree").alias("subtree")).distinct()
-    often = each.groupBy("host", "subtree").agg(F.count("*").alias("times")).where(F.col("times") >= min_pages)
-    sizes = parsed.select("host", "twin").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = often.join(sizes, "host").where(F.col("times") >= min_share * F.col("pages")).select("host", "subtree")
+    recurring = each.groupBy("host", "subtree").agg(F.count("*").alias("times")).where(F.col("times") >= min_pages).drop("times")
     by_page = stored(
         each.join(recurring, ["host", "subtree"]).groupBy("twin").agg(F.collect_set("subtree").alias("recurring")), "page-templates"
     )

@@ -28,6 +28,13 @@ def test_recurring_subtrees_of_a_host_go(spark):
     assert texts == {i: f"Story {i}." for i in range(12)} | {99: "Our shop is open daily.\nCome in.\nStory 99."}
 
 
+def test_template_of_one_section_goes_on_a_large_host(spark):
+    block = "<div><p>Our shop is open daily.</p></div>"
+    rows = [(i, f"http://a.org/{i}", f"<body>{block * (i < 12)}<p>Story {i}.</p></body>") for i in range(100)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in found} == {i: f"Story {i}." for i in range(100)}
+
+
 def test_articles_may_share_prose(spark):
     rows = [(i, "http://a.org/", f"<article><p>A common quote.</p><p>{i}</p></article>") for i in range(20)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
