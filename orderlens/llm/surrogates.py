@@ -35,6 +35,18 @@ _GENDER = {title: gender for gender, titles in TITLES.items() for title in title
 _TITLES = "|".join(sorted(_GENDER, key=len, reverse=True))
 _NAME = r"[^\W\d_a-z][^\W\d_]+(?:[-'’][^\W\d_]+)*"
 
+#: Calling codes of countries.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_GAP = r"[ ./()-]{0,3}"
+#: Phone numbers by their count of digits: with a country code, with a leading 0, and without either.
+_PHONE = (
+    rf"(?:\+|00)(?:1(?:{_GAP}\d){{10}}|3[34](?: ?\(0\))?(?:{_GAP}\d){{9}}|[2-9](?:{_GAP}\d){{7,14}})"
+    r"|0\d(?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}"
+    rf"|(?=(?:{_GAP}\d){{8,12}}(?!\w))(?:\(0\d{{1,4}}\)|0\d{{2,4}})[ /-]{{1,3}}\d{{2,8}}(?:[ -]\d{{1,4}}){{0,4}}"
+    r"|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}"
+    r"|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+)
+
 _DIGIT = re.compile(rb"[0-9]")
 _TITLE_HINTS = [title.encode() + end for title in _GENDER for end in (b" ", b". ")]
 _SECRET_HINTS = [b"assw", b"ecret", b"oken", b"api", b"Api", b"API", b"ASSW", b"ECRET", b"OKEN"]
@@ -57,7 +69,7 @@ _SEARCHES = [
             r"(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
             r"|(?P<card>[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)"
             r"|(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\w|\.\d)"
-            r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}|\+\d{9,14})(?!\w))"
+            rf"|(?P<phone>{_PHONE})(?!\w))"
         ),
     ),
     (lambda t: any(hint in t for hint in _TITLE_HINTS), re.compile(rf"(?<!\w)(?:{_TITLES})\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})")),
@@ -101,7 +113,8 @@ def _like(text: str, draws: Iterator[int]) -> str:
 def normal_form(kind: str, found: str) -> str:
     """What all spellings of an entity have in common."""
     if kind == "phone":
-        return re.sub(r"\D", "", found)[-10:]
+        national = re.sub(rf"^(?:\+|00){_COUNTRY}(?:\D*\(0\))?|^\(?0", "", found)
+        return re.sub(r"\D", "", national)[-10:]
     if kind in ("card", "ssn"):
         return re.sub(r"\D", "", found)
     if kind == "iban":
