@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ TITLES = {
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _TITLES = "|".join(sorted(_GENDER, key=len, reverse=True))
-_NAME = r"[^\W\d_a-z][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+_NAME = r"[^\W\d_a-z][^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*"
 
 #: Calling codes of countries.
 _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -124,7 +125,7 @@ def normal_form(kind: str, found: str) -> str:
 
 def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
     """The stand-in for a normal form; each attempt draws anew, late ones from more values."""
-    draws = _draws(key, kind, normal, attempt)
+    draws = _draws(key, _base(kind), normal, attempt)
     if kind.startswith("name"):
         script, gender = _script(normal), kind[-1]
         size = max(2, len(normal) // 2) + attempt // 4
@@ -176,29 +177,51 @@ def entities(text: bytes | None) -> list[tuple[str, str, int, int]]:
             out.append((kind, m[kind], start, free_from))
             continue
         gender = _GENDER[whole[m.start() : start].rstrip(". ")]
-        words = list(re.finditer(r"\S+", m[kind]))
+        words = list(takewhile(lambda word: not word[0][0].islower(), re.finditer(r"\S+", m[kind])))
         for word in words:
             role = "n" if word is words[-1] else gender
             out.append((f"name_{role}", word[0], start + word.start(), start + word.end()))
+    return _with_mentions(whole, out)
+
+
+def _with_mentions(text: str, found: list[tuple[str, str, int, int]]) -> list[tuple[str, str, int, int]]:
+    """``found`` and, between its entities, all other mentions of its names."""
+    names = {form for kind, name, *_ in found if kind.startswith("name") for form in (name, name.upper(), name.title())}
+    if not names:
+        return found
+    mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
+    out, at = [], 0
+    for entity in [*found, None]:
+        end = entity[2] if entity else len(text)
+        out += [("name_n", m[0], *m.span()) for m in mention.finditer(text, at, end)]
+        if entity:
+            out.append(entity)
+            at = entity[3]
     return out
 
 
+def _base(kind: str) -> str:
+    """The kind without the gender of a name."""
+    return kind.partition("_")[0]
+
+
 def _settled(found: DataFrame, key: bytes) -> DataFrame:
-    """``(kind, normal, attempt)`` of the entities that must not use their first draw."""
+    """``(kind, normal, attempt)`` of names with a gender and of entities that must not use their first draw."""
 
     def draw(kinds: pa.Array, normals: pa.Array, attempts: pa.Array) -> list:
         return [[surrogate(k, n, a, key) for k, n, a in zip(*(c.to_pylist() for c in (kinds, normals, attempts)))]]
 
     inputs = ["kind", "normal", "attempt"]
     state = stored(append_columns(found.withColumn("attempt", F.lit(0)), "made string", inputs, draw), "surrogates")
-    real = found.select(F.col("kind"), F.col("normal").alias("made"), F.lit(1).alias("is_real"))
+    base = F.substring_index("kind", "_", 1)
+    real = found.select(base.alias("base"), F.col("normal").alias("made"), F.lit(1).alias("is_real"))
     while True:
-        order = Window.partitionBy("kind", "made").orderBy("attempt", "normal")
-        ranked = state.withColumn("rank", F.row_number().over(order)).join(real, ["kind", "made"], "left")
+        order = Window.partitionBy("base", "made").orderBy("attempt", "normal")
+        ranked = state.withColumn("base", base).withColumn("rank", F.row_number().over(order)).join(real, ["base", "made"], "left")
         again = (F.col("rank") > 1) | F.col("is_real").isNotNull()
         judged = stored(ranked.select(*inputs, "made", again.alias("again")), "surrogates")
         if judged.where("again").isEmpty():
-            return judged.where("attempt > 0").select(*inputs)
+            return judged.where("attempt > 0 OR kind IN ('name_f', 'name_m')").select(*inputs)
         redrawn = append_columns(
             judged.where("again").select("kind", "normal", (F.col("attempt") + 1).alias("attempt")), "made string", inputs, draw
         )
@@ -209,8 +232,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """Append ``clean_text``, the text with surrogates, and ``n_entities``, the number of replacements.
 
     Kinds: e-mail addresses, phone, card, social security and bank account
-    numbers, IP addresses, access keys and other secrets, and names after a
-    title. A null text stays null with no replacement; texts without entities
+    numbers, IP addresses, access keys and other secrets, and names that follow a
+    title somewhere in the text, with all their mentions there. A name has one
+    surrogate, of the gender that titles give it in all texts. A null text stays null with no replacement; texts without entities
     stay as they are.
     """
     secret = blake2b(key.encode()).digest()
@@ -226,10 +250,15 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         .distinct()
     )
     occurring = stored(occurring, "entities")
-    redrawn = _settled(occurring.select("kind", "normal").distinct(), secret)
+    base = F.substring_index("kind", "_", 1)
+    occurring = occurring.withColumn("base", base)
+    told = F.array_except(F.collect_set("kind"), F.array(F.lit("name_n")))
+    kind = F.when(F.size(told) == 1, F.get(told, F.lit(0))).otherwise("name_n")
+    redrawn = _settled(occurring.groupBy("base", "normal").agg(kind.alias("kind")).select("kind", "normal"), secret)
+    redrawn = redrawn.withColumn("base", base)
     entry = F.struct("kind", "normal", "attempt")
     changes = stored(
-        occurring.join(redrawn, ["kind", "normal"]).groupBy("twin").agg(F.collect_list(entry).alias("redrawn")), "redrawn"
+        occurring.select("twin", "base", "normal").distinct().join(redrawn, ["base", "normal"]).groupBy("twin").agg(F.collect_list(entry).alias("redrawn")), "redrawn"
     )
 
     def replace(texts: pa.Array, changed: pa.Array) -> list:
@@ -238,11 +267,13 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
             found = entities(t)
             counts.append(len(found))
             if found:
-                attempts = {(e["kind"], e["normal"]): e["attempt"] for e in entries or ()}
+                settled = {(_base(e["kind"]), e["normal"]): (e["kind"], e["attempt"]) for e in entries or ()}
                 whole, at, parts = t.decode(errors="replace"), 0, []
                 for kind, raw, start, end in found:
                     normal = normal_form(kind, raw)
-                    made = surrogate(kind, normal, attempts.get((kind, normal), 0), secret)
+                    usual = "name_n" if kind.startswith("name") else kind
+                    kind, attempt = settled.get((_base(kind), normal), (usual, 0))
+                    made = surrogate(kind, normal, attempt, secret)
                     parts += [whole[at:start], _dressed(kind, raw, made)]
                     at = end
                 t = "".join([*parts, whole[at:]]).encode()
