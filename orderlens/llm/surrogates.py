@@ -41,7 +41,7 @@ _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})
 _GAP = r"[ ./()-]{0,3}"
 #: Phone numbers by their count of digits: with a country code, with a leading 0, and without either.
 _PHONE = (
-    rf"(?:\+|00)(?:1(?:{_GAP}\d){{10}}|3[34](?: ?\(0\))?(?:{_GAP}\d){{9}}|[2-9](?:{_GAP}\d){{7,14}})"
+    rf"(?:\+|00(?!\d{{14}}))(?:1(?:{_GAP}\d){{10}}|3[34](?: ?\(0\))?(?:{_GAP}\d){{9}}|[2-9](?:{_GAP}\d){{7,14}})"
     r"|0\d(?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}"
     rf"|(?=(?:{_GAP}\d){{8,12}}(?!\w))(?:\(0\d{{1,4}}\)|0\d{{2,4}})[ /-]{{1,3}}\d{{2,8}}(?:[ -]\d{{1,4}}){{0,4}}"
     r"|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}"
