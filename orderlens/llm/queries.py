@@ -17,6 +17,7 @@ from orderlens.llm import (
     languages,
     mixing,
     near_duplicates,
+    packed_ids,
     page_text,
     quality,
     surrogates,
@@ -127,6 +128,20 @@ def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return token_totals.token_totals(spark, totals)
 
 
+def packed_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files that hold them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    files = f"{base_dir(spark)}/orderlens-llm/token-ids-{uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed_ids.write_token_ids(docs, files, tokenizer, end_id=2, words_apart=True)
+    return packed_ids.read_token_ids(spark, files).select(
+        F.col("key").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
 def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document and page; one of ``doc_id`` and ``page_id`` is null.
 
