@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions import elapsed_hundredths, hundredths_to_minutes, money_cents, rounded_ratio, to_double
+from orderlens.operators.asof import newest_before
 
 
 def ab_group_sizes(assignments: DataFrame) -> DataFrame:
@@ -253,3 +254,15 @@ def ab_test_significance(orders: DataFrame, assignments: DataFrame) -> DataFrame
             F.round(_two_sided_p(F.col("diff") / F.nullif("std_error", F.lit(0.0))), 6).alias("p_value"),
         )
     )
+
+
+def arm_at_order(orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each order with the arm its user was in when ordering, and since when.
+
+    Users may change arms. Labels stay as stored, and an assignment without an
+    arm ends the arm before it. Orders before a user's first assignment, and
+    those without a user, have no arm.
+    """
+    placed = orders.select("order_id", "user_id", "created_ts")
+    arms = assignments.select("user_id", "ab_group", F.col("assigned_ts").alias("arm_since"))
+    return newest_before(placed, arms, "user_id", at="created_ts", since="arm_since", values=["ab_group"])

@@ -10,6 +10,7 @@ written table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -326,6 +327,11 @@ def ab_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.ab_test_significance(versions.deduplicate_orders(s.orders()), s.assignments())
 
 
+def ab_arm_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return experiments.arm_at_order(versions.deduplicate_orders(s.orders()), s.assignments())
+
+
 # Customers and couriers.
 
 
@@ -342,6 +348,11 @@ def courier_demand_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return couriers.courier_demand_peaks(versions.deduplicate_orders(s.orders()), s.restaurants())
 
 
+def cancellations_by_courier_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return couriers.cancellations_by_courier_load(versions.deduplicate_orders(s.orders()), s.restaurants())
+
+
 # Approximate aggregates.
 
 
@@ -375,13 +386,11 @@ def parse_exports_to(spark: SparkSession, exports: DataFrame, out_dir: str) -> s
 
     Returns the folder of the written table. A finished write is reused.
     """
-    path = f"{out_dir}/parsed_exports"
     outcome = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     # Valid rows drop the raw line; quarantined rows keep it with the reason.
     line = F.when(F.col("reject_reason").isNotNull(), F.col("line"))
     parsed = parse_export_lines(exports).withColumns({"line": line, "outcome": outcome})
-    storage.commit_once(spark, path, lambda: parsed, "outcome")
-    return path
+    return storage.commit_once(spark, f"{out_dir}/parsed_exports", lambda: parsed, "outcome")
 
 
 def _parsed(spark: SparkSession, path: str, outcome: str) -> DataFrame:
@@ -423,22 +432,25 @@ def merge_orders_table(spark: SparkSession, tables_dir: str, out_dir: str) -> st
     """Validate export lines, merge the valid ones into the orders table and
     write the merged table (with provenance columns) under ``out_dir``.
 
-    Returns the merged table's folder. Every run adds a version and starts
-    from the one before it, so exports that later runs no longer get stay
-    applied; the first starts from ``delivery_orders``, and so does the first
-    after that table has changed. Exports that are already in are not applied
-    again. Each step's output is committed before the next starts.
+    Returns the merged table's name. Every run with new exports or a changed
+    ``delivery_orders`` adds a version: the one before it, merged with what is
+    new. So exports that later runs no longer get stay applied, whatever else
+    changes. A version's name has its number and the states of both inputs.
+    Each step's output is finished before the next starts.
     """
     s = _src(spark, tables_dir)
-    exports_state = storage.input_fingerprint(spark, [s.path("order_exports")])
-    chain = f"{out_dir}/orders-{storage.input_fingerprint(spark, [s.path('delivery_orders')])}"
-    versions_done = storage.committed_names(spark, chain)
-    if any(name.endswith(exports_state) for name in versions_done):
-        return f"{chain}/{versions_done[-1]}"
-    parsed = parse_exports_to(spark, s.exports(), f"{out_dir}/exports-{exports_state}")
-    current = spark.read.parquet(f"{chain}/{versions_done[-1]}") if versions_done else s.orders()
-    merged = f"{chain}/{len(versions_done):06}-{exports_state}"
-    storage.write_once(spark, merged, lambda: versions.merge_exports(current, valid_exports(spark, parsed)))
+    inputs = {name: storage.input_fingerprint(spark, [s.path(name)]) for name in ("delivery_orders", "order_exports")}
+    chain = f"{out_dir}/orders-{hashlib.sha256(s.path('delivery_orders').encode()).hexdigest()[:16]}"
+    done = storage.finished_names(spark, chain)
+    new = {name for name, state in inputs.items() if not any(state in version.split("-")[1:] for version in done)}
+    if not new:
+        return f"{chain}/{done[-1]}"
+    current = storage.read_finished(spark, f"{chain}/{done[-1]}") if done else s.orders()
+    if done and "delivery_orders" in new:
+        current = current.unionByName(s.orders(), allowMissingColumns=True)
+    parsed = parse_exports_to(spark, s.exports(), f"{out_dir}/exports-{inputs['order_exports']}")
+    merged = "-".join([f"{chain}/{len(done):06}", *inputs.values()])
+    storage.commit_once(spark, merged, lambda: versions.merge_exports(current, valid_exports(spark, parsed)))
     return merged
 
 
@@ -448,7 +460,7 @@ def upsert_order_exports(spark: SparkSession, tables_dir: str, output_dir: str |
     the merged 14 order columns."""
     s = _src(spark, tables_dir)
     out = output_dir or storage.lasting_dir(spark, "upsert_order_exports", [s.path("delivery_orders"), s.path("order_exports")])
-    return spark.read.parquet(merge_orders_table(spark, tables_dir, out)).select(*ORDER_COLUMNS)
+    return storage.read_finished(spark, merge_orders_table(spark, tables_dir, out)).select(*ORDER_COLUMNS)
 
 
 def order_version_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -489,10 +501,10 @@ def build_core_tables(spark: SparkSession, tables_dir: str, output_dir: str | No
     )
     checked = keyed.check_references(versions.deduplicate_orders(s.orders()), users, restaurants)
     checked = checked.withColumn("outcome", F.when(F.size("reject_reasons") == 0, "kept").otherwise("rejected"))
-    storage.commit_once(spark, f"{out}/orders", lambda: checked, "outcome")
+    written = storage.commit_once(spark, f"{out}/orders", lambda: checked, "outcome")
     return (
         spark.read.schema(checked.schema)
-        .parquet(f"{out}/orders")
+        .parquet(written)
         .where("outcome = 'kept'")
         .select(
             "order_id", "user_id", "restaurant_id", "created_ts", "status", "signup_ts", "user_city", "restaurant_city", "category"

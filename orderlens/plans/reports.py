@@ -104,10 +104,10 @@ def ab_test_results(spark: SparkSession, orders: DataFrame, assignments: DataFra
         log.warning("%d users appear in more than one assignment row; their orders repeat per row", repeated)
 
     def facts() -> DataFrame:
-        return spark.read.parquet(f"{out_dir}/ab_order_facts")
+        return storage.read_finished(spark, f"{out_dir}/ab_order_facts")
 
     def metrics() -> DataFrame:
-        return spark.read.parquet(f"{out_dir}/ab_group_metrics")
+        return storage.read_finished(spark, f"{out_dir}/ab_group_metrics")
 
     return [
         ("ab_group_sizes", lambda: experiments.ab_group_sizes(assignments)),
@@ -178,13 +178,14 @@ def refresh_all_reports(spark: SparkSession, tables_dir: str, output_dir: str |
     """Validate and merge pending export lines into the orders table, then
     run every report family on the merged orders and write each result.
 
-    Steps commit in order (parsed exports, merged orders, then each result),
+    Steps finish in order (parsed exports, merged orders, then each result),
     so a stopped run started again with the same ``output_dir`` resumes
-    after the last committed step and writes each result once.
+    after the last finished step and writes each result once. Runs with the
+    same ``output_dir`` build on the same merged orders.
     """
     s = TableSource(spark, tables_dir)
-    out = _out(spark, "refresh_all_reports", tables_dir, output_dir)
-    merged_path = jobs.merge_orders_table(spark, tables_dir, f"{out}/merged")
-    orders = spark.read.parquet(merged_path).select(*ORDER_COLUMNS)
-    results_dir = f"{out}/results"
+    out = output_dir or storage.lasting_dir(spark, "refresh_all_reports", [s.path(n) for n in _ORDER_TABLES])
+    merged = jobs.merge_orders_table(spark, tables_dir, f"{out}/merged")
+    orders = storage.read_finished(spark, merged).select(*ORDER_COLUMNS)
+    results_dir = f"{_out(spark, 'refresh_all_reports', tables_dir, f'{out}/results')}/{merged.rsplit('/', 1)[-1]}"
     return storage.write_results(spark, results_dir, all_report_results(spark, s, orders, results_dir))

@@ -6,10 +6,13 @@ local mode (a laptop or a test) does the library pick a private temporary
 folder for the process. On a cluster without the setting, jobs refuse to run
 rather than write to one machine's local disk.
 
-A written result counts as finished when Spark's output committer has left
-its ``_SUCCESS`` marker; a job stopped mid-write leaves none, so a restart
-writes that result anew and skips the finished ones. Results are kept apart by
-the state of their inputs, so new data never gets an old result.
+Every attempt to write a result has a folder of its own below the result's
+name and stays there; nothing is renamed, which object stores do file by file.
+An attempt counts as finished when Spark's output committer has left its
+``_SUCCESS`` marker. A job stopped mid-write leaves none, so a restart writes
+that result anew and skips the finished ones. ``finished`` tells where a
+result is. Results are kept apart by the state of their inputs, so new data
+never gets an old result.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from orderlens import __version__
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
+#: How the folders of attempts start.
+ATTEMPT = "attempt-"
+
 
 def base_dir(spark: SparkSession) -> str:
     """The shared work folder for this session (see module docs)."""
@@ -88,32 +94,43 @@ def lasting_dir(spark: SparkSession, job: str, sources: list[str]) -> str:
     return f"{base_dir(spark)}/orderlens/{job}/{hashlib.sha256(chr(10).join(sources).encode()).hexdigest()[:16]}"
 
 
-def commit_once(spark: SparkSession, path: str, build, *partition_by: str) -> None:
-    """Write ``build()`` to ``path`` unless a finished write is already there.
+def finished(spark: SparkSession, path: str) -> str | None:
+    """Folder of the result named ``path``: its attempt that was finished first, or None."""
+    p, fs = _fs(spark, path)
+    attempts = [s.getPath().toString() for s in fs.listStatus(p)] if exists(spark, path) else []
+    markers = []
+    for attempt in attempts:
+        marker, _ = _fs(spark, f"{attempt}/_SUCCESS")
+        if attempt.rsplit("/", 1)[-1].startswith(ATTEMPT) and fs.exists(marker):
+            markers.append((fs.getFileStatus(marker).getModificationTime(), attempt))
+    return min(markers)[1] if markers else None
 
-    The table gets its name when it is complete, so readers see all of it or
-    none, and an interrupted write leaves only an unused folder.
-    """
-    if not committed(spark, path):
-        attempt = f"{path}.attempt-{uuid4().hex}"
-        build().write.partitionBy(*partition_by).parquet(attempt)
-        done, fs = _fs(spark, attempt)
-        target, _ = _fs(spark, path)
-        if not fs.exists(target) and not fs.rename(done, target) and not committed(spark, path):
-            raise OSError(f"could not rename {attempt} to {path}")
+
+def commit_once(spark: SparkSession, path: str, build, *partition_by: str) -> str:
+    """Write ``build()`` as the result named ``path`` unless that is finished; returns its folder."""
+    if not finished(spark, path):
+        build().write.partitionBy(*partition_by).parquet(f"{path}/{ATTEMPT}{uuid4().hex}")
+    return finished(spark, path)
 
 
 def write_once(spark: SparkSession, path: str, build) -> DataFrame:
     """``commit_once``, then return the written table."""
-    commit_once(spark, path, build)
-    return spark.read.parquet(path)
+    return spark.read.parquet(commit_once(spark, path, build))
+
+
+def read_finished(spark: SparkSession, path: str) -> DataFrame:
+    """The finished result named ``path``."""
+    folder = finished(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"{path} is not finished")
+    return spark.read.parquet(folder)
 
 
-def committed_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the finished tables in ``folder``, in order."""
+def finished_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished results in ``folder``, in order."""
     p, fs = _fs(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(n for n in names if ".attempt-" not in n and committed(spark, f"{folder}/{n}"))
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return sorted(n for n in names if finished(spark, f"{folder}/{n}"))
 
 
 def write_results(
@@ -124,7 +141,7 @@ def write_results(
 
     ``results`` holds ``(name, build)`` or ``(name, build, after)`` entries,
     where ``after`` names results that ``build`` reads back from their
-    written tables. Independent results are submitted as concurrent Spark
+    written tables (``read_finished``). Independent results are submitted as concurrent Spark
     jobs, up to ``parallelism`` at a time, so small results share the cluster
     instead of running one after another; by default the number of
     concurrent jobs follows the session's default parallelism, between 4 and

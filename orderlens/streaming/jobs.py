@@ -75,7 +75,11 @@ def _orders_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 def _finish(spark: SparkSession, result: str, stream: DataFrame, checkpoint: str, finish=None, trigger=None) -> DataFrame:
     run(stream, "complete", checkpoint, _snapshot_writer(spark, result, finish), trigger)
-    return spark.read.parquet(f"{result}/{storage.committed_names(spark, result)[-1]}")
+    done = storage.finished_names(spark, result)
+    if done:
+        return storage.read_finished(spark, f"{result}/{done[-1]}")
+    nothing = spark.createDataFrame([], stream.schema)  # no file has arrived yet
+    return finish(nothing) if finish else nothing
 
 
 def streaming_dau(
@@ -157,20 +161,18 @@ def streaming_segment_cancellations(
 COMPACT_EVERY = 8
 
 
-def _committed_ids(spark: SparkSession, root: str, prefix: str, inner: str = "") -> list[int]:
-    """Ids ``n`` of the folders ``<root>/<prefix>=<n>`` whose Spark write
-    (in ``inner`` below them, if given) finished, in increasing order."""
+def _finished_ids(spark: SparkSession, root: str, prefix: str, inner: str = "") -> dict[int, str]:
+    """Folders of the finished results ``<root>/<prefix>=<n>`` (or ``inner``
+    below them, if given) by ``n``, in increasing order."""
     p, fs = storage._fs(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
+    found = {}
+    for status in fs.listStatus(p) if fs.exists(p) else []:
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "=") and ".attempt-" not in name:
-            folder = status.getPath().toString() + (f"/{inner}" if inner else "")
-            if storage.committed(spark, folder):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+        if status.isDirectory() and name.startswith(prefix + "="):
+            folder = storage.finished(spark, f"{root}/{name}" + (f"/{inner}" if inner else ""))
+            if folder:
+                found[int(name.split("=", 1)[1])] = folder
+    return dict(sorted(found.items()))
 
 
 def current_orders(spark: SparkSession, out: str, seed_path: str, upto: int | None = None) -> DataFrame:
@@ -183,15 +185,12 @@ def current_orders(spark: SparkSession, out: str, seed_path: str, upto: int | No
     order id under one total order, so merging on read gives the same table
     as rewriting it after every batch.
     """
-    bases = [i for i in _committed_ids(spark, f"{out}/base", "upto") if upto is None or i <= upto]
-    start = bases[-1] if bases else None
-    table = spark.read.parquet(f"{out}/base/upto={start}") if start is not None else spark.read.parquet(seed_path)
-    later = [
-        i
-        for i in _committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
-        if (start is None or i > start) and (upto is None or i <= upto)
-    ]
-    valid = [f"{out}/parsed/batch={i}/parsed_exports/outcome=valid" for i in later]
+    bases = {i: base for i, base in _finished_ids(spark, f"{out}/base", "upto").items() if upto is None or i <= upto}
+    start = max(bases, default=None)
+    table = spark.read.parquet(seed_path if start is None else bases[start])
+    parsed = _finished_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+    later = [folder for i, folder in parsed.items() if (start is None or i > start) and (upto is None or i <= upto)]
+    valid = [f"{folder}/outcome=valid" for folder in later]
     valid = [path for path in valid if storage.exists(spark, path)]
     if not valid:
         return table if start is not None else versions.latest_versions(table)
@@ -232,12 +231,9 @@ def streaming_order_exports_upsert(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         jobs.parse_exports_to(spark, batch, f"{out}/parsed/batch={batch_id}")
-        bases = [i for i in _committed_ids(spark, f"{out}/base", "upto") if i <= batch_id]
-        since = [
-            i
-            for i in _committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
-            if (not bases or i > bases[-1]) and i <= batch_id
-        ]
+        newest = max((i for i in _finished_ids(spark, f"{out}/base", "upto") if i <= batch_id), default=-1)
+        parsed = _finished_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+        since = [i for i in parsed if newest < i <= batch_id]
         if len(since) >= compact_every:
             storage.write_once(
                 spark, f"{out}/base/upto={batch_id}", lambda: current_orders(spark, out, seed_path, upto=batch_id)
@@ -247,8 +243,7 @@ def streaming_order_exports_upsert(
     run(stream, "append", ckpt, apply, trigger)
     # Publish the merged table of every committed batch (the seed table
     # alone, deduplicated, when none has arrived yet).
-    parsed = _committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
-    last = parsed[-1] if parsed else -1
+    last = max(_finished_ids(spark, f"{out}/parsed", "batch", "parsed_exports"), default=-1)
     merged = storage.write_once(
         spark, f"{out}/base/upto={last}", lambda: current_orders(spark, out, seed_path, upto=last)
     )

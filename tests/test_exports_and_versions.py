@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import versions
-from orderlens.plans import jobs
+from orderlens.plans import jobs, reports, storage
 from orderlens.sources.exports import parse_export_lines, quarantined_export_lines, valid_export_rows
 
 from tests.helpers import rows
@@ -147,20 +147,38 @@ def test_upsert_is_idempotent_and_order_free(merge_case):
     assert rows(twice.select(*schemas.ORDER_COLUMNS).collect()) == together
 
 
-def test_upserts_build_on_each_other(spark, data_dir, scratch_dir):
-    """Two runs with one export file each equal one run with both."""
+def test_upserts_build_on_each_other(spark, data_dir, scratch_dir, monkeypatch):
+    """Two runs with one export file each equal one run with both, also when
+    the library and the stored orders change in between."""
     source = f"{data_dir}/odd"
     exports = spark.read.parquet(f"{source}/order_exports.parquet").withColumn("half", F.pmod(F.hash("export_file"), F.lit(2)))
     for name, part in (("first", "half = 0"), ("second", "half = 1"), ("both", "true")):
         exports.where(part).drop("half").write.parquet(f"{scratch_dir}/{name}")
     orders = spark.read.parquet(f"{source}/delivery_orders.parquet")
-    orders.write.parquet(f"{scratch_dir}/tables/delivery_orders.parquet")
+    orders.where("order_id % 3 > 0").write.parquet(f"{scratch_dir}/fewer")
+    orders.write.parquet(f"{scratch_dir}/all")
+    tables = f"{scratch_dir}/tables"
+    os.mkdir(tables)
+    for name in ("app_users", "restaurants", "ab_assignments"):
+        os.symlink(f"{source}/{name}.parquet", f"{tables}/{name}.parquet")
+
+    def point(name: str, folder: str) -> None:
+        link = f"{tables}/{name}.parquet"
+        if os.path.lexists(link):
+            os.remove(link)
+        os.symlink(f"{scratch_dir}/{folder}", link)
+
+    def reported(spark, source, orders, out_dir):
+        return [("orders", lambda: orders)]
+
+    monkeypatch.setattr(reports, "all_report_results", reported)
     results = {}
-    for out, runs in (("apart", ["first", "second"]), ("together", ["both"])):
-        for name in runs:
-            link = f"{scratch_dir}/tables/order_exports.parquet"
-            if os.path.lexists(link):
-                os.remove(link)
-            os.symlink(f"{scratch_dir}/{name}", link)
-            results[out] = rows(jobs.upsert_order_exports(spark, f"{scratch_dir}/tables", f"{scratch_dir}/{out}").collect())
+    for out, runs in (("apart", [("fewer", "first"), ("all", "second")]), ("together", [("all", "both")])):
+        for stored, arrived in runs:
+            monkeypatch.setattr(storage, "__version__", f"{out}-{stored}")
+            point("delivery_orders", stored)
+            point("order_exports", arrived)
+            results[out] = rows(jobs.upsert_order_exports(spark, tables, f"{scratch_dir}/{out}").collect())
+            counted = reports.refresh_all_reports(spark, tables, f"{scratch_dir}/{out}-reports").first().rows
+            assert counted == len(results[out])
     assert results["apart"] == results["together"]

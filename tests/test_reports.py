@@ -16,8 +16,7 @@ def test_data_quality_report_writes_every_audit(spark, data_dir, scratch_dir):
     assert summary["count_orders"] == 1
     (out,) = (f"{out}/{state}" for state in os.listdir(out))
     for name, n in summary.items():
-        assert storage.committed(spark, f"{out}/{name}")
-        assert spark.read.parquet(f"{out}/{name}").count() == n
+        assert storage.read_finished(spark, f"{out}/{name}").count() == n
 
 
 def test_each_input_gets_its_own_result(spark, data_dir, scratch_dir):
@@ -31,7 +30,18 @@ def test_empty_result_is_written(spark, scratch_dir):
     empty = spark.createDataFrame([(1,), (2,)], "user_id bigint")
     summary = storage.write_results(spark, scratch_dir, [("dups", lambda: quality.duplicate_keys(empty, "user_id"))])
     assert summary.collect()[0].rows == 0
-    assert storage.committed(spark, f"{scratch_dir}/dups")
+    assert storage.read_finished(spark, f"{scratch_dir}/dups").columns == ["user_id", "occurrences"]
+
+
+def test_what_a_stopped_write_left_is_never_a_result(spark, scratch_dir):
+    """A partial copy, as a stopped rename on an object store leaves it, and an attempt without its end."""
+    spark.range(3).write.parquet(f"{scratch_dir}/ten")
+    os.remove(f"{scratch_dir}/ten/_SUCCESS")
+    spark.range(4).write.parquet(f"{scratch_dir}/ten/{storage.ATTEMPT}0")
+    os.remove(f"{scratch_dir}/ten/{storage.ATTEMPT}0/_SUCCESS")
+    assert storage.finished(spark, f"{scratch_dir}/ten") is None
+    assert storage.write_once(spark, f"{scratch_dir}/ten", lambda: spark.range(10)).count() == 10
+    assert storage.write_once(spark, f"{scratch_dir}/ten", lambda: spark.range(20)).count() == 10
 
 
 def test_restart_resumes_after_last_committed_result(spark, scratch_dir):
@@ -56,7 +66,7 @@ def test_restart_resumes_after_last_committed_result(spark, scratch_dir):
 
 def test_dependent_results_wait_for_their_inputs(spark, scratch_dir):
     results = [
-        ("second", lambda: spark.read.parquet(f"{scratch_dir}/first").selectExpr("id * 2 AS id"), ["first"]),
+        ("second", lambda: storage.read_finished(spark, f"{scratch_dir}/first").selectExpr("id * 2 AS id"), ["first"]),
         ("first", lambda: spark.range(5)),
     ]
     summary = {r.result_name: r.rows for r in storage.write_results(spark, scratch_dir, results).collect()}

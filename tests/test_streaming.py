@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import schemas
 from orderlens.operators import activity, funnel, quality, versions
 from orderlens.plans import jobs, storage
 from orderlens.sources.exports import valid_export_rows
@@ -94,12 +95,12 @@ def test_streaming_upsert_compacts_and_reads_every_stage(spark, data_dir, scratc
     streaming.streaming_order_exports_upsert(
         spark, src, out, exports_path=exports_dir, max_files_per_trigger=1, compact_every=2
     )
-    parsed = streaming._committed_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
-    assert parsed == [0, 1, 2, 3, 4]
-    assert streaming._committed_ids(spark, f"{out}/base", "upto") == [1, 3, 4]
+    parsed = streaming._finished_ids(spark, f"{out}/parsed", "batch", "parsed_exports")
+    assert list(parsed) == [0, 1, 2, 3, 4]
+    assert list(streaming._finished_ids(spark, f"{out}/base", "upto")) == [1, 3, 4]
     for i in parsed:
-        folders = [f"{out}/parsed/batch={j}/parsed_exports/outcome=valid" for j in parsed if j <= i]
-        existing = [f for f in folders if os.path.isdir(f)]
+        folders = [f"{folder}/outcome=valid" for j, folder in parsed.items() if j <= i]
+        existing = [f for f in folders if storage.exists(spark, f)]
         committed = spark.read.parquet(*existing)
         expected = versions.upsert_order_exports(spark.read.parquet(seed), valid_export_rows(committed))
         got = streaming.current_orders(spark, out, seed, upto=i).select(*expected.columns)
@@ -116,4 +117,15 @@ def test_new_files_continue_the_default_checkpoint(spark, data_dir, scratch_dir)
     second = streaming.streaming_status_shares(spark, tables)
     assert second.agg(F.sum("orders")).first()[0] == before + 7
     folder = storage.lasting_dir(spark, "streaming_status_shares", [f"{tables}/delivery_orders.parquet"])
-    assert storage.committed_names(spark, f"{folder}/result") == ["000000000", "000000001"]
+    assert storage.finished_names(spark, f"{folder}/result") == ["000000000", "000000001"]
+
+
+def test_no_file_has_arrived(spark, data_dir, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    spark.createDataFrame([], schemas.RESTAURANTS).write.parquet(f"{tables}/restaurants.parquet")
+    os.mkdir(f"{tables}/delivery_orders.parquet")
+    for name in ("dau", "status_shares", "order_funnel", "segment_cancellations"):
+        job = getattr(streaming, f"streaming_{name}")
+        columns = job(spark, f"{data_dir}/odd", f"{scratch_dir}/{name}-some").columns
+        nothing = job(spark, tables, f"{scratch_dir}/{name}")
+        assert nothing.columns == columns and nothing.count() == 0
