@@ -15,6 +15,7 @@ Numbers are little-endian.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -37,7 +38,10 @@ BLOCK_IDS = 1 << 16
 #: Ids after which the next document starts a new file.
 FILE_IDS = 1 << 23
 #: Words whose ids a worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 1 << 18, 64
+REMEMBERED, LONGEST = 1 << 19, 64
+#: Where a word ends and the punctuation after it begins.
+STOPS = re.compile(rb"(?<=[a-z])(?=[.,;:!?]+(?:\s|$))")
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 #: Bytes of ids that a reading task returns at once.
 CHUNK = 8 << 20
 
@@ -129,14 +133,22 @@ def open_token_file(path: str) -> TokenFile:
 
 
 class _WordIds(dict):
-    """Ids of words as 32-bit numbers. Frequent words are encoded once."""
+    """Ids of lower-case words as 32-bit numbers. Frequent words are encoded once."""
 
-    def __init__(self, encode: Callable):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if word.isalpha():  # a to z: nothing to normalise or to split
+            found = [token.id for token in self.merge(text)]
+        elif SMALL_LETTERS.fullmatch(text):  # nothing to normalise
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            found = [token.id for part, _ in parts for token in self.merge(part)]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = np.array(found, "<u4").tobytes()
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -145,12 +157,19 @@ class _WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: bytes, words_apart: bool) -> Callable[[str], np.ndarray]:
-    encode = Tokenizer.from_buffer(definition).encode
-    if not words_apart:
-        return lambda text: np.array(encode(text, add_special_tokens=False).ids, "<u4")
-    known = _WordIds(encode)
-    return lambda text: np.frombuffer(b"".join(map(known.__getitem__, text.split(" "))), "<u4")
+def _encoder(definition: bytes, words_apart: bool) -> Callable[[bytes], np.ndarray]:
+    tokenizer = Tokenizer.from_buffer(definition)
+    special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+    known = _WordIds(tokenizer)
+
+    def encode(text: bytes) -> np.ndarray:
+        small = text.lower()
+        if not words_apart or any(token in small for token in special):
+            return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, "<u4")
+        words = STOPS.sub(b" ", small).split()
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+
+    return encode
 
 
 def write_token_ids(
@@ -167,8 +186,9 @@ def write_token_ids(
     ``end_id`` follows every document; null and empty texts consist of it
     alone. Rows with a null key come first. Repeated keys all stay, in an
     order that depends only on their texts. Other columns are ignored. Set
-    ``words_apart`` if the tokenizer drops white space and never joins what it
-    parts: words are then encoded one by one and remembered.
+    ``words_apart`` if the tokenizer lower-cases texts, drops white space and
+    splits letters from punctuation: words are then encoded one by one and
+    remembered, with the same result.
 
     Tasks write files of their own below ``folder/ids`` and report them;
     ``folder/files`` lists those of the tasks that counted, in order. What a
@@ -201,7 +221,7 @@ def write_token_ids(
                 if writer is None:
                     name = f"{task:06d}-{number:06d}-{attempt}.ids"
                     writer = TokenFileWriter(system.open_output_stream(f"{inside}/{name}"), bits, key_type)
-                ids = encode(value.decode(errors="replace")) if value else end[:0]
+                ids = encode(value) if value else end[:0]
                 writer.add(at.as_py(), np.concatenate([ids, end]))
                 if writer.n_ids >= FILE_IDS:
                     yield finished()

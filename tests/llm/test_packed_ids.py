@@ -12,6 +12,7 @@ from orderlens.llm.packed_ids import TokenFile, TokenFileWriter, open_token_file
 from tests.llm.helpers import odd_documents
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+PIECES = [*"aAéÉΣσçßÿ1 2\n\t'st.!\"\u0301\x1c\x85\u3000中İ\u212a", "<|endoftext|>", "<|ENDOFTEXT|>", "the.", "Don't"]
 
 
 @given(st.integers(1, 32), st.data())
@@ -40,13 +41,13 @@ def test_any_part_of_a_file_can_be_read(monkeypatch, bits):
             assert file.ids(start, stop).tolist() == everything[start:stop].tolist()
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("aAéÉΣσç1 2\n\t'st.!́ 　中İ"), max_size=60))
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
 def test_words_encoded_apart_equal_the_whole_text(text):
     with open(WORDS, "rb") as file:
         definition = file.read()
     apart, whole = packed_ids._encoder(definition, True), packed_ids._encoder(definition, False)
-    assert apart(text).tolist() == whole(text).tolist()
+    assert apart(text.encode()).tolist() == whole(text.encode()).tolist()
 
 
 def written(spark, folder: str, docs, **settings) -> list[tuple]:
