@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar_date, rounded_ratio
-from orderlens.operators.quality import with_normal_city
+from orderlens.operators.quality import in_normal_cities
 
 
 def _trip_end() -> Column:
@@ -26,12 +26,6 @@ def _is_trip() -> Column:
     return F.coalesce(_trip_end() > F.col("assigned_ts"), F.lit(False))
 
 
-def _in_cities(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """``orders`` once in each city that lists the restaurant, by the city's normal form."""
-    cities = with_normal_city(restaurants).where("city IS NOT NULL").select("restaurant_id", "city").distinct()
-    return orders.join(cities, "restaurant_id")
-
-
 def _with_busy(moments: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` rows of ``moments``, one per ``city`` and ``ts``, with
     ``busy``: the sum of ``change`` in the city up to and at that moment."""
@@ -60,7 +54,7 @@ def courier_demand_peaks(orders: DataFrame, restaurants: DataFrame) -> DataFrame
         return F.struct(ts.alias("ts"), F.lit(by).alias("change"), F.lit(by > 0).alias("starts"))
 
     moments = (
-        _in_cities(orders.where(_is_trip()), restaurants)
+        in_normal_cities(orders.where(_is_trip()), restaurants)
         .select("city", F.inline(F.array(change(F.col("assigned_ts"), 1), change(_trip_end(), -1))))
         .groupBy("city", "ts")
         .agg(F.sum("change").alias("change"), F.bool_or("starts").alias("starts"))
@@ -99,7 +93,7 @@ def cancellations_by_courier_load(orders: DataFrame, restaurants: DataFrame) ->
     placed = F.array(change(created, 0, counted=True))
     trip = F.array(change(F.col("assigned_ts"), 1), change(_trip_end(), -1))
     moments = (
-        _in_cities(orders, restaurants)
+        in_normal_cities(orders, restaurants)
         .select("city", F.inline(F.when(_is_trip(), F.concat(placed, trip)).otherwise(placed)))
         .groupBy("city", "ts")
         .agg(*[F.sum(c).alias(c) for c in ("change", *counts)])

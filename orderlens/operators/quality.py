@@ -178,6 +178,12 @@ def with_normal_city(df: DataFrame) -> DataFrame:
     )
 
 
+def in_normal_cities(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """``orders`` once in each city that lists their restaurant, with the normal form as ``city``."""
+    cities = with_normal_city(restaurants).where("city IS NOT NULL").select("restaurant_id", "city").distinct()
+    return orders.join(cities, "restaurant_id")
+
+
 # Rows written more than this many minutes after the order ended count as
 # late writes.
 LATE_WRITE_MINUTES = 24 * 60

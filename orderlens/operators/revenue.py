@@ -152,3 +152,49 @@ def monthly_arpu_by_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame
         to_double("_net").alias("net_gmv"),
         F.col("_arpu").alias("arpu"),
     )
+
+
+# The revenue cube.
+
+CUBE = ["city", "category", "month"]
+CUBE_CELL = [*CUBE, "all_cities", "all_categories", "all_months"]
+
+
+def revenue_changes(after: DataFrame, before: DataFrame | None, restaurants: DataFrame) -> DataFrame:
+    """By how much the cells of the revenue cube change when the order rows
+    ``before`` give way to ``after``; without ``before``, all is new.
+
+    ``restaurants`` has one row per id. Orders of null or unlisted restaurants
+    count under a null city and category. A cell is a city, category and
+    month, or sums over all values where ``all_cities``, ``all_categories`` or
+    ``all_months`` is 1. Rows that are on both sides change nothing.
+    """
+    columns = ["restaurant_id", "created_ts", "total_amount", "promo_discount"]
+    signed = after.where(_delivered()).select(*columns, F.lit(1).alias("sign"))
+    if before is not None:
+        signed = signed.union(before.where(_delivered()).select(*columns, F.lit(-1).alias("sign")))
+    net = money_cents("total_amount") - F.coalesce(money_cents("promo_discount"), F.lit(0))
+    changes = {"orders": F.sum("orders").cast("bigint"), "net_cents": F.sum("net_cents").cast("decimal(38,0)")}
+    counted = [c.alias(name) for name, c in changes.items()]
+    parts = (
+        signed.withColumns({"month": month_label("created_ts"), "orders": F.col("sign"), "net_cents": net * F.col("sign")})
+        .groupBy("restaurant_id", "month")
+        .agg(*counted)
+        .join(restaurants.select("restaurant_id", "city", "category"), "restaurant_id", "left")
+        .groupBy(*CUBE)
+        .agg(*counted)
+    )
+    sums_over = [F.grouping(c).cast("int").alias(name) for c, name in zip(CUBE, CUBE_CELL[3:])]
+    cells = parts.cube(*CUBE).agg(*sums_over, *counted).select(*CUBE_CELL, *changes)
+    return cells.where("orders != 0 OR net_cents != 0")
+
+
+def revenue_cube(changes: DataFrame) -> DataFrame:
+    """The cube that all ``changes`` so far make: orders, net revenue and mean order value of every cell with orders."""
+    cells = changes.groupBy(*CUBE_CELL).agg(F.sum("orders").alias("orders"), F.sum("net_cents").alias("_cents"))
+    return cells.where("orders > 0").select(
+        *CUBE_CELL,
+        "orders",
+        to_double(F.col("_cents") / 100).alias("net_gmv"),
+        (rounded_ratio("_cents", "orders", 0) / 100).alias("aov"),
+    )

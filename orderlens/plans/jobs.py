@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import activity, approx, couriers, customers, experiments, facts, funnel, keyed, operations
+from orderlens.operators import activity, approx, audience, couriers, customers, experiments, facts, funnel, keyed, operations
 from orderlens.operators import quality, retention, revenue, versions
 from orderlens.plans import storage
 from orderlens.schemas import ORDER_COLUMNS, ORDER_EXPORTS, SERVICE_TABLES
@@ -356,6 +356,15 @@ def cancellations_by_courier_load(spark: SparkSession, tables_dir: str) -> DataF
 # Approximate aggregates.
 
 
+def city_audience_changes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a small summary of the active users of each city and date, and
+    estimate from these each city's active, kept and lost users per month."""
+    s = _src(spark, tables_dir)
+    out = storage.job_dir(spark, "city_audience_changes", [s.path("delivery_orders"), s.path("restaurants")], output_dir)
+    daily = storage.write_once(spark, f"{out}/daily_audiences", lambda: audience.daily_audiences(s.orders(), s.restaurants()))
+    return audience.monthly_audience_changes(daily)
+
+
 def approx_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_dau(_src(spark, tables_dir).orders())
 
@@ -463,6 +472,49 @@ def upsert_order_exports(spark: SparkSession, tables_dir: str, output_dir: str |
     return storage.read_finished(spark, merge_orders_table(spark, tables_dir, out)).select(*ORDER_COLUMNS)
 
 
+def core_restaurants(s: TableSource) -> DataFrame:
+    """One row per restaurant id, with the city in its normal form."""
+    return keyed.one_row_per_key(quality.with_normal_city(s.restaurants()), "restaurant_id")
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the cube of delivered revenue by city, category and month up to
+    date with the merged orders, and return it.
+
+    The cube is kept as a table of changes, one part per version of the merged
+    orders. A new version adds a part with the cells that its exports touch,
+    worked out from the orders in them alone; parts written before stay as
+    they are. A restart writes the parts that are missing. A changed roster of
+    restaurants starts a new cube.
+    """
+    s = _src(spark, tables_dir)
+    inputs = [s.path(name) for name in ("delivery_orders", "order_exports", "restaurants")]
+    out = output_dir or storage.lasting_dir(spark, "revenue_cube", inputs)
+    chain = merge_orders_table(spark, tables_dir, out).rsplit("/", 1)[0]
+    cube = f"{out}/cube-{storage.input_fingerprint(spark, [s.path('restaurants')])}"
+    merged, done = storage.finished_names(spark, chain), storage.finished_names(spark, cube)
+    restaurants = core_restaurants(s)
+
+    def changes(version: str, earlier: str | None) -> DataFrame:
+        after = storage.read_finished(spark, f"{chain}/{version}")
+        if earlier is None:
+            return revenue.revenue_changes(after, None, restaurants)
+        before = storage.read_finished(spark, f"{chain}/{earlier}")
+        _, orders_state, exports_state = version.split("-")
+        if orders_state == earlier.split("-")[1]:  # else any order may differ
+            exported = valid_exports(spark, storage.finished(spark, f"{out}/exports-{exports_state}/parsed_exports"))
+            touched = exported.select("order_id").distinct()
+            after, before = (table.join(touched, "order_id", "left_semi") for table in (after, before))
+        return revenue.revenue_changes(after, before, restaurants)
+
+    start = merged.index(done[-1]) + 1 if done else len(merged) - 1
+    for i in range(start, len(merged)):
+        earlier = merged[i - 1] if done or i > start else None
+        storage.commit_once(spark, f"{cube}/{merged[i]}", lambda: changes(merged[i], earlier))
+    parts = [storage.finished(spark, f"{cube}/{name}") for name in storage.finished_names(spark, cube)]
+    return revenue.revenue_cube(spark.read.parquet(*parts))
+
+
 def order_version_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate export lines, then write and return every known version of
     each order with the time span in which it held."""
@@ -497,7 +549,7 @@ def build_core_tables(spark: SparkSession, tables_dir: str, output_dir: str | No
     restaurants = storage.write_once(
         spark,
         f"{out}/restaurants",
-        lambda: keyed.one_row_per_key(quality.with_normal_city(s.restaurants()), "restaurant_id"),
+        lambda: core_restaurants(s),
     )
     checked = keyed.check_references(versions.deduplicate_orders(s.orders()), users, restaurants)
     checked = checked.withColumn("outcome", F.when(F.size("reject_reasons") == 0, "kept").otherwise("rejected"))
