@@ -4,13 +4,14 @@ Elements that say what they are (menus, footers, forms, adverts, comments and
 so on) are left out by name. What a site repeats on its pages without saying so
 is found by counting: every element's subtree is hashed, the hashes are counted
 per host over all pages, and subtrees that recur on many pages of their host
-are deleted. Prose inside an article is never deleted that way, since articles
-may quote each other.
+are deleted. Single headings, paragraphs and the like never are, nor is prose
+inside an article, since pages may share titles and quote each other.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -40,6 +41,9 @@ ASIDE_WORDS = set(
     " pagination popup promo promotion related replies reply search share sharing sidebar social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+#: Elements that hold a piece of text. Pages may share one without its being part of a template.
+PIECES = HEADINGS | set("p blockquote pre li dt dd td th tr caption figure figcaption".split())
 #: These only count outside an article, whose own header holds its title.
 HEADER_WORDS = {"header", "masthead"}
 
@@ -53,8 +57,10 @@ class _Page(HTMLParser):
         #: (hash, first block, end block, whether it may be deleted)
         self.subtrees: list[tuple[int, int, int, bool]] = []
         self.run: list[str] = []
-        #: Open elements: (tag, region, first block, content, letters in links)
-        self.open: list[tuple[str, str, int, list[str], list[int]]] = [("", "body", 0, [], [0, 0])]
+        #: Open elements: (tag, region, first block, content, letters in all, in links and in headings,
+        #: tag of the innermost element that isn't inline)
+        self.open: list[tuple[str, str, int, list[str], list[int], str]] = [("", "body", 0, [], [0, 0, 0], "")]
+        self.times_open: Counter[str] = Counter()
         self.feed(html)
         self.close()
         while len(self.open) > 1:
@@ -100,35 +106,43 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
-            around = next((e[0] for e in reversed(self.open) if e[0] not in INLINE), "")
+            around = self.open[-1][5]
             if around == "p" or around == tag == "li":  # their end tags may be missing
                 self.handle_endtag(around)
         if tag == "br":
             self.run.append(" ")
         if tag not in VOID:
-            self.open.append((tag, self._region(tag, attrs), len(self.blocks), [], [0, 0]))
+            around = self.open[-1][5] if tag in INLINE else tag
+            self.open.append((tag, self._region(tag, attrs), len(self.blocks), [], [0, 0, 0], around))
+            self.times_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        if any(e[0] == tag for e in self.open):
+        if self.times_open[tag]:
             while self._leave() != tag:
                 pass
 
     def _leave(self) -> str:
         if self.open[-1][0] not in INLINE:
             self._end_block()
-        tag, region, first, content, letters = self.open.pop()
+        tag, region, first, content, letters, _ = self.open.pop()
+        self.times_open[tag] -= 1
         digest = xxhash.xxh64_intdigest(f"<{tag}>{''.join(content)}")
-        _, _, _, above, total = self.open[-1]
+        _, _, _, above, total, _ = self.open[-1]
         above.append(f"{digest:x}")
         total[0] += letters[0]
         total[1] += letters[0] if tag == "a" else letters[1]
-        if tag not in INLINE and len(self.blocks) > first:
+        total[2] += letters[0] if tag in HEADINGS else letters[2]
+        if tag not in INLINE and tag not in PIECES and len(self.blocks) > first:
             prose = region.startswith(("article", "inner")) and 2 * letters[1] < letters[0]
-            self.subtrees.append((digest - (1 << 63), first, len(self.blocks), not prose))
+            self.subtrees.append((digest - (1 << 63), first, len(self.blocks), not prose and letters[2] < letters[0]))
         return tag
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments up to the next ``>``, whatever their keyword."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         self.run.append(data)
         text = data.strip()
@@ -161,7 +175,8 @@ def extract_main_text(
     """``pages`` with ``main_text`` in place of the HTML.
 
     A subtree recurs if it occurs on at least ``min_pages`` different pages of
-    its host, however many the host has; copies of a page count once. A null
+    its host, however many the host has; copies of a page count once. Shared
+    headings and paragraphs stay, unless all that is around them recurs too. A null
     or empty page has an empty text. Pages without a host share one. Pages are
     parsed once; deleting a subtree then takes lines out of the text.
     """

@@ -1,3 +1,8 @@
+import time
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from orderlens.llm.page_text import extract_main_text, parse_page
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a="<p>no</p>"</script></head>
@@ -47,3 +52,32 @@ def test_odd_rows(spark):
     found = sorted((r.page_id, r.main_text) for r in extract_main_text(pages).collect())
     assert [t for _, t in found] == ["", "", found[2][1], "a", "a", "deep"]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_shared_headings_and_paragraphs_stay(spark):
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/a'>About</a></li></ul></div><div>We use cookies.</div>"
+    page = "<main>" + menu + "<div><h2>History</h2></div><p>A common motto.</p><h3>Sources</h3><p>Story {}.</p></main>"
+    rows = [(i, "http://a.org/", page.format(i)) for i in range(12)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in found} == {i: f"History\nA common motto.\nSources\nStory {i}." for i in range(12)}
+
+
+MARKUP = ["<![foo[ x ]]>", "<![CDATA[ a ]]>", "<![if gte]>", "<!", "<!-", "<!--", "-->", "<!doctype", "<?x", "</", "</p", "<p", "<p>", "</div>"]
+MARKUP += ["<div a=\"", "<a b='c", ">", "&", "&#", "&#x110000;", "&#0;", "&lt", "<script>", "</script", "<textarea>", "<b>", "text ", "\0", "]]>", "<title>"]
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(MARKUP), max_size=12).map("".join))
+def test_odd_markup_never_raises(markup):
+    parse_page(markup)
+    assert parse_page(f"<article><p>first</p></article>{markup}")[0].startswith("first")
+
+
+def test_time_grows_with_the_page():
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        parse_page(page)
+        return time.process_time() - start
+
+    for tag in ("<b><p>a", "<div>a", "<i>a</u>", "<li><a>a"):
+        assert seconds(tag * 40_000) < 12 * seconds(tag * 10_000) + 0.5
