@@ -28,8 +28,8 @@ from orderlens.llm import (
 from orderlens.plans.storage import base_dir
 from orderlens.sources.tables import read_table
 
-#: Session setting with the secret from which surrogates are derived.
-SURROGATE_KEY = "spark.orderlens.surrogateKey"
+#: Session setting with the secret from which surrogates are derived. Spark hides settings of such a name in its logs.
+SURROGATE_KEY = "spark.orderlens.surrogateSecret"
 
 
 def surrogate_key(spark: SparkSession) -> str:

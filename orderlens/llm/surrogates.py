@@ -1,9 +1,9 @@
 """Replacing personal data in texts by surrogates.
 
 Every detected entity gets a made-up stand-in of its own kind: a phone number
-keeps its country code and punctuation, a card number its first digit and
-whether its check digit holds, a name its script and the gender that its title
-tells. Surrogates are derived from a secret key and the entity's normal form,
+keeps its country code and punctuation, a card number its first digit and a
+valid check digit, a name its script and the gender that its title or first
+name tells. Surrogates are derived from a secret key and the entity's normal form,
 so all spellings of one entity get the same one in every document.
 
 Two entities could draw the same surrogate, or a surrogate could be somebody's
@@ -32,12 +32,30 @@ TITLES = {
     "m": ["Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "господин", "Κύριος"],
     "n": ["Dr", "Prof"],
 }
+#: Common first names. With another capitalised word behind it, each starts a name that needs no title.
+FIRST_NAMES = {
+    "f": (
+        "Alice Amelia Amy Anna Anne Barbara Camille Carmen Caroline Catherine Charlotte Chloe Christine Claire Claudia Diana"
+        " Elena Elisabeth Elizabeth Emily Emma Eva Hannah Heidi Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura"
+        " Lena Linda Lisa Louise Lucia Maria Marie Martha Martina Mary Michelle Monika Nathalie Nicole Olivia Patricia Petra"
+        " Rachel Rebecca Sabine Sandra Sarah Silvia Simone Sofia Sophie Stephanie Susan Teresa Ursula Victoria"
+    ).split(),
+    "m": (
+        "Adam Alexander Andreas Andrew Anthony Antonio Benjamin Bernd Brian Carlos Charles Christian Christopher Daniel David"
+        " Dieter Eduardo Edward Eric Fernando Francisco Franz George Hans Heinrich Henry Jacques James Javier Jean John Jonathan"
+        " Jorge Joseph Juan Karl Kevin Klaus Lucas Luis Manuel Martin Matthew Michael Miguel Nicolas Oliver Pablo Patrick Paul"
+        " Pedro Peter Philippe Pierre Richard Robert Samuel Stefan Steven Thomas Walter William Wolfgang"
+    ).split(),
+}
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+_GENDER_OF_FIRST = {name: gender for gender, names in FIRST_NAMES.items() for name in names}
 _TITLES = "|".join(sorted(_GENDER, key=len, reverse=True))
 _NAME = r"[^\W\d_a-z][^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*"
 
 #: Calling codes of countries.
 _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Thousands set apart, as in 25 000 000 or 12.500.000; nine digits that start with 6 to 9 may be a phone number.
+_AMOUNT = r"(?:\d{1,2}|[1-5]\d\d)(?P<apart>[ .])\d{3}(?:(?P=apart)\d{3})+(?![ .-]?\d)"
 _GAP = r"[ ./()-]{0,3}"
 #: Phone numbers by their count of digits: with a country code, with a leading 0, and without either.
 _PHONE = (
@@ -45,7 +63,7 @@ _PHONE = (
     r"|0\d(?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}"
     rf"|(?=(?:{_GAP}\d){{8,12}}(?!\w))(?:\(0\d{{1,4}}\)|0\d{{2,4}})[ /-]{{1,3}}\d{{2,8}}(?:[ -]\d{{1,4}}){{0,4}}"
     r"|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}"
-    r"|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    rf"|(?<!\d[ .])(?!{_AMOUNT})(?:(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ -])\d{{3,4}}[ .-]?\d{{3,4}}|\d{{2,4}}\.\d{{3,4}}[.-]\d{{3,4}})"
 )
 
 _DIGIT = re.compile(rb"[0-9]")
@@ -59,7 +77,10 @@ _SEARCHES = [
     (
         lambda t: any(hint in t for hint in _SECRET_HINTS),
         re.compile(
-            r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/.-]{6,}=*)"
+            # Prose may have a colon after "secret" or "token", so what follows must look made up.
+            r"(?:(?i:password|passwd)[\"']?\s*[=:]|(?i:secret|token|api[_-]?key)[\"']?\s*"
+            r"(?:=|:(?=\s*[\"']?[\w+/.-]*(?:\d|[a-z][A-Z]))))"
+            r"\s*[\"']?(?P<secret>(?=[_+/.-]*[^\W_])[\w+/.-]{6,}=*)"
         ),
     ),
     (_DIGIT.search, re.compile(r"(?<![^\W_])(?P<iban>[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?)(?![^\W_])")),
@@ -74,6 +95,10 @@ _SEARCHES = [
         ),
     ),
     (lambda t: any(hint in t for hint in _TITLE_HINTS), re.compile(rf"(?<!\w)(?:{_TITLES})\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})")),
+    (
+        re.compile("|".join(f"{name} " for name in _GENDER_OF_FIRST).encode()).search,
+        re.compile(rf"(?<!\w)(?P<person>(?:{'|'.join(_GENDER_OF_FIRST)}) {_NAME})"),
+    ),
 ]
 
 _VOWELS = {"LATIN": "aeiou", "CYRILLIC": "аеиоу", "GREEK": "αειο"}
@@ -124,8 +149,13 @@ def normal_form(kind: str, found: str) -> str:
 
 
 def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
-    """The stand-in for a normal form; each attempt draws anew, late ones from more values."""
+    """The stand-in for a normal form; each attempt draws anew.
+
+    Every fourth attempt makes it one character longer than the format has, so
+    there is a free value however many entities share a format.
+    """
     draws = _draws(key, _base(kind), normal, attempt)
+    more = "0" * (attempt // 4)
     if kind.startswith("name"):
         script, gender = _script(normal), kind[-1]
         size = max(2, len(normal) // 2) + attempt // 4
@@ -134,18 +164,18 @@ def surrogate(kind: str, normal: str, attempt: int, key: bytes) -> str:
     if kind == "email":
         user, _, host = normal.partition("@")
         place = _like(host.rpartition(".")[0], _draws(key, "host", host))
-        return f"{_like(user + 'x' * (attempt // 4), draws)}@{place}.example"
+        return f"{_like(user + more, draws)}@{place}.example"
     if kind == "ip":
-        return ".".join(str(1 + next(draws) % 254) for _ in range(4))
+        return ".".join(str(1 + next(draws) % 254) for _ in range(4)) + _like(more, draws)
     if kind == "key":
-        return normal[:4] + _like(normal[4:], draws)
+        return normal[:4] + _like(normal[4:] + more, draws)
     if kind == "iban":
-        return normal[:2] + _like(normal[2:], draws)
+        return normal[:2] + _like(normal[2:] + more, draws)
     if kind == "card":
-        made = normal[0] + _like(normal[1:-1], draws)
+        made = normal[0] + _like(normal[1:-1] + more, draws)
         check = _luhn(normal)
         return made + next(d for d in "0123456789" if _luhn(made + d) == check)
-    made = _like(normal, draws)
+    made = _like(normal + more, draws)
     return str(2 + next(draws) % 8) + made[1:] if kind == "phone" else made
 
 
@@ -156,7 +186,7 @@ def _dressed(kind: str, found: str, made: str) -> str:
         out = list(found)
         for i, c in zip(slots, made):
             out[i] = c
-        return "".join(out)
+        return "".join(out) + made[len(slots) :]
     if kind.startswith("name"):
         return made.upper() if found.isupper() else made.capitalize()
     return made
@@ -172,11 +202,14 @@ def entities(text: bytes | None) -> list[tuple[str, str, int, int]]:
     for start, _, m in sorted(matches, key=lambda x: x[:2]):
         if start < free_from:
             continue
-        kind, free_from = m.lastgroup, m.end(m.lastgroup)
-        if kind != "name":
+        kind = m.lastgroup
+        if kind == "card" and _luhn(normal_form(kind, m[kind])):  # its check digit is wrong
+            continue
+        free_from = m.end(kind)
+        if kind not in ("name", "person"):
             out.append((kind, m[kind], start, free_from))
             continue
-        gender = _GENDER[whole[m.start() : start].rstrip(". ")]
+        gender = _GENDER_OF_FIRST[m[kind].split()[0]] if kind == "person" else _GENDER[whole[m.start() : start].rstrip(". ")]
         words = list(takewhile(lambda word: not word[0][0].islower(), re.finditer(r"\S+", m[kind])))
         for word in words:
             role = "n" if word is words[-1] else gender
@@ -233,8 +266,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     Kinds: e-mail addresses, phone, card, social security and bank account
     numbers, IP addresses, access keys and other secrets, and names that follow a
-    title somewhere in the text, with all their mentions there. A name has one
-    surrogate, of the gender that titles give it in all texts. A null text stays null with no replacement; texts without entities
+    title or start with a common first name somewhere in the text, with all
+    their mentions there. A name has one surrogate, of the gender that titles
+    and first names give it in all texts. A null text stays null with no replacement; texts without entities
     stay as they are.
     """
     secret = blake2b(key.encode()).digest()
