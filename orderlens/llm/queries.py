@@ -25,8 +25,8 @@ from orderlens.llm import (
     toxicity,
     url_rules,
 )
-from orderlens.plans.storage import base_dir
-from orderlens.sources.tables import read_table
+from orderlens.plans.storage import base_dir, input_fingerprint, lasting_dir
+from orderlens.sources.tables import read_table, table_path
 
 #: Session setting with the secret from which surrogates are derived. Spark hides settings of such a name in its logs.
 SURROGATE_KEY = "spark.orderlens.surrogateSecret"
@@ -119,13 +119,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of all documents by source, language and tokenizer, committed as the first batch of new totals."""
+    """Tokens of all documents by source, language and tokenizer, brought up to date since the last run."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
-    totals = f"{base_dir(spark)}/orderlens-llm/token-totals-{uuid4().hex}"
-    counted = token_totals.count_tokens(docs, ranks, "byte_bpe_50k")
-    token_totals.commit_batch(token_totals.signed_changes(None, counted), totals, "documents")
-    return token_totals.token_totals(spark, totals)
+    docs, path = read_table(spark, folder, "documents"), table_path(folder, "documents")
+    totals = lasting_dir(spark, "token_totals", [path])
+    return token_totals.update_totals(docs, totals, input_fingerprint(spark, [path]), ranks, "byte_bpe_50k")
 
 
 def packed_document_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,15 @@ A change says by how much the documents and tokens of a source, language and
 tokenizer version grew or shrank. Changes are summed and committed in batches;
 the totals are the sum over all committed batches. Committing a batch again,
 after a failure or by mistake, changes nothing.
+
+``update_totals`` finds the changes itself. It keeps a digest and the token
+count of every document, so it only tokenizes texts that it has not seen.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 from uuid import uuid4
 
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrow import append_columns, utf8
+from orderlens.plans.storage import commit_once, finished_names, read_finished
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -25,6 +30,23 @@ TOTALS = "source string, lang string, tokenizer string, documents long, tokens l
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space from this length on are encoded apart from the rest: the pattern looks ahead in them.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE},}}")
+
+
+def _count(text: str, encoding: tiktoken.Encoding) -> int:
+    """The number of tokens of a text of any length."""
+    total, at = 0, 0
+    for space in _LONG_SPACE.finditer(text):
+        # The last space before a word belongs to the word.
+        end = space.end() - (space.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : space.start()]))
+        total += len(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -40,8 +62,8 @@ def count_tokens(docs: DataFrame, rank_file: str, tokenizer: str, text: str = "t
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(texts: pa.Array) -> list:
-        encode = _encoding(ranks.value).encode_ordinary
-        return [[len(encode(t.decode(errors="replace"))) if t else 0 for t in utf8(texts)]]
+        encoding = _encoding(ranks.value)
+        return [[_count(t.decode(errors="replace"), encoding) if t else 0 for t in utf8(texts)]]
 
     return append_columns(docs, "tokens long", [text], compute).withColumn("tokenizer", F.lit(tokenizer))
 
@@ -91,3 +113,46 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     batches = spark.read.schema(TOTALS).parquet(*paths) if paths else spark.createDataFrame([], TOTALS)
     summed = batches.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return summed.where("documents != 0 OR tokens != 0")
+
+
+def texts_to_count(docs: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``(digest, text)``: each text of ``docs(digest, text)`` once whose digest ``before`` does not have."""
+    fresh = docs.select("digest").where("digest IS NOT NULL").distinct()
+    if before is not None:
+        fresh = fresh.join(before.select("digest"), "digest", "left_anti")
+    new = docs.join(fresh, "digest", "left_semi") if before is not None else docs.where("digest IS NOT NULL")
+    return new.select("digest", "text")
+
+
+def update_totals(docs: DataFrame, folder: str, state: str, rank_file: str, tokenizer: str, key: str = "doc_id") -> DataFrame:
+    """Bring the totals in ``folder`` up to date with ``docs`` and return them.
+
+    ``docs`` has the key, ``source``, ``lang`` and ``text``; ``state`` names its
+    content, and a state that has been counted is not counted again. Documents
+    that are new, changed or gone since the last run become a batch of signed
+    changes. A run that was stopped is finished by the next.
+    """
+    spark = docs.sparkSession
+    counted, totals = f"{folder}/counted-{tokenizer}", f"{folder}/totals"
+    done = finished_names(spark, counted)
+    if not any(name.endswith(f"-{state}") for name in done[-1:]):
+        before = read_finished(spark, f"{counted}/{done[-1]}") if done else None
+        known = docs.select(F.col(key).alias("key"), "source", "lang", "text", F.md5("text").alias("digest"))
+
+        def count() -> DataFrame:
+            tokens = count_tokens(texts_to_count(known, before), rank_file, tokenizer).select("digest", "tokens")
+            if before is not None:
+                tokens = tokens.union(before.select("digest", "tokens").where("digest IS NOT NULL"))
+            tokens = tokens.groupBy("digest").agg(F.first("tokens").alias("tokens"))
+            return known.drop("text").join(tokens, "digest", "left").select(
+                "key", "source", "lang", "digest", F.lit(tokenizer).alias("tokenizer"), F.coalesce("tokens", F.lit(0)).alias("tokens")
+            )
+
+        done.append(f"{len(done):06}-{state}")
+        commit_once(spark, f"{counted}/{done[-1]}", count)
+    for earlier, name in zip([None, *done], done):
+        if f"batch={tokenizer}-{name}" not in _committed(spark, totals):
+            old = read_finished(spark, f"{counted}/{earlier}") if earlier else None
+            changes = signed_changes(old, read_finished(spark, f"{counted}/{name}"), "key")
+            commit_batch(changes, totals, f"{tokenizer}-{name}")
+    return token_totals(spark, totals)

@@ -1,13 +1,14 @@
 """The corpus queries over stored tables, every column against a plain computation."""
 
 import os
+from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm import queries
+from orderlens.llm import queries, token_totals
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -31,3 +32,15 @@ def test_packed_document_ids(spark, tables, texts):
     result = queries.packed_document_ids(spark, tables)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert [tuple(r) for r in result.orderBy("doc_id").collect()] == expected
+
+
+def test_document_token_totals(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("source", "lang", "text").collect()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = token_totals._encoding(file.read()).encode_ordinary
+    expected = defaultdict(lambda: [0, 0])
+    for r in docs:
+        expected[r.source, r.lang][0] += 1
+        expected[r.source, r.lang][1] += len(encode(r.text or ""))
+    result = queries.document_token_totals(spark, tables).collect()
+    assert {(r.source, r.lang): [r.documents, r.tokens] for r in result} == expected

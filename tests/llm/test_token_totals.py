@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -45,3 +46,40 @@ def test_odd_rows_and_empty_totals(spark, scratch_dir, rank_file):
     assert (found[1], found[2], found[4]) == (0, 0, 4)
     assert found[6] == 50_001
     assert totals(spark, scratch_dir + "/none") == {}
+
+
+def test_long_white_space_counts_as_the_tokenizer_would(monkeypatch, rank_file):
+    with open(rank_file, "rb") as file:
+        encoding = token_totals._encoding(file.read())
+    texts = ["a" + space * n + end for space in (" ", "\n", " \n", "\t ", "　") for n in (9, 40) for end in ("", "b", "!", "\n", "7")]
+    plain = [len(encoding.encode_ordinary(t)) for t in texts]
+    monkeypatch.setattr(token_totals, "_LONG_SPACE", re.compile(r"\s{5,}"))
+    assert [token_totals._count(t, encoding) for t in texts] == plain
+    monkeypatch.undo()
+    assert token_totals._count("a" + " " * 1_000_000 + "b", encoding) > 1000
+
+
+def test_only_changed_texts_are_counted(spark, scratch_dir, rank_file, monkeypatch):
+    schema = "doc_id long, source string, lang string, text string"
+    first = [(1, "a", "en", "one"), (2, "a", "en", "two words"), (3, "b", "de", "drei"), (3, "b", "de", "drei"), (4, None, None, None)]
+    second = [(1, "a", "en", "one changed"), (2, "a", "en", "two words"), (3, "b", "de", "drei"), (4, None, None, None), (5, "b", "de", "ganz neu")]
+    tokenized = []
+    counting = token_totals.count_tokens
+
+    def watched(docs, *settings):
+        tokenized.append(sorted(r.text for r in docs.collect()))
+        return counting(docs, *settings)
+
+    def update(rows, folder, state):
+        docs = spark.createDataFrame(rows, schema)
+        result = token_totals.update_totals(docs, f"{scratch_dir}/{folder}", state, rank_file, "v1")
+        return {(r.source, r.lang): (r.documents, r.tokens) for r in result.collect()}
+
+    monkeypatch.setattr(token_totals, "count_tokens", watched)
+    before = update(first, "kept", "s1")
+    assert update(first, "kept", "s1") == before and len(tokenized) == 1
+    after = update(second, "kept", "s2")
+    assert tokenized[1] == ["ganz neu", "one changed"]
+    assert after == update(second, "anew", "s2") != before
+    assert update(first, "kept", "s1") == before
+    assert after[None, None] == (1, 0)
