@@ -2,11 +2,9 @@
 
 Words get log-odds of toxic against other training texts, with a Dirichlet prior
 that follows their share in both, and lose a standard error of that estimate, so
-only well-attested ones count. So do the beginnings of words, for forms of a word
-that training didn't show. The longest known form decides, whether it is more
-toxic than its beginning or an exception. In a text, the segments with the highest sums
-are its toxic passages; one pass finds them all. A sum is significant if clean
-text of that length would rarely reach it, by the extreme-value distribution of
+only well-attested ones count. In a text, the segments with the highest sums are
+its toxic passages; one pass finds them all. A sum is significant if clean text
+of that length would rarely reach it, by the extreme-value distribution of
 segment scores.
 """
 
@@ -24,9 +22,7 @@ from orderlens.llm.arrow import append_columns, utf8
 from orderlens.llm.contamination import words_of
 from orderlens.llm.scratch import stored
 
-#: Characters of the beginnings that stand in for an unknown word, longest first.
-STARTS = (8, 6, 4)
-#: The score, after a standard error, above which a form is toxic.
+#: The score, after a standard error, above which a word is toxic.
 TELLING = 1
 #: The score of words that tell nothing, which ends passages that trail off.
 OTHER = -0.01
@@ -34,17 +30,9 @@ OTHER = -0.01
 PRIOR_TEXTS = 20
 
 
-def forms(word: bytes) -> list[bytes]:
-    """The whole word, marked by a ``$``, and its beginnings, longest first."""
-    if word.isascii():
-        return [word + b"$", *(word[:n] for n in STARTS if len(word) >= n)]
-    letters = word.decode(errors="replace")
-    return [word + b"$", *(letters[:n].encode() for n in STARTS if len(letters) >= n)]
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores of words and beginnings, of all other words, and what clean text looks like."""
+    """Scores of toxic words and of all others, and what clean text looks like."""
 
     scores: dict[bytes, float]
     other: float
@@ -53,12 +41,9 @@ class ToxicityModel:
 
     def word_scores(self, words: list[bytes]) -> list[tuple[int, float]]:
         """``(position, score)`` of the words that don't score as all others."""
-        known = {}
-        for word in set(words) if self.scores else ():
-            score = next((self.scores[f] for f in forms(word) if f in self.scores), None)
-            if score is not None:
-                known[word] = score
-        return [(at, known[word]) for at, word in enumerate(words) if word in known] if known else []
+        if self.scores.keys().isdisjoint(words):
+            return []
+        return [(at, self.scores[word]) for at, word in enumerate(words) if word in self.scores]
 
 
 def top_segments(scores: list[tuple[int, float]], other: float) -> list[tuple[int, int, float]]:
@@ -107,10 +92,10 @@ def judge(words: list[bytes], model: ToxicityModel) -> tuple[float, list[tuple[i
 
 
 def _counted(texts: pa.Array, labels: pa.Array) -> list:
-    """In how many texts of a batch each word and beginning occurs, in the first row."""
+    """In how many texts of a batch each word occurs, in the first row."""
     counts = {0: Counter(), 1: Counter()}
     for t, label in zip(utf8(texts), labels.to_pylist()):
-        counts[label].update({f for w in set(words_of(t)) for f in forms(w)})
+        counts[label].update(set(words_of(t)))
     rows = [{"word": w, "label": k, "n": n} for k, c in counts.items() for w, n in c.items()]
     return [[rows, *[[]] * (len(texts) - 1)]]
 
@@ -132,7 +117,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, key: str
     )
     in_class = F.sum(F.when(F.col("w.label") == 1, F.col("w.n")).otherwise(0))
     counts = counted.select(F.explode("words").alias("w")).groupBy("w.word").agg(in_class.alias("toxic"), F.sum("w.n").alias("all"))
-    counts = stored(counts.where("all > 1"), "word-forms")
+    # One text is never enough for a word to score.
+    counts = stored(counts.where("all > 1"), "word-counts")
     every, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < every:
         return ToxicityModel({}, OTHER, toxic / max(every, 1))
@@ -140,15 +126,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, key: str
     hits, misses = F.col("toxic") + expected, F.col("all") - F.col("toxic") + expected
     ratio = F.log(hits / (toxic + PRIOR_TEXTS - hits)) - F.log(misses / (every - toxic + PRIOR_TEXTS - misses))
     error = F.sqrt(1 / hits + 1 / misses)
-    # A form that is in every text tells nothing, and has no finite odds.
-    scored = counts.where(F.col("all") < every).select("word", (ratio - error).alias("least"), (ratio + error).alias("most"))
-    telling = scored.where(F.col("least") > TELLING).select("word", F.col("least").alias("score"))
-    whole = F.endswith("word", F.lit(b"$"))
-    letters = F.when(whole, F.expr("substring(word, 1, length(word) - 1)")).otherwise(F.col("word")).cast("string")
-    starts = [F.when(whole & (F.char_length(letters) >= n) | (F.char_length(letters) > n), F.substring(letters, 1, n).cast("binary")) for n in STARTS]
-    clean = scored.where(F.col("most") < TELLING).select("word", F.greatest(F.lit(-1.0), F.least("most", F.lit(OTHER))).alias("score"), F.explode(F.array(*starts)).alias("start"))
-    exceptions = clean.join(telling.select(F.col("word").alias("start")), "start", "left_semi").select("word", "score").distinct()
-    scores = {bytes(r["word"]): r["score"] for r in telling.unionByName(exceptions).toLocalIterator()}
+    # A word that is in every text tells nothing, and has no finite odds.
+    scored = counts.where(F.col("all") < every).select("word", (ratio - error).alias("score")).where(F.col("score") > TELLING)
+    scores = {bytes(r["word"]): r["score"] for r in scored.toLocalIterator()}
     return ToxicityModel(scores, OTHER, toxic / every)
 
 

@@ -52,7 +52,7 @@ def test_held_out_accuracy_and_passages(labelled):
             assert any(not w.startswith("w") for w in inside)
 
 
-def test_longer_forms_decide_either_way(spark):
+def test_whole_words_decide(spark):
     """Most words that begin like the toxic ones are clean, and the other way round."""
     rng = random.Random(5)
     rows = []
@@ -65,8 +65,7 @@ def test_longer_forms_decide_either_way(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     scores = dict(model.word_scores([w.encode() for w in ["écrouton", "écroutards", "écrouer", "mudwits", "mudwitted", "mudwitness"]]))
-    assert scores[0] > 1 and scores[1] > 1 and scores.get(2, 0) <= 0
-    assert scores[3] > 1 and scores[4] > 1 and scores[5] < 0
+    assert set(scores) == {0, 3} and min(scores.values()) > 1
 
 
 def test_odd_rows_and_labels(spark, labelled):
