@@ -7,8 +7,10 @@ allowed and the weights' entropy is not above its target. The token budget of
 each source then says how often it is read: some full passes and a part of one.
 
 Every pass reads a source in an order of its own, drawn from a hash of the
-document key, and is laid out over the blocks of the training stream, so that
-each block holds all sources in proportion to their weights.
+document. The sources are then merged so that at any point of the training
+stream each has given the same share of its tokens, and the stream is cut into
+blocks of a fixed token budget. So each block holds its budget to within one
+document, and of each source its weight, to within one document on either side.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql.window import Window
 
 from orderlens.llm.scratch import stored
 
-#: Hash ranges into which a source is cut to find where a partial pass ends.
+#: Ranges into which a pass, and the stream, are cut to sum up tokens in order.
 RANGES = 4096
 #: Exponents that one pass over the sources tries; it narrows the interval as eight halvings do.
 INNER = 255
@@ -116,6 +118,38 @@ def _partial_passes(facts: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _with_tokens_before(rows: DataFrame, groups: list[str], ranges: list[str], order: list[str]) -> DataFrame:
+    """Append ``before``: the tokens of all rows of the group that come before this one.
+
+    Rows are ordered by range and within it; only the rows of one range are put
+    in order together, on top of the sums of the ranges before it.
+    """
+    earlier = Window.partitionBy(*groups).orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*groups, *ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    by_range = rows.groupBy(*groups, *ranges).agg(F.sum("tokens").alias("range_tokens"))
+    carried = by_range.select(*groups, *ranges, F.coalesce(F.sum("range_tokens").over(earlier), F.lit(0)).alias("carried"))
+    return (
+        rows.withColumn("inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
+        .join(carried, [*groups, *ranges])
+        .withColumn("before", F.col("carried") + F.col("inside"))
+        .drop("carried", "inside")
+    )
+
+
+def _places(readings: DataFrame, block_tokens: int) -> DataFrame:
+    """``(doc, places)`` from one row ``(doc, source_id, epoch, draw, tokens)`` per reading."""
+    cut = readings.withColumn("range", F.floor(F.col("draw") * RANGES))
+    in_source = stored(_with_tokens_before(cut, ["source_id"], ["epoch", "range"], ["draw", "doc"]), "mix-readings")
+    totals = in_source.groupBy("source_id").agg(F.sum("tokens").alias("source_tokens"))
+    share = F.coalesce(F.col("before") / F.nullif("source_tokens", F.lit(0)), F.col("draw"))
+    merged = in_source.join(totals, "source_id").select("doc", "source_id", "epoch", "tokens", share.alias("share"))
+    merged = merged.withColumn("range", F.floor(F.col("share") * RANGES * 16))
+    at = _with_tokens_before(merged, [], ["range"], ["share", "source_id", "epoch", "doc"])
+    block = F.floor(F.col("before") / block_tokens).cast("long")
+    place = F.struct("epoch", block.alias("block"), (F.col("before") - block * block_tokens).alias("rank"))
+    return at.groupBy("doc").agg(F.sort_array(F.collect_list(place)).alias("places"))
+
+
 def mix_sources(
     docs: DataFrame,
     key: str = "doc_id",
@@ -131,45 +165,44 @@ def mix_sources(
 
     New columns: ``n_tokens``, the words of the text; ``source_weight``; and
     ``places``, one ``(epoch, block, rank)`` for every time that it is read,
-    where ``rank`` orders a block. Documents that the budget leaves out have no row. Null sources are
-    one source. A null or empty text has no tokens and is read with its
-    source. Rows with the same key are drawn together.
+    where ``rank`` is the number of tokens before it in the block. A block
+    starts with the first document that starts in it, so it holds
+    ``block_tokens`` but for at most one document; the last may hold less.
+
+    Documents that the budget leaves out have no row. Null sources are one
+    source. A null or empty text has no tokens and is read with its source.
+    Rows with equal key, source and text are read at one place.
     """
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    facts = stored(
-        docs.select(F.col(source).alias("source"), F.coalesce(word_count(F.col(text)), F.lit(0)).alias("tokens"), draw.alias("draw")),
-        "mix-facts",
-    )
+    document = F.xxhash64(F.lit(seed), F.col(key), F.col(source), F.col(text))
+    words = F.coalesce(word_count(F.col(text)), F.lit(0))
+
+    def draw(*of: Column) -> Column:
+        return F.pmod(F.xxhash64(*of), F.lit(1 << 52)) / float(1 << 52)
+
+    facts = docs.select(document.alias("doc"), F.col(source).alias("source"), words.alias("tokens"))
+    facts = facts.groupBy("doc").agg(F.first("source").alias("source"), F.sum("tokens").alias("tokens"))
+    facts = stored(facts.withColumn("draw", draw(F.col("doc"))), "mix-facts")
     weights = stored(
         source_weights(facts.groupBy("source").agg(F.sum("tokens").alias("tokens")), max_repeats, target_entropy, budget),
         "mix-weights",
     )
-    passes = stored(
-        _partial_passes(facts, weights)
-        .join(weights.select("source", "weight", "repeats"), F.col("name").eqNullSafe(F.col("source")))
-        .select(F.struct("name", "full", "cut", "weight", "repeats").alias("_mix")),
-        "mix-passes",
+    passes = stored(_partial_passes(facts, weights), "mix-passes")
+    times = F.col("full") + (F.col("draw") <= F.col("cut")).cast("int")
+    readings = (
+        facts.join(passes, F.col("source").eqNullSafe(F.col("name")))
+        .where(times > 0)
+        .select("doc", F.xxhash64("source").alias("source_id"), "tokens", F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch"))
+        .withColumn("draw", draw(F.col("doc"), F.col("epoch")))
+    )
+    weight = weights.select(F.xxhash64("source").alias("source_id"), "weight")
+    new = ("n_tokens", "source_weight", "places")
+    rows = docs.select(
+        document.alias("doc"), F.xxhash64(F.col(source)).alias("source_id"), words.alias("n_tokens"),
+        F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c.lower() not in new]).alias("rest"),
     )
-    stream = weights.agg(F.sum(F.col("tokens") * F.col("repeats"))).first()[0] or 0.0
-    blocks = max(1, round(stream / block_tokens))
-
-    def place(epoch: Column) -> Column:
-        """A pass covers its part of the stream; the document's draw for the pass says where."""
-        again = F.pmod(F.xxhash64(F.col(key), F.lit(seed), epoch), F.lit(1 << 52)) / float(1 << 52)
-        part = F.least(F.lit(1.0), F.col("_mix.repeats") - epoch)
-        at = (epoch + again * part) / F.greatest("_mix.repeats", F.lit(1e-9)) * blocks
-        block = F.least(F.floor(at), F.lit(blocks - 1)).cast("long")
-        return F.struct(epoch.cast("int").alias("epoch"), block.alias("block"), (at - block).alias("rank"))
-
-    times = F.col("_mix.full") + (draw <= F.col("_mix.cut")).cast("int")
-    taken = [c for c in docs.columns if c.lower() not in ("n_tokens", "source_weight", "places")]
     return (
-        docs.join(passes, F.col(source).eqNullSafe(F.col("_mix.name")))
-        .where(times > 0)
-        .select(
-            *taken,
-            F.coalesce(word_count(F.col(text)), F.lit(0)).alias("n_tokens"),
-            F.col("_mix.weight").alias("source_weight"),
-            F.transform(F.sequence(F.lit(0), times - 1), place).alias("places"),
-        )
+        rows.join(stored(_places(readings, block_tokens), "mix-places"), "doc")
+        .join(weight, "source_id")
+        .select("rest.*", "n_tokens", F.col("weight").alias("source_weight"), "places")
+        .drop("_")
     )

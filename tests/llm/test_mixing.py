@@ -1,4 +1,5 @@
 import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,29 @@ def test_weights_meet_target_entropy_and_budget(spark, docs):
     assert part.agg(F.sum(F.col("n_tokens") * F.size("places"))).first()[0] == pytest.approx(3000, rel=0.05)
 
 
+@pytest.mark.parametrize("block_tokens", [500, 2000])
+def test_every_block_keeps_its_budget_and_the_weights(docs, block_tokens):
+    longest = 11
+    mixed = mix_sources(docs, max_repeats=2.5, block_tokens=block_tokens)
+    rows = mixed.select("doc_id", "source", "n_tokens", "source_weight", F.explode("places").alias("p")).select("*", "p.*").collect()
+    weight = {r.source: r.source_weight for r in rows}
+    blocks = defaultdict(Counter)
+    for r in rows:
+        blocks[r.block][r.source] += r.n_tokens
+    assert sorted(blocks) == list(range(len(blocks)))
+    for number, tokens in blocks.items():
+        if number < len(blocks) - 1:
+            assert abs(tokens.total() - block_tokens) < longest
+            assert all(abs(tokens[s] - w * block_tokens) < 3 * longest for s, w in weight.items())
+    for block in blocks:
+        before = 0
+        inside = sorted((r.rank, r.n_tokens) for r in rows if r.block == block)
+        for rank, n in inside:
+            assert rank == before + inside[0][0]
+            before += n
+    assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark, "places", "n_tokens")
     assert sorted(r.doc_id for r in mix_sources(odd).collect()) == [1, 2, 3, 4, 4, 5, 6]
