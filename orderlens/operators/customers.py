@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar_date, elapsed_micros, money_cents, net_delivered_gmv, rounded_ratio, to_double
@@ -109,3 +109,33 @@ def repeat_order_forecast(orders: DataFrame, days: int = HORIZON_DAYS) -> DataFr
     shape, scale = (F.coalesce(best.getField(name), F.lit(least)) for name, least in (("shape", 0.05), ("scale", 1.0)))
     forecast = _chance(F.col("order_days"), days_until(cutoff), shape, scale, days)
     return users.where("order_days > 0").select("user_id", forecast.alias("probability"), "ordered")
+
+
+def second_order_curve(orders: DataFrame) -> DataFrame:
+    """Per number of days after which some user placed a second order: users
+    who could still do so, those who did on that day, and the share of all who
+    have done so by then.
+
+    ``orders`` has one row per order. Users with one order count for as long as
+    they have been observed, so recent customers neither lower the share nor
+    drop out (the Kaplan-Meier estimate).
+    """
+    dates = orders.where("user_id IS NOT NULL").groupBy("user_id", calendar_date("created_ts").alias("date")).agg(F.count("*").alias("orders"))
+    day = F.struct("date", "orders")
+    users = dates.groupBy("user_id").agg(F.min(day).alias("first"), F.slice(F.array_sort(F.collect_list("date")), 2, 1).alias("next"))
+    latest = dates.agg(F.max("date")).scalar()
+    second = F.when(F.col("first.orders") > 1, F.col("first.date")).otherwise(F.get("next", F.lit(0)))
+    waits = users.select(
+        F.datediff(F.coalesce(second, latest), F.col("first.date")).cast("bigint").alias("day"), second.isNotNull().alias("finished")
+    )
+    by_day = waits.groupBy("day").agg(F.count("*").alias("users"), F.count_if("finished").alias("second_orders"))
+    # One row per day of the calendar at most.
+    later = Window.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    share = F.col("second_orders") / F.col("users_at_risk")
+    return (
+        by_day.withColumn("users_at_risk", F.sum("users").over(later))
+        .withColumn("ordered_share", 1 - F.product(1 - share).over(so_far))
+        .where("second_orders > 0")
+        .select("day", "users_at_risk", "second_orders", "ordered_share")
+    )

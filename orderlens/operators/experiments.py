@@ -180,17 +180,10 @@ def _two_sided_p(z: pd.Series) -> pd.Series:
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
 
 
-def ab_test_significance(orders: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Five metrics of the arms A and B with their difference, its standard
-    error and its p-value; always five rows.
-
-    ``orders`` has one row per order. Only users who were in one arm
-    throughout take part, with their orders since they entered it. Orders of
-    one user are not independent, so the error of each ratio comes from the
-    spread between users (the delta method). What can't be computed is null.
-    """
+def _members(assignments: DataFrame) -> DataFrame:
+    """``(user_id, ab_group, entered)``: users who were in one of the arms A and B throughout."""
     arm = F.col("ab_group")
-    members = (
+    return (
         assignments.where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
@@ -199,7 +192,20 @@ def ab_test_significance(orders: DataFrame, assignments: DataFrame) -> DataFrame
             ((F.count(arm) == F.count("*")) & (F.min(arm) == F.max(arm))).alias("one_arm"),
         )
         .where(F.col("one_arm") & arm.isin("A", "B"))
+        .drop("one_arm")
     )
+
+
+def ab_test_significance(orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Five metrics of the arms A and B with their difference, its standard
+    error and its p-value; always five rows.
+
+    ``orders`` has one row per order. Only users who were in one arm
+    throughout take part, with their orders since they entered it. Orders of
+    one user are not independent, so the error of each ratio comes from the
+    spread between users (the delta method). What can't be computed is null.
+    """
+    members = _members(assignments)
     placed = orders.select(
         F.col("user_id").alias("buyer"), "created_ts", "status", _order_gmv().alias("gmv"), _delivery_minutes().alias("minutes")
     )
@@ -266,3 +272,70 @@ def arm_at_order(orders: DataFrame, assignments: DataFrame) -> DataFrame:
     placed = orders.select("order_id", "user_id", "created_ts")
     arms = assignments.select("user_id", "ab_group", F.col("assigned_ts").alias("arm_since"))
     return newest_before(placed, arms, "user_id", at="created_ts", since="arm_since", values=["ab_group"])
+
+
+def ab_test_adjusted(orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Differences between the arms in orders, delivered orders and revenue per
+    user, as they are and without what users' earlier behaviour explains.
+
+    ``orders`` has one row per order. A user's value before entering the
+    experiment predicts the value after it; the slope of that line over both
+    arms, times the earlier value, is taken out. One pass over the users
+    gathers means, variances and covariances; all else follows from these.
+    Always three rows; what can't be computed is null.
+    """
+    values = {
+        "orders": F.lit(1),
+        "delivered_orders": (F.col("status") == "delivered").cast("int"),
+        "gmv": F.coalesce(_order_gmv().cast("double"), F.lit(0.0)),
+    }
+    placed = orders.where("user_id IS NOT NULL").select("user_id", "created_ts", *[c.cast("double").alias(m) for m, c in values.items()])
+    since = F.col("created_ts") >= F.col("entered")
+    sums = [
+        F.coalesce(F.sum(F.when(when, F.col(metric))), F.lit(0.0)).alias(f"{metric}_{side}")
+        for metric in values
+        for side, when in (("x", ~since), ("y", since))
+    ]
+    users = _members(assignments).join(placed, "user_id", "left").groupBy("user_id", "ab_group").agg(*sums)
+    points = users.select(
+        "ab_group",
+        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}_x").alias("x"), F.col(f"{m}_y").alias("y")) for m in values])),
+    )
+    arms = points.groupBy("metric").pivot("ab_group", ["A", "B"]).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        F.var_pop("x").alias("xx"),
+        F.var_pop("y").alias("yy"),
+        F.covar_pop("x", "y").alias("xy"),
+    )
+
+    def over_arms(moment: str) -> Column:
+        return sum(F.coalesce(F.col(f"{arm}_{moment}") * F.col(f"{arm}_n"), F.lit(0.0)) for arm in "AB")
+
+    slope = F.coalesce(over_arms("xy") / F.nullif(over_arms("xx"), F.lit(0.0)), F.lit(0.0))
+
+    def difference(by: Column) -> Column:
+        return (F.col("B_y") - by * F.col("B_x")) - (F.col("A_y") - by * F.col("A_x"))
+
+    def error(by: Column) -> Column:
+        spread = [F.col(f"{a}_yy") - 2 * by * F.col(f"{a}_xy") + by * by * F.col(f"{a}_xx") for a in "AB"]
+        # The variance over n - 1, divided by n, is the one over n divided by n - 1.
+        return F.sqrt(sum(F.greatest(v, F.lit(0.0)) / F.nullif(F.col(f"{a}_n") - 1, F.lit(0)) for a, v in zip("AB", spread)))
+
+    metrics = orders.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, values))).alias("metric"))
+    margin = 1.96 * F.col("adjusted_std_error")
+    return (
+        metrics.join(arms, "metric", "left")
+        .withColumn("slope", slope)
+        .select(
+            "metric",
+            F.coalesce("A_n", F.lit(0)).alias("users_a"),
+            F.coalesce("B_n", F.lit(0)).alias("users_b"),
+            difference(F.lit(0.0)).alias("diff"),
+            error(F.lit(0.0)).alias("std_error"),
+            difference(F.col("slope")).alias("adjusted_diff"),
+            error(F.col("slope")).alias("adjusted_std_error"),
+        )
+        .select("*", (F.col("adjusted_diff") - margin).alias("ci_low"), (F.col("adjusted_diff") + margin).alias("ci_high"))
+    )

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import activity, approx, audience, couriers, customers, experiments, facts, funnel, keyed, operations
+from orderlens.operators import activity, approx, audience, breaks, couriers, customers, experiments, facts, funnel, keyed, operations
 from orderlens.operators import quality, retention, revenue, versions
 from orderlens.plans import storage
 from orderlens.schemas import ORDER_COLUMNS, ORDER_EXPORTS, SERVICE_TABLES
@@ -332,9 +332,23 @@ def ab_arm_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.arm_at_order(versions.deduplicate_orders(s.orders()), s.assignments())
 
 
+def ab_test_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return experiments.ab_test_adjusted(versions.deduplicate_orders(s.orders()), s.assignments())
+
+
 # Customers and couriers.
 
 
+def second_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.second_order_curve(versions.deduplicate_orders(_src(spark, tables_dir).orders()))
+
+
+def city_order_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return breaks.city_order_breaks(versions.deduplicate_orders(s.orders()), s.restaurants())
+
+
 def promo_acquisition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.promo_acquisition_value(versions.deduplicate_orders(_src(spark, tables_dir).orders()))
 
