@@ -64,12 +64,12 @@ def _snapshot_writer(spark: SparkSession, path: str, finish: Callable[[DataFrame
     return write
 
 
-def _dirs(spark: SparkSession, job: str, inputs: list[str], output_dir: str | None) -> tuple[str, str]:
+def output_folders(spark: SparkSession, job: str, inputs: list[str], output_dir: str | None) -> tuple[str, str]:
     out = output_dir or storage.lasting_dir(spark, job, inputs)
     return out, f"{out}/_checkpoint"
 
 
-def _orders_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def orders_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     return file_stream(spark, table_path(tables_dir, "delivery_orders"), schemas.ORDERS, max_files_per_trigger)
 
 
@@ -91,9 +91,9 @@ def streaming_dau(
     deduplicated in state first and the pairs are then counted per day; a
     day whose rows all lack a user shows 0.
     """
-    out, ckpt = _dirs(spark, "streaming_dau", [table_path(tables_dir, "delivery_orders")], output_dir)
+    out, ckpt = output_folders(spark, "streaming_dau", [table_path(tables_dir, "delivery_orders")], output_dir)
     pairs = (
-        _orders_stream(spark, tables_dir, max_files_per_trigger)
+        orders_stream(spark, tables_dir, max_files_per_trigger)
         .select(calendar_date("created_ts").alias("date"), "user_id")
         .dropDuplicates(["date", "user_id"])
     )
@@ -110,8 +110,8 @@ def streaming_status_shares(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None, trigger=None
 ) -> DataFrame:
     """Running row counts per status and their percentage of all rows."""
-    out, ckpt = _dirs(spark, "streaming_status_shares", [table_path(tables_dir, "delivery_orders")], output_dir)
-    counts = _orders_stream(spark, tables_dir, max_files_per_trigger).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
+    out, ckpt = output_folders(spark, "streaming_status_shares", [table_path(tables_dir, "delivery_orders")], output_dir)
+    counts = orders_stream(spark, tables_dir, max_files_per_trigger).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
     return _finish(spark, f"{out}/result", counts, ckpt, _status_ratios, trigger)
 
 
@@ -119,9 +119,9 @@ def streaming_order_funnel(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None, trigger=None
 ) -> DataFrame:
     """Milestone counts per creation day, counted independently."""
-    out, ckpt = _dirs(spark, "streaming_order_funnel", [table_path(tables_dir, "delivery_orders")], output_dir)
+    out, ckpt = output_folders(spark, "streaming_order_funnel", [table_path(tables_dir, "delivery_orders")], output_dir)
     counts = (
-        _orders_stream(spark, tables_dir, max_files_per_trigger)
+        orders_stream(spark, tables_dir, max_files_per_trigger)
         .groupBy(calendar_date("created_ts").alias("date"))
         .agg(
             F.count("created_ts").alias("created_orders"),
@@ -142,10 +142,10 @@ def streaming_segment_cancellations(
     same restaurant id; unlisted restaurants drop out).
     """
     inputs = [table_path(tables_dir, "delivery_orders"), table_path(tables_dir, "restaurants")]
-    out, ckpt = _dirs(spark, "streaming_segment_cancellations", inputs, output_dir)
+    out, ckpt = output_folders(spark, "streaming_segment_cancellations", inputs, output_dir)
     restaurants = spark.read.parquet(table_path(tables_dir, "restaurants")).select("restaurant_id", "city", "category")
     counts = (
-        _orders_stream(spark, tables_dir, max_files_per_trigger)
+        orders_stream(spark, tables_dir, max_files_per_trigger)
         .where(F.col("status") == "canceled")
         .select("restaurant_id")
         .join(restaurants, "restaurant_id")
@@ -227,7 +227,7 @@ def streaming_order_exports_upsert(
     """
     source = exports_path or table_path(tables_dir, "order_exports")
     seed_path = table_path(tables_dir, "delivery_orders")
-    out, ckpt = _dirs(spark, "streaming_order_exports_upsert", [seed_path, source], output_dir)
+    out, ckpt = output_folders(spark, "streaming_order_exports_upsert", [seed_path, source], output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         jobs.parse_exports_to(spark, batch, f"{out}/parsed/batch={batch_id}")
