@@ -63,28 +63,36 @@ def _with_period(orders: DataFrame, g: Grain, *extra: str) -> DataFrame:
     return orders.select(*g.columns(F.col("created_ts")), *extra)
 
 
+def period_totals(orders: DataFrame, grain: str | Grain = "day") -> DataFrame:
+    """Order rows (``_orders``) and distinct non-null users (``_users``) per period."""
+    g = _grain(grain)
+    totals = [F.count(F.lit(1)).alias("_orders"), F.count_distinct("user_id").alias("_users")]
+    return _with_period(orders, g, "user_id").groupBy(*period_names(g)).agg(*totals)
+
+
+def active_users_of(totals: DataFrame, grain: str | Grain = "day", alias: str | None = None) -> DataFrame:
+    """``active_users`` from ``period_totals``."""
+    g = _grain(grain)
+    alias = alias or {"day": "dau", "week": "wau", "month": "mau"}[g.name]
+    return totals.select(*period_names(g), F.col("_users").alias(alias))
+
+
+def orders_per_user_of(totals: DataFrame, grain: str | Grain = "day", alias: str | None = None) -> DataFrame:
+    """``orders_per_user`` from ``period_totals``."""
+    g = _grain(grain)
+    names = {"day": "day_order_per_user", "week": "weekly_order_per_user", "month": "monthly_order_per_user"}
+    return totals.select(*period_names(g), rounded_ratio("_orders", "_users", 3).alias(alias or names[g.name]))
+
+
 def active_users(orders: DataFrame, grain: str | Grain = "day", alias: str | None = None) -> DataFrame:
     """Distinct non-null ordering users per period; a period whose rows all
     lack a user shows 0."""
-    g = _grain(grain)
-    keys = period_names(g)
-    alias = alias or {"day": "dau", "week": "wau", "month": "mau"}[g.name]
-    return _with_period(orders, g, "user_id").groupBy(*keys).agg(F.count_distinct("user_id").alias(alias))
+    return active_users_of(period_totals(orders, grain), grain, alias)
 
 
 def orders_per_user(orders: DataFrame, grain: str | Grain = "day", alias: str | None = None) -> DataFrame:
     """Order rows over distinct non-null users per period, 3 places."""
-    g = _grain(grain)
-    keys = period_names(g)
-    alias = alias or {"day": "day_order_per_user", "week": "weekly_order_per_user", "month": "monthly_order_per_user"}[
-        g.name
-    ]
-    return (
-        _with_period(orders, g, "user_id")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_orders"), F.count_distinct("user_id").alias("_users"))
-        .select(*keys, rounded_ratio("_orders", "_users", 3).alias(alias))
-    )
+    return orders_per_user_of(period_totals(orders, grain), grain, alias)
 
 
 def first_order_times(orders: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from orderlens.functions import (
     to_double,
 )
 from orderlens.operators.funnel import with_restaurant
-from orderlens.operators.quality import normal_city_forms
+from orderlens.operators.quality import normal_city_forms, restaurant_cities
 from orderlens.operators.shares import histogram_summary, with_segment_total
 
 SLA_MINUTES = 45
@@ -289,8 +289,8 @@ def user_restaurant_city_mismatch(orders: DataFrame, users: DataFrame, restauran
     ratio (3 places). Rows with a null order, user, restaurant or city take
     no part.
 
-    Orders join users on the user id (adaptive execution splits a very
-    active user's partition) and the restaurant roster on the restaurant id.
+    The restaurant roster is broadcast to the orders. These join users on the
+    user id (adaptive execution splits a very active user's partition).
     The joined rows are read once: grouping sets count distinct order ids
     per city pair and per user city in one aggregation (partial counts are keyed
     by order id, so a hot city pair never lands in one task), and each user
@@ -303,17 +303,12 @@ def user_restaurant_city_mismatch(orders: DataFrame, users: DataFrame, restauran
         .select("user_id", F.col("normal_city").alias("user_city"))
         .distinct()
     )
-    restaurant_city = (
-        restaurants.where(F.col("restaurant_id").isNotNull())
-        .join(normal_city_forms(restaurants), "city")
-        .select("restaurant_id", F.col("normal_city").alias("restaurant_city"))
-        .distinct()
-    )
+    restaurant_city = restaurant_cities(restaurants).withColumnRenamed("city", "restaurant_city")
     placed = (
         orders.where(F.col("order_id").isNotNull())
         .select("order_id", "user_id", "restaurant_id")
-        .join(user_city, "user_id")
         .join(restaurant_city, "restaurant_id")
+        .join(user_city, "user_id")
     )
     # Grouping levels: 0 = (user city, restaurant city), 1 = user city.
     counts = placed.groupingSets(

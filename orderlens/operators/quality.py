@@ -178,10 +178,20 @@ def with_normal_city(df: DataFrame) -> DataFrame:
     )
 
 
+def restaurant_cities(restaurants: DataFrame) -> DataFrame:
+    """``(restaurant_id, city)``: every city that lists a restaurant, in its normal form.
+
+    Each row of the roster is normalised by itself. Spark then still knows how
+    small the roster is and broadcasts it, so orders needn't be shuffled by
+    restaurant, of which one may have a tenth of them.
+    """
+    listed = restaurants.where("restaurant_id IS NOT NULL AND city IS NOT NULL")
+    return listed.select("restaurant_id", _normal_text(F.col("city")).alias("city")).distinct()
+
+
 def in_normal_cities(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """``orders`` once in each city that lists their restaurant, with the normal form as ``city``."""
-    cities = with_normal_city(restaurants).where("city IS NOT NULL").select("restaurant_id", "city").distinct()
-    return orders.join(cities, "restaurant_id")
+    return orders.join(restaurant_cities(restaurants), "restaurant_id")
 
 
 # Rows written more than this many minutes after the order ended count as

@@ -31,7 +31,7 @@ def cohort_members(orders: DataFrame) -> DataFrame:
     """Each non-null user's first-order date and the size of that daily cohort.
 
     Cohort sizes are a per-day aggregate (one row per calendar day, so bounded
-    by the length of the history) that is broadcast back to the users.
+    by the length of the history), which Spark broadcasts once it knows its size.
     """
     firsts = (
         orders.where(F.col("user_id").isNotNull())
@@ -39,7 +39,7 @@ def cohort_members(orders: DataFrame) -> DataFrame:
         .agg(calendar_date(F.min("created_ts")).alias("first_time_order"))
     )
     sizes = firsts.groupBy("first_time_order").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return firsts.join(F.broadcast(sizes), "first_time_order").select("first_time_order", "user_id", "cohort_size")
+    return firsts.join(sizes, "first_time_order").select("first_time_order", "user_id", "cohort_size")
 
 
 def _activity_with_cohort(orders: DataFrame, label: Callable[[Column], Column]) -> DataFrame:

@@ -34,7 +34,7 @@ def with_group_total(counts: DataFrame, keys: list[str], value: str, alias: str)
     totals = counts.groupBy(*keys).agg(F.sum(value).alias(alias))
     renamed = totals.select(*[F.col(k).alias(f"_total_{k}") for k in keys], alias)
     match = [counts[k].eqNullSafe(renamed[f"_total_{k}"]) for k in keys]
-    joined = counts.join(F.broadcast(renamed), on=match, how="inner")
+    joined = counts.join(renamed, on=match, how="inner")
     return joined.drop(*[f"_total_{k}" for k in keys])
 
 

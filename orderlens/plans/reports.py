@@ -45,14 +45,22 @@ def data_quality_results(orders: DataFrame, users: DataFrame, restaurants: DataF
     ]
 
 
-def activity_results(orders: DataFrame) -> list:
+def activity_results(orders: DataFrame, out_dir: str) -> list:
+    """Active users and orders per user come from the same totals per period, which are written first."""
+
+    def totals(grain: str) -> DataFrame:
+        return storage.read_finished(orders.sparkSession, f"{out_dir}/_{grain}_totals")
+
     return [
-        ("dau", lambda: activity.active_users(orders, "day")),
-        ("wau", lambda: activity.active_users(orders, "week").select("wau", "week", "year")),
-        ("mau", lambda: activity.active_users(orders, "month").select("mau", "month", "year")),
-        ("orders_per_user_daily", lambda: activity.orders_per_user(orders, "day")),
-        ("orders_per_user_weekly", lambda: activity.orders_per_user(orders, "week")),
-        ("orders_per_user_monthly", lambda: activity.orders_per_user(orders, "month")),
+        ("_day_totals", lambda: activity.period_totals(orders, "day")),
+        ("_week_totals", lambda: activity.period_totals(orders, "week")),
+        ("_month_totals", lambda: activity.period_totals(orders, "month")),
+        ("dau", lambda: activity.active_users_of(totals("day"), "day"), ["_day_totals"]),
+        ("wau", lambda: activity.active_users_of(totals("week"), "week").select("wau", "week", "year"), ["_week_totals"]),
+        ("mau", lambda: activity.active_users_of(totals("month"), "month").select("mau", "month", "year"), ["_month_totals"]),
+        ("orders_per_user_daily", lambda: activity.orders_per_user_of(totals("day"), "day"), ["_day_totals"]),
+        ("orders_per_user_weekly", lambda: activity.orders_per_user_of(totals("week"), "week"), ["_week_totals"]),
+        ("orders_per_user_monthly", lambda: activity.orders_per_user_of(totals("month"), "month"), ["_month_totals"]),
         ("new_vs_returning_daily", lambda: activity.new_vs_returning(orders, "day")),
         ("new_vs_returning_weekly", lambda: activity.new_vs_returning(orders, "week")),
         ("new_vs_returning_monthly", lambda: activity.new_vs_returning(orders, "month")),
@@ -130,7 +138,7 @@ def data_quality_report(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def activity_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = _out(spark, "activity_report", tables_dir, output_dir)
-    return storage.write_results(spark, out, activity_results(TableSource(spark, tables_dir).orders()))
+    return storage.write_results(spark, out, activity_results(TableSource(spark, tables_dir).orders(), out))
 
 
 def funnel_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -165,7 +173,7 @@ def all_report_results(spark: SparkSession, s: TableSource, orders: DataFrame, o
     users, restaurants, assignments = s.users(), s.restaurants(), s.assignments()
     return (
         data_quality_results(orders, users, restaurants)
-        + activity_results(orders)
+        + activity_results(orders, out_dir)
         + funnel_results(orders)
         + retention_results(orders)
         + revenue_results(orders)

@@ -147,7 +147,8 @@ def write_results(
     concurrent jobs follows the session's default parallelism, between 4 and
     16. Row counts come from the Parquet
     footers of the written tables. Empty results are written too, as a table
-    with a schema and no rows.
+    with a schema and no rows. Results whose name starts with ``_`` only serve
+    others and are not listed.
     """
     entries = [(r[0], r[1], tuple(r[2]) if len(r) > 2 else ()) for r in results]
     counts: dict[str, int] = {}
@@ -173,4 +174,4 @@ def write_results(
             for name, future in futures.items():
                 counts[name] = future.result()
             pending = [e for e in pending if e[0] not in counts]
-    return spark.createDataFrame([(name, counts[name]) for name, _, _ in entries], "result_name string, rows bigint")
+    return spark.createDataFrame([(name, counts[name]) for name, _, _ in entries if name[0] != "_"], "result_name string, rows bigint")

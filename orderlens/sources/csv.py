@@ -25,7 +25,6 @@ READ_OPTIONS = {
     # The header must name the declared columns in order.
     "enforceSchema": "false",
     "escape": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
     # An unquoted empty field is null and a quoted one ("") the empty string.
     # The parser hands Spark its nullValue for unquoted empty fields, and
@@ -44,18 +43,33 @@ WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "quoteAll": "false",
+    # One task has to read a whole file if text in it has line breaks.
+    "maxRecordsPerFile": "1000000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def _one_line_each(spark: SparkSession, path: str) -> bool:
+    """Whether every record stands on a line of its own.
+
+    The first line of a record that goes on has an opening quote without its
+    end, so an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder (or file) of headed CSV with the declared schema.
 
     Every field is parsed whatever a query needs, so that a malformed record
     fails a mere count too: the condition always holds but needs all columns.
+    A large file is read by many tasks, unless text in it has line breaks:
+    only a reader from the start can then tell where a record begins.
     """
-    table = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    lasting = {"multiLine": str(not _one_line_each(spark, path)).lower()}
+    table = spark.read.options(**READ_OPTIONS, **lasting).schema(schema).csv(path)
     return table.where(F.xxhash64(*table.columns) >= F.lit(-(2**63)))
 
 

@@ -5,7 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.plans import jobs
@@ -101,3 +101,19 @@ def test_any_malformed_extract_fails_the_load(spark, data_dir, scratch_dir):
     _users_csv(f"{extracts}/app_users", "part-bad.csv", "user_id,signup_ts,city\nx,2024-01-02,A\n")
     with pytest.raises(Exception):
         jobs.load_csv_tables(spark, extracts, f"{scratch_dir}/typed")
+
+
+def test_one_large_extract_is_read_by_many_tasks(spark, scratch_dir):
+    """Made-up users; the second extract has a line break in a city."""
+    users = spark.range(20_000).selectExpr("id AS user_id", "timestamp_ntz '2025-01-01 00:00:00' AS signup_ts", "'The \"Old\" Town' AS city")
+    broken = users.withColumn("city", F.when(F.col("user_id") == 7, "two\nlines").otherwise(F.col("city")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        for table, name in ((users, "plain"), (broken, "broken")):
+            write_csv_table(table.coalesce(1), f"{scratch_dir}/{name}")
+            back = read_csv_table(spark, f"{scratch_dir}/{name}", schemas.USERS)
+            assert (back.rdd.getNumPartitions() > 4) == (name == "plain")
+            assert back.exceptAll(table).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -3,7 +3,7 @@ hot paths stay in the JVM (no Python UDF, no window over raw order rows)."""
 
 import pytest
 
-from orderlens.plans import jobs
+from orderlens.plans import jobs, reports, storage
 
 
 def _plan(df) -> str:
@@ -75,3 +75,20 @@ def test_median_orders_only_a_block_per_task(spark, data_dir):
     by_value = [w for w in windows if w.rsplit("], [", 1)[-1].startswith("_h#")]
     assert by_value
     assert all("_blk" in w.rsplit("], [", 2)[-2] for w in by_value)
+
+
+@pytest.mark.parametrize("name", ["user_restaurant_city_mismatch", "courier_demand_peaks", "cancellations_by_courier_load"])
+def test_orders_are_not_shuffled_by_restaurant(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin [restaurant_id" in final and "SortMergeJoin [restaurant_id" not in final
+
+
+def test_active_users_and_orders_per_user_share_their_totals(spark, data_dir, scratch_dir):
+    orders = jobs.TableSource(spark, f"{data_dir}/sf0.001").orders()
+    results = {r[0]: r for r in reports.activity_results(orders, scratch_dir)}
+    storage.write_once(spark, f"{scratch_dir}/_week_totals", results["_week_totals"][1])
+    for name in ("wau", "orders_per_user_weekly"):
+        _, build, after = results[name]
+        assert after == ["_week_totals"] and "delivery_orders" not in _plan(build())
