@@ -32,25 +32,52 @@ _SYMBOLS = b"#*$%&|<>"
 _SEPARATORS = [c.encode() for c in "|»›·•"]
 _SENTENCE_ENDS = tuple(c.encode() for c in ".!?:;…。！？।؟")
 _CLOSERS = b"\"')]"
-#: Phrases that mark a line as boilerplate, in lower case.
+#: Phrases that mark a line as boilerplate, in lower case: English, French, German and Spanish.
 _BOILERPLATE = [
-    b"all rights reserved",
-    b"click here",
-    b"cookie policy",
-    b"cookie settings",
-    b"enable javascript",
-    b"licensed under",
-    b"lorem ipsum",
-    b"powered by",
-    b"privacy policy",
-    b"read more",
-    b"released under the",
-    b"sign up for",
-    b"subscribe to our",
-    b"terms of service",
-    b"terms of use",
-    b"this work is licensed under",
-    b"we use cookies",
+    phrase.encode()
+    for phrase in [
+        "all rights reserved",
+        "click here",
+        "cookie policy",
+        "cookie settings",
+        "enable javascript",
+        "licensed under",
+        "lorem ipsum",
+        "powered by",
+        "privacy policy",
+        "read more",
+        "released under the",
+        "sign up for",
+        "subscribe to our",
+        "terms of service",
+        "terms of use",
+        "this work is licensed under",
+        "we use cookies",
+        "cliquez ici",
+        "conditions d'utilisation",
+        "en savoir plus",
+        "inscrivez-vous à",
+        "lire la suite",
+        "mentions légales",
+        "nous utilisons des cookies",
+        "politique de confidentialité",
+        "tous droits réservés",
+        "alle rechte vorbehalten",
+        "allgemeine geschäftsbedingungen",
+        "hier klicken",
+        "jetzt weiterlesen",
+        "melden sie sich für",
+        "unsere datenschutzerklärung",
+        "wir verwenden cookies",
+        "aviso legal",
+        "condiciones de uso",
+        "haga clic aquí",
+        "leer más",
+        "política de privacidad",
+        "suscríbase a",
+        "todos los derechos reservados",
+        "utilizamos cookies",
+    ]
 ]
 #: Part of a line's words that such phrases must make up.
 _BOILERPLATE_SHARE = 0.25
