@@ -1,28 +1,15 @@
-WITH base AS (
-  SELECT o.order_id, o.user_id, a.ab_group, o.created_ts,
-    CAST((CASE WHEN date_diff('microsecond', o.created_ts, o.assigned_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000 END) AS DOUBLE) / 100 AS assign_minutes,
-    o.assigned_ts,
-    CASE WHEN o.status = 'delivered' THEN CAST((CASE WHEN date_diff('microsecond', o.created_ts, o.delivered_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000 END) AS DOUBLE) / 100 END AS delivery_minutes,
-    o.delivered_ts, o.canceled_ts, o.total_amount, o.delivery_fee, o.promo_discount,
-    CAST(CASE WHEN o.promo_discount > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_promo,
-    o.total_amount + o.delivery_fee - o.promo_discount AS order_gmv,
-    o.status,
-    (CASE WHEN date_diff('microsecond', o.created_ts, o.assigned_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000 END) AS assign_h,
-    CASE WHEN o.status = 'delivered' THEN (CASE WHEN date_diff('microsecond', o.created_ts, o.delivered_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000 END) END AS delivery_h
-  FROM delivery_orders AS o JOIN ab_assignments AS a ON o.user_id = a.user_id),
-m AS (
-  SELECT ab_group, count(DISTINCT user_id) AS users_with_orders, count(*) AS created_orders,
-    count(*) FILTER (WHERE status = 'delivered') AS orders_delivered,
-    count(*) FILTER (WHERE status = 'canceled') AS orders_canceled,
-    sum(order_gmv) AS gmv, count(order_gmv) AS gmv_rows,
-    count(*) FILTER (WHERE is_promo = 1) AS orders_with_promo,
-    sum(assign_h) AS assign_s, count(assign_h) AS assign_n,
-    sum(delivery_h) AS delivery_s, count(delivery_h) AS delivery_n
-  FROM base GROUP BY ab_group)
-SELECT ab_group, users_with_orders, created_orders, orders_delivered, orders_canceled,
-  orders_delivered / created_orders AS delivered_rate, orders_canceled / created_orders AS cancel_rate,
-  CAST(gmv AS DOUBLE) AS total_gmv, orders_with_promo, (CASE WHEN CAST(created_orders AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(orders_with_promo AS HUGEINT)) * sign(CAST(created_orders AS HUGEINT)) * ((2 * abs(CAST(orders_with_promo AS HUGEINT)) * 10000 + abs(CAST(created_orders AS HUGEINT))) // (2 * abs(CAST(created_orders AS HUGEINT)))) END)::DOUBLE / 10000 AS promo_orders_share,
-  (CASE WHEN CAST(100 * gmv_rows AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(CAST((gmv) * 100 AS HUGEINT) AS HUGEINT)) * sign(CAST(100 * gmv_rows AS HUGEINT)) * ((2 * abs(CAST(CAST((gmv) * 100 AS HUGEINT) AS HUGEINT)) * 100 + abs(CAST(100 * gmv_rows AS HUGEINT))) // (2 * abs(CAST(100 * gmv_rows AS HUGEINT)))) END)::DOUBLE / 100 AS aov,
-  (CASE WHEN CAST(100 * assign_n AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(assign_s AS HUGEINT)) * sign(CAST(100 * assign_n AS HUGEINT)) * ((2 * abs(CAST(assign_s AS HUGEINT)) * 100 + abs(CAST(100 * assign_n AS HUGEINT))) // (2 * abs(CAST(100 * assign_n AS HUGEINT)))) END)::DOUBLE / 100 AS avg_assign_minutes,
-  (CASE WHEN CAST(100 * delivery_n AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(delivery_s AS HUGEINT)) * sign(CAST(100 * delivery_n AS HUGEINT)) * ((2 * abs(CAST(delivery_s AS HUGEINT)) * 100 + abs(CAST(100 * delivery_n AS HUGEINT))) // (2 * abs(CAST(100 * delivery_n AS HUGEINT)))) END)::DOUBLE / 100 AS avg_delivery_minutes
-FROM m
+WITH paired AS (
+  SELECT ab_group, user_id, status = 'delivered' AS is_delivered, status = 'canceled' AS is_canceled, promo_discount > 0 AS has_promo,
+    100 * (total_amount + delivery_fee - promo_discount) AS cents,
+    round(date_diff('microsecond', created_ts, assigned_ts) / 600000) AS until_assigned,
+    round(date_diff('microsecond', created_ts, delivered_ts) / 600000) AS until_delivered
+  FROM (SELECT user_id, ab_group FROM ab_assignments) JOIN delivery_orders USING (user_id))
+SELECT ab_group, count(DISTINCT user_id) AS users_with_orders, count(*) AS created_orders,
+  count_if(is_delivered) AS orders_delivered, count_if(is_canceled) AS orders_canceled,
+  count_if(is_delivered) / count(*) AS delivered_rate, count_if(is_canceled) / count(*) AS cancel_rate,
+  sum(cents)::DOUBLE / 100 AS total_gmv,
+  count_if(has_promo) AS orders_with_promo, round(10000 * count_if(has_promo) / count(*)) / 10000 AS promo_orders_share,
+  round(sum(cents) / count(cents)) / 100 AS aov,
+  round(avg(until_assigned)) / 100 AS avg_assign_minutes,
+  round(avg(until_delivered) FILTER (is_delivered)) / 100 AS avg_delivery_minutes
+FROM paired GROUP BY ab_group

@@ -1,33 +1,18 @@
-WITH base AS (
-  SELECT o.order_id, o.user_id, a.ab_group, o.created_ts,
-    CAST((CASE WHEN date_diff('microsecond', o.created_ts, o.assigned_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000 END) AS DOUBLE) / 100 AS assign_minutes,
-    o.assigned_ts,
-    CASE WHEN o.status = 'delivered' THEN CAST((CASE WHEN date_diff('microsecond', o.created_ts, o.delivered_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000 END) AS DOUBLE) / 100 END AS delivery_minutes,
-    o.delivered_ts, o.canceled_ts, o.total_amount, o.delivery_fee, o.promo_discount,
-    CAST(CASE WHEN o.promo_discount > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_promo,
-    o.total_amount + o.delivery_fee - o.promo_discount AS order_gmv,
-    o.status,
-    (CASE WHEN date_diff('microsecond', o.created_ts, o.assigned_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000 END) AS assign_h,
-    CASE WHEN o.status = 'delivered' THEN (CASE WHEN date_diff('microsecond', o.created_ts, o.delivered_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000 END) END AS delivery_h
-  FROM delivery_orders AS o JOIN ab_assignments AS a ON o.user_id = a.user_id),
-m AS (
-  SELECT ab_group, count(DISTINCT user_id) AS users_with_orders, count(*) AS created_orders,
-    count(*) FILTER (WHERE status = 'delivered') AS orders_delivered,
-    count(*) FILTER (WHERE status = 'canceled') AS orders_canceled,
-    sum(order_gmv) AS gmv, count(order_gmv) AS gmv_rows,
-    count(*) FILTER (WHERE is_promo = 1) AS orders_with_promo,
-    sum(assign_h) AS assign_s, count(assign_h) AS assign_n,
-    sum(delivery_h) AS delivery_s, count(delivery_h) AS delivery_n
-  FROM base GROUP BY ab_group),
-x AS (SELECT created_orders AS n, orders_delivered AS d, orders_canceled AS c, (CASE WHEN delivery_n = 0 THEN NULL ELSE sign(delivery_s) * ((2 * abs(delivery_s) + delivery_n) // (2 * delivery_n)) END) AS h FROM m WHERE ab_group = 'A'),
-y AS (SELECT created_orders AS n, orders_delivered AS d, orders_canceled AS c, (CASE WHEN delivery_n = 0 THEN NULL ELSE sign(delivery_s) * ((2 * abs(delivery_s) + delivery_n) // (2 * delivery_n)) END) AS h FROM m WHERE ab_group = 'B')
-SELECT (CASE WHEN CAST(x.n AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(x.d AS HUGEINT)) * sign(CAST(x.n AS HUGEINT)) * ((2 * abs(CAST(x.d AS HUGEINT)) * 10000 + abs(CAST(x.n AS HUGEINT))) // (2 * abs(CAST(x.n AS HUGEINT)))) END)::DOUBLE / 10000 AS delivered_rate,
-  (CASE WHEN CAST(x.n * y.n AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(y.d * x.n - x.d * y.n AS HUGEINT)) * sign(CAST(x.n * y.n AS HUGEINT)) * ((2 * abs(CAST(y.d * x.n - x.d * y.n AS HUGEINT)) * 1000 + abs(CAST(x.n * y.n AS HUGEINT))) // (2 * abs(CAST(x.n * y.n AS HUGEINT)))) END)::DOUBLE / 1000 AS diff_abs_delivered,
-  (CASE WHEN CAST(y.n * x.d AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(100 * (y.d * x.n - x.d * y.n) AS HUGEINT)) * sign(CAST(y.n * x.d AS HUGEINT)) * ((2 * abs(CAST(100 * (y.d * x.n - x.d * y.n) AS HUGEINT)) * 1000 + abs(CAST(y.n * x.d AS HUGEINT))) // (2 * abs(CAST(y.n * x.d AS HUGEINT)))) END)::DOUBLE / 1000 AS diff_pct_delivered,
-  (CASE WHEN CAST(x.n AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(x.c AS HUGEINT)) * sign(CAST(x.n AS HUGEINT)) * ((2 * abs(CAST(x.c AS HUGEINT)) * 10000 + abs(CAST(x.n AS HUGEINT))) // (2 * abs(CAST(x.n AS HUGEINT)))) END)::DOUBLE / 10000 AS cancel_rate,
-  (CASE WHEN CAST(x.n * y.n AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(y.c * x.n - x.c * y.n AS HUGEINT)) * sign(CAST(x.n * y.n AS HUGEINT)) * ((2 * abs(CAST(y.c * x.n - x.c * y.n AS HUGEINT)) * 1000 + abs(CAST(x.n * y.n AS HUGEINT))) // (2 * abs(CAST(x.n * y.n AS HUGEINT)))) END)::DOUBLE / 1000 AS diff_abs_cancel,
-  (CASE WHEN CAST(y.n * x.c AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(100 * (y.c * x.n - x.c * y.n) AS HUGEINT)) * sign(CAST(y.n * x.c AS HUGEINT)) * ((2 * abs(CAST(100 * (y.c * x.n - x.c * y.n) AS HUGEINT)) * 1000 + abs(CAST(y.n * x.c AS HUGEINT))) // (2 * abs(CAST(y.n * x.c AS HUGEINT)))) END)::DOUBLE / 1000 AS diff_pct_cancel,
-  (CASE WHEN CAST(100 AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(x.h AS HUGEINT)) * sign(CAST(100 AS HUGEINT)) * ((2 * abs(CAST(x.h AS HUGEINT)) * 10000 + abs(CAST(100 AS HUGEINT))) // (2 * abs(CAST(100 AS HUGEINT)))) END)::DOUBLE / 10000 AS avg_delivery_minutes,
-  (CASE WHEN CAST(100 AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(y.h - x.h AS HUGEINT)) * sign(CAST(100 AS HUGEINT)) * ((2 * abs(CAST(y.h - x.h AS HUGEINT)) * 1000 + abs(CAST(100 AS HUGEINT))) // (2 * abs(CAST(100 AS HUGEINT)))) END)::DOUBLE / 1000 AS diff_abs_delivery_minutes,
-  (CASE WHEN CAST(x.h AS HUGEINT) = 0 THEN NULL ELSE sign(CAST(100 * (y.h - x.h) AS HUGEINT)) * sign(CAST(x.h AS HUGEINT)) * ((2 * abs(CAST(100 * (y.h - x.h) AS HUGEINT)) * 1000 + abs(CAST(x.h AS HUGEINT))) // (2 * abs(CAST(x.h AS HUGEINT)))) END)::DOUBLE / 1000 AS diff_pct_delivery_minutes
-FROM x, y
+-- Everything is a whole number until its one rounding: counts, and mean minutes in hundredths.
+WITH counted AS (
+  SELECT count_if(ab_group = 'A') AS n_a, count_if(ab_group = 'B') AS n_b,
+    count_if(ab_group = 'A' AND status = 'delivered') AS done_a, count_if(ab_group = 'B' AND status = 'delivered') AS done_b,
+    count_if(ab_group = 'A' AND status = 'canceled') AS lost_a, count_if(ab_group = 'B' AND status = 'canceled') AS lost_b,
+    round(avg(round(date_diff('microsecond', created_ts, delivered_ts) / 600000)) FILTER (ab_group = 'A' AND status = 'delivered')) AS time_a,
+    round(avg(round(date_diff('microsecond', created_ts, delivered_ts) / 600000)) FILTER (ab_group = 'B' AND status = 'delivered')) AS time_b
+  FROM delivery_orders JOIN ab_assignments USING (user_id))
+SELECT round(10000 * done_a / n_a) / 10000 AS delivered_rate,
+  round(1000 * (done_b * n_a - done_a * n_b) / (n_a * n_b)) / 1000 AS diff_abs_delivered,
+  round(100000 * (done_b * n_a - done_a * n_b) / nullif(done_a * n_b, 0)) / 1000 AS diff_pct_delivered,
+  round(10000 * lost_a / n_a) / 10000 AS cancel_rate,
+  round(1000 * (lost_b * n_a - lost_a * n_b) / (n_a * n_b)) / 1000 AS diff_abs_cancel,
+  round(100000 * (lost_b * n_a - lost_a * n_b) / nullif(lost_a * n_b, 0)) / 1000 AS diff_pct_cancel,
+  time_a / 100 AS avg_delivery_minutes,
+  round(10 * (time_b - time_a)) / 1000 AS diff_abs_delivery_minutes,
+  round(100000 * (time_b - time_a) / nullif(time_a, 0)) / 1000 AS diff_pct_delivery_minutes
+FROM counted WHERE n_a > 0 AND n_b > 0

@@ -1,14 +1,7 @@
-WITH base AS (
-  SELECT o.order_id, o.user_id, a.ab_group, o.created_ts,
-    CAST((CASE WHEN date_diff('microsecond', o.created_ts, o.assigned_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000 END) AS DOUBLE) / 100 AS assign_minutes,
-    o.assigned_ts,
-    CASE WHEN o.status = 'delivered' THEN CAST((CASE WHEN date_diff('microsecond', o.created_ts, o.delivered_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000 END) AS DOUBLE) / 100 END AS delivery_minutes,
-    o.delivered_ts, o.canceled_ts, o.total_amount, o.delivery_fee, o.promo_discount,
-    CAST(CASE WHEN o.promo_discount > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_promo,
-    o.total_amount + o.delivery_fee - o.promo_discount AS order_gmv,
-    o.status,
-    (CASE WHEN date_diff('microsecond', o.created_ts, o.assigned_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.assigned_ts) + 300000) // 600000 END) AS assign_h,
-    CASE WHEN o.status = 'delivered' THEN (CASE WHEN date_diff('microsecond', o.created_ts, o.delivered_ts) < 0 THEN -((-date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000) ELSE (date_diff('microsecond', o.created_ts, o.delivered_ts) + 300000) // 600000 END) END AS delivery_h
-  FROM delivery_orders AS o JOIN ab_assignments AS a ON o.user_id = a.user_id)
-SELECT order_id, user_id, ab_group, created_ts, assign_minutes, assigned_ts, delivery_minutes, delivered_ts, canceled_ts,
-  total_amount, delivery_fee, promo_discount, is_promo, order_gmv, status FROM base
+-- Times in minutes are rounded from microseconds: 600,000 are a hundredth of a minute.
+SELECT order_id, user_id, ab_group, created_ts,
+  round(date_diff('microsecond', created_ts, assigned_ts) / 600000) / 100 AS assign_minutes, assigned_ts,
+  CASE status WHEN 'delivered' THEN round(date_diff('microsecond', created_ts, delivered_ts) / 600000) / 100 END AS delivery_minutes, delivered_ts,
+  canceled_ts, total_amount, delivery_fee, promo_discount, coalesce(promo_discount > 0, false)::INTEGER AS is_promo,
+  total_amount + delivery_fee - promo_discount AS order_gmv, status
+FROM (SELECT user_id, ab_group FROM ab_assignments) JOIN delivery_orders USING (user_id)
