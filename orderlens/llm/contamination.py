@@ -8,14 +8,17 @@ that no item contains reset the automaton, so only the runs of known words in
 between are walked.
 
 The automaton of a block of items is built on Spark's driver and broadcast; a
-block holds at most ``block_words`` words, and further blocks are taken in
-further passes over the texts, with the hits so far checkpointed in between.
+block holds at most ``block_words`` words. If the items need several blocks, the
+texts are screened first, by hashes of the items' windows: 8 bytes for each word
+of the items, and their vocabulary. Only texts that share a hash, few as a rule,
+then pass through the automata, one after another.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from itertools import repeat
 
@@ -172,6 +175,44 @@ def _blocks(items: DataFrame, key: str, text: str, block_words: int, window: int
     return [pieces.where(place == i) for i in range(count)]
 
 
+def _run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    hashes = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for i in range(size if len(hashes) else 0):
+        hashes = (hashes ^ codes[i : i + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+@dataclass
+class WindowScreen:
+    """Tells which texts may hold a window of some item, or a whole item that is shorter."""
+
+    vocabulary: dict[bytes, int]
+    #: Sorted hashes by the number of words that they stand for.
+    hashes: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, items: Iterable[list[bytes]], window: int) -> WindowScreen:
+        vocabulary: dict[bytes, int] = {}
+        found = defaultdict(list)
+        for words in items:
+            codes = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.uint64)
+            size = min(window, len(words))
+            if size:
+                found[size].append(_run_hashes(codes, size))
+        return cls(vocabulary, {size: np.unique(np.concatenate(parts)) for size, parts in found.items()})
+
+    def may_hit(self, words: list[bytes]) -> bool:
+        codes = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
+        unknown = np.concatenate(([0], np.cumsum(codes == 0)))
+        for size, known in self.hashes.items():
+            runs = _run_hashes(codes, size)[unknown[size:] == unknown[:-size]] if len(words) >= size else codes[:0]
+            if len(runs) and (known[np.searchsorted(known, runs) % len(known)] == runs).any():
+                return True
+        return False
+
+
 def mark_contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -191,8 +232,21 @@ def mark_contamination(
     """
     base_dir(docs.sparkSession)
     ddl = "n_words long, hit_spans array<struct<start: long, end: long>>, hit_items array<string>"
-    marked = docs
-    for number, block in enumerate(_blocks(items, item_key, item_text, block_words, window)):
+    marked, clean = docs, None
+    blocks = _blocks(items, item_key, item_text, block_words, window)
+    if len(blocks) > 1:
+        every = (list(map(bytes, r["words"])) for block in blocks for r in block.toLocalIterator())
+        screen = docs.sparkSession.sparkContext.broadcast(WindowScreen.of(every, window))
+
+        def look(texts: pa.Array) -> list:
+            """Texts that may be hit have no spans yet, all others an empty list."""
+            split = [words_of(t) for t in utf8(texts)]
+            nothing = [None if screen.value.may_hit(words) else [] for words in split]
+            return [[len(words) for words in split], nothing, nothing]
+
+        screened = append_columns(docs, ddl, [text], look)
+        clean, marked = screened.where("hit_spans IS NOT NULL"), screened.where("hit_spans IS NULL").checkpoint()
+    for number, block in enumerate(blocks):
         rows = [(r["item"], list(map(bytes, r["words"]))) for r in block.toLocalIterator()]
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton.of(rows, window))
 
@@ -211,7 +265,7 @@ def mark_contamination(
         if number:
             marked = marked.checkpoint()
         marked = append_columns(marked, ddl, [text] + ["hit_spans", "hit_items"] * bool(number), compute)
-    return marked
+    return marked if clean is None else marked.unionByName(clean)
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -1,6 +1,6 @@
 import random
 
-from orderlens.llm.contamination import SuffixAutomaton, mark_contamination, remove_contamination, words_of
+from orderlens.llm.contamination import SuffixAutomaton, WindowScreen, mark_contamination, remove_contamination, words_of
 from tests.llm.helpers import odd_documents
 
 
@@ -24,12 +24,14 @@ def test_automaton_equals_window_by_window_search():
         words, window = rng.choices([*letters, b"z"], k=rng.randint(0, 25)), rng.randint(1, 5)
         spans, names = SuffixAutomaton.of(items, window).hits(words)
         assert (sum(b - a for a, b in spans), names) == slow_hits(items, words, window)
+        assert WindowScreen.of([i for _, i in items], window).may_hit(words) == bool(spans)
 
 
 def test_blocks_of_items_give_the_same_hits(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcd", k=60)) for _ in range(20)]
     items = spark.createDataFrame([(i, t[:80]) for i, t in enumerate(texts)], "item_id long, text string")
+    texts += [" ".join(rng.choices("abcdwxyz", k=60)) for _ in range(20)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = [
         {r.doc_id: (r.n_words, r.hit_spans, r.hit_items) for r in mark_contamination(docs, items, block_words=n).collect()}
