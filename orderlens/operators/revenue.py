@@ -16,7 +16,7 @@ is set, whatever the status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
@@ -198,3 +198,48 @@ def revenue_cube(changes: DataFrame) -> DataFrame:
         to_double(F.col("_cents") / 100).alias("net_gmv"),
         (rounded_ratio("_cents", "orders", 0) / 100).alias("aov"),
     )
+
+
+def revenue_change_drivers(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per city and month: the change of net revenue against the month before,
+    split into the effects of more users, more orders per user and larger orders.
+
+    ``orders`` has one row per order and ``restaurants`` one per id; orders of
+    null or unlisted restaurants make up a city of their own, null. Revenue is
+    the product of the three factors, so the logarithms of their changes add up
+    to that of revenue, and each takes its share of the change (the logarithmic
+    mean Divisia method). Cities without orders in the month before have no row.
+    """
+    known = orders.where(_delivered() & F.col("user_id").isNotNull())
+    net = money_cents("total_amount") - F.coalesce(money_cents("promo_discount"), F.lit(0))
+    months = (
+        known.join(restaurants.select("restaurant_id", "city"), "restaurant_id", "left")
+        .groupBy("city", month_label("created_ts").alias("month"))
+        .agg(F.sum(net).alias("cents"), F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("users"))
+    )
+    factors = F.struct(
+        "month",
+        (to_double("cents") / 100).alias("net"),
+        F.col("users").cast("double").alias("users"),
+        (F.col("orders") / F.col("users")).alias("frequency"),
+        (to_double("cents") / 100 / F.col("orders")).alias("value"),
+    )
+    # One row per month of a city.
+    before = F.lag("now").over(Window.partitionBy("city").orderBy("month"))
+    compared = months.select("city", "month", factors.alias("now")).withColumn("before", before)
+    compared = compared.where(F.col("before.month") == F.add_months("month", -1))
+    now, then = F.col("now.net"), F.col("before.net")
+    weight = F.when((now > 0) & (then > 0), F.when(now == then, now).otherwise((now - then) / F.log(now / then)))
+
+    def effect(factor: str) -> Column:
+        return weight * F.log(F.col(f"now.{factor}") / F.col(f"before.{factor}"))
+
+    return compared.select(
+        "city",
+        "month",
+        now.alias("net_gmv"),
+        (now - then).alias("change"),
+        effect("users").alias("users_effect"),
+        effect("frequency").alias("frequency_effect"),
+        effect("value").alias("order_value_effect"),
+    )

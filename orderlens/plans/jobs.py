@@ -220,6 +220,11 @@ def monthly_arpu_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.monthly_arpu_by_city(s.orders(), s.restaurants())
 
 
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _src(spark, tables_dir)
+    return revenue.revenue_change_drivers(versions.deduplicate_orders(s.orders()), core_restaurants(s))
+
+
 # Delivery operations.
 
 
