@@ -47,13 +47,14 @@ def test_planted_breaks_are_found_and_weekly_patterns_are_none(spark):
 
 def test_levels_hold_all_orders(spark, data_dir):
     """The levels' means times their days add up to each city's orders."""
-    source = jobs.TableSource(spark, f"{data_dir}/sf0.01")
+    source = jobs.TableSource(spark, f"{data_dir}/sf0.1")
     orders = versions.deduplicate_orders(source.orders())
     counted = {r.city: r["count"] for r in quality.in_normal_cities(orders, source.restaurants()).groupBy("city").count().collect()}
     first, last = (r.date() for r in orders.selectExpr("min(created_ts)", "max(created_ts)").first())
     by_city: dict[str, list] = {}
     for r in jobs.city_order_breaks(spark, source.folder).orderBy("city", "break_date").collect():
         by_city.setdefault(r.city, []).append(r)
+    assert by_city
     for city, found in by_city.items():
         edges = [first, *[r.break_date for r in found], last + dt.timedelta(days=1)]
         means = [found[0].orders_before, *[r.orders_after for r in found]]
