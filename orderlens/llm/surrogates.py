@@ -104,8 +104,13 @@ _SEARCHES = [
 _VOWELS = {"LATIN": "aeiou", "CYRILLIC": "аеиоу", "GREEK": "αειο"}
 _CONSONANTS = {"LATIN": "bdfgklmnprstv", "CYRILLIC": "бвгдзклмнпрст", "GREEK": "βγδκλμνπρστ"}
 _ENDINGS = {
-    ("LATIN", "f"): "a", ("LATIN", "m"): "o", ("CYRILLIC", "f"): "а", ("CYRILLIC", "m"): "в", ("GREEK", "f"): "α", ("GREEK", "m"): "ος",
-}
+    ("LATIN", "f"): "a",
+    ("LATIN", "m"): "o",
+    ("CYRILLIC", "f"): "а",
+    ("CYRILLIC", "m"): "в",
+    ("GREEK", "f"): "α",
+    ("GREEK", "m"): "ος",
+}
 
 
 def _draws(key: bytes, *what: object) -> Iterator[int]:
