@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import ascii_letters
 from uuid import uuid4
 
 import numpy as np
@@ -39,9 +41,15 @@ BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 23
 #: Words whose ids a worker remembers, and the longest of them.
 REMEMBERED, LONGEST = 1 << 19, 64
-#: Where a word ends and the punctuation after it begins.
-STOPS = re.compile(rb"(?<=[a-z])(?=[.,;:!?]+(?:\s|$))")
 SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+#: What a byte of a text can be. Bytes of other than ASCII characters are FOREIGN.
+FOREIGN, SPACE, LETTER, SIGN, APOSTROPHE = range(5)
+KINDS = np.repeat(np.array([SIGN, FOREIGN], np.uint8), 128)
+KINDS[list(b" \t\n\v\f\r")] = SPACE
+KINDS[list(ascii_letters.encode())] = LETTER
+KINDS[ord("'")] = APOSTROPHE
+#: Bytes of texts that are split into words at once, unless one text has more.
+SPLIT_BYTES = 8 << 20
 #: Bytes of ids that a reading task returns at once.
 CHUNK = 8 << 20
 
@@ -132,23 +140,49 @@ def open_token_file(path: str) -> TokenFile:
     return TokenFile(system.open_input_file(inside))
 
 
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words of all ``texts``, and how many of them precede each text and the end.
+
+    Words end at white space and wherever letters (A to Z and those of
+    Latin-1) meet other ASCII characters. An apostrophe stays with the letters
+    after it, since tokenizers know endings such as ``'s``.
+    """
+    joined = np.frombuffer(bytearray(b"\n").join([b"", *texts, b""]).lower(), np.uint8)
+    kinds = KINDS[joined]
+    accented = np.flatnonzero(joined == 0xC3) + 1  # the second bytes of À to ÿ
+    accented = accented[(joined[accented] >= 0x80) & (joined[accented] < 0xC0) & (joined[accented] | 0x20 != 0xB7)]  # × and ÷
+    joined[accented[joined[accented] < 0x9F]] |= 0x20  # capitals; ß comes after them
+    kinds[accented] = kinds[accented - 1] = LETTER
+
+    before, here = kinds[:-1], kinds[1:]
+    starts = (before == SPACE) | ((before == LETTER) & (here >= SIGN)) | ((before == SIGN) & (here == LETTER))
+    inside = here != SPACE
+    offsets = np.flatnonzero(np.append(starts[inside], True))
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined[1:][inside])]
+    )
+    texts_at = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return words, np.searchsorted(np.flatnonzero(starts & inside), texts_at)
+
+
 class _WordIds(dict):
     """Ids of lower-case words as 32-bit numbers. Frequent words are encoded once."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text, None)]
+        self.letters = {n: "".join(part for part, _ in split(chr(n))) for n in range(0xDF, 0x100)}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if word.isalpha():  # a to z: nothing to normalise or to split
             found = [token.id for token in self.merge(text)]
         elif SMALL_LETTERS.fullmatch(text):  # nothing to normalise
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-            found = [token.id for part, _ in parts for token in self.merge(part)]
+            found = [token.id for token in self.merge(text.translate(self.letters))]
         else:
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        ids = np.array(found, "<u4").tobytes()
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -156,20 +190,50 @@ class _WordIds(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: bytes, words_apart: bool) -> Callable[[bytes], np.ndarray]:
-    tokenizer = Tokenizer.from_buffer(definition)
-    special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-    known = _WordIds(tokenizer)
+class _Encoder:
+    """Gives the ids of texts. With ``words_apart``, every different word of many texts is looked up once."""
+
+    def __init__(self, definition: bytes, words_apart: bool):
+        self.tokenizer, self.words_apart = Tokenizer.from_buffer(definition), words_apart
+        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = _WordIds(self.tokenizer)
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text, in order."""
+        waiting, size = [], 0
+        for text in texts:
+            small = text.lower()
+            if text and (not self.words_apart or any(token in small for token in self.special)):
+                yield from self._by_words(waiting)
+                yield np.array(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, "<u4")
+                waiting, size = [], 0
+                continue
+            waiting.append(text)
+            size += len(text)
+            if size >= SPLIT_BYTES:
+                yield from self._by_words(waiting)
+                waiting, size = [], 0
+        yield from self._by_words(waiting)
+
+    def _by_words(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        if not texts:
+            return
+        words, firsts = split_words(texts)
+        different = words.dictionary_encode()
+        found = pa.array([self.known[word] for word in different.dictionary.to_pylist()], pa.large_binary())
+        _, offsets, ids = found.take(different.indices).buffers()
+        ids = np.frombuffer(ids or b"", "<u4")
+        bounds = np.frombuffer(offsets, np.int64)[firsts] // 4
+        for start, stop in pairwise(bounds.tolist()):
+            yield ids[start:stop]
 
-    def encode(text: bytes) -> np.ndarray:
-        small = text.lower()
-        if not words_apart or any(token in small for token in special):
-            return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, "<u4")
-        words = STOPS.sub(b" ", small).split()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
-    return encode
+@lru_cache(maxsize=2)
+def _encoder(definition: bytes, words_apart: bool) -> _Encoder:
+    return _Encoder(definition, words_apart)
 
 
 def write_token_ids(
@@ -187,8 +251,8 @@ def write_token_ids(
     alone. Rows with a null key come first. Repeated keys all stay, in an
     order that depends only on their texts. Other columns are ignored. Set
     ``words_apart`` if the tokenizer lower-cases texts, drops white space and
-    splits letters from punctuation: words are then encoded one by one and
-    remembered, with the same result.
+    splits letters from digits and punctuation: words are then encoded one by
+    one and remembered, with the same result.
 
     Tasks write files of their own below ``folder/ids`` and report them;
     ``folder/files`` lists those of the tasks that counted, in order. What a
@@ -217,11 +281,11 @@ def write_token_ids(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["task", "number", "file", "n_ids", "first_key"])
 
         for batch in batches:
-            for at, value in zip(batch.column(0), utf8(batch.column(1))):
+            texts = (value or b"" for value in utf8(batch.column(1)))
+            for at, ids in zip(batch.column(0), encode.encode_all(texts)):
                 if writer is None:
                     name = f"{task:06d}-{number:06d}-{attempt}.ids"
                     writer = TokenFileWriter(system.open_output_stream(f"{inside}/{name}"), bits, key_type)
-                ids = encode(value) if value else end[:0]
                 writer.add(at.as_py(), np.concatenate([ids, end]))
                 if writer.n_ids >= FILE_IDS:
                     yield finished()

@@ -13,6 +13,7 @@ from tests.llm.helpers import odd_documents
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = [*"aAéÉΣσçßÿ1 2\n\t'st.!\"\u0301\x1c\x85\u3000中İ\u212a", "<|endoftext|>", "<|ENDOFTEXT|>", "the.", "Don't"]
+SIGNS = [*"=<>\u0338’×÷ßÀÞþÿŸ—0#%|(_\x00\xa0\u0327", "'ll", "''re", "ve", "É", "ñ"]
 
 
 @given(st.integers(1, 32), st.data())
@@ -50,6 +51,27 @@ def test_words_encoded_apart_equal_the_whole_text(text):
     assert apart(text.encode()).tolist() == whole(text.encode()).tolist()
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*PIECES, *SIGNS]), max_size=12).map("".join), max_size=6), st.integers(1, 40))
+def test_texts_encoded_together_equal_each_alone(texts, most_bytes):
+    with open(WORDS, "rb") as file:
+        definition = file.read()
+    apart, whole = packed_ids._encoder(definition, True), packed_ids._encoder(definition, False)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(packed_ids, "SPLIT_BYTES", most_bytes)
+        together = [ids.tolist() for ids in apart.encode_all(text.encode() for text in texts)]
+    assert together == [whole(text.encode()).tolist() for text in texts]
+
+
+def test_words_are_encoded_once_whatever_stands_around_them(monkeypatch):
+    encoded, encode_word = [], packed_ids._WordIds.__missing__
+    monkeypatch.setattr(packed_ids._WordIds, "__missing__", lambda self, word: encoded.append(word.decode()) or encode_word(self, word))
+    with open(WORDS, "rb") as file:
+        encode = packed_ids._encoder.__wrapped__(file.read(), True)
+    encode("École, (école) ÉCOLE%% école2 road|road*** road's".encode())
+    assert sorted(encoded) == sorted(["école", ",", "(", ")", "%%", "2", "road", "|", "***", "'s"])
+
+
 def written(spark, folder: str, docs, **settings) -> list[tuple]:
     write_token_ids(docs, folder, WORDS, end_id=2, **settings)
     rows = read_token_ids(spark, folder).orderBy("start").collect()
