@@ -221,6 +221,7 @@ def mark_contamination(
     item_text: str = "text",
     window: int = WINDOW,
     block_words: int = BLOCK_WORDS,
+    cut: bool = False,
 ) -> DataFrame:
     """Append what the test items cover in each text of ``docs``.
 
@@ -228,7 +229,8 @@ def mark_contamination(
     ``[start, end)`` pairs, joined where they touch; ``hit_items``, the sorted
     keys of the items that occur. A null or empty text has no words and no
     hits. Items without a key or without words are left out; rows that share
-    a key are one item. Without items nothing is hit.
+    a key are one item. Without items nothing is hit. With ``cut``, the texts
+    come back without the covered passages; the new columns still describe them as they were.
     """
     base_dir(docs.sparkSession)
     ddl = "n_words long, hit_spans array<struct<start: long, end: long>>, hit_items array<string>"
@@ -249,10 +251,13 @@ def mark_contamination(
     for number, block in enumerate(blocks):
         rows = [(r["item"], list(map(bytes, r["words"]))) for r in block.toLocalIterator()]
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton.of(rows, window))
+        # Cutting in a step of its own would take a second Python process beside every running task.
+        cut_now = cut and number == len(blocks) - 1
 
-        def compute(texts: pa.Array, *earlier: pa.Array, shared=shared) -> list:
-            counts, spans, names = [], [], []
-            for i, words in enumerate(map(words_of, utf8(texts))):
+        def compute(texts: pa.Array, *earlier: pa.Array, shared=shared, cut_now=cut_now) -> list:
+            counts, spans, names, left = [], [], [], []
+            for i, t in enumerate(utf8(texts)):
+                words = words_of(t)
                 found, items = shared.value.hits(words)
                 if earlier:
                     found = _joined([*found, *((s["start"], s["end"]) for s in earlier[0][i].as_py())])
@@ -260,11 +265,14 @@ def mark_contamination(
                 counts.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in found])
                 names.append(sorted(items))
-            return [counts, spans, names]
+                if cut_now:
+                    left.append(without_spans(t, found) if found else t)
+            return [counts, spans, names] + [pa.array(left, pa.binary()).cast("string")] * cut_now
 
         if number:
             marked = marked.checkpoint()
-        marked = append_columns(marked, ddl, [text] + ["hit_spans", "hit_items"] * bool(number), compute)
+        new = f"{ddl}, `{text}` string" if cut_now else ddl
+        marked = append_columns(marked, new, [text] + ["hit_spans", "hit_items"] * bool(number), compute)
     return marked if clean is None else marked.unionByName(clean)
 
 
@@ -296,12 +304,6 @@ def remove_contamination(
     A document of which more than ``max_coverage`` of the words are covered is
     dropped as a whole. All other documents, those without words included, stay.
     """
-
-    def clean(texts: pa.Array, spans: pa.Array) -> list:
-        hits = ([(s["start"], s["end"]) for s in hit.as_py()] for hit in spans)
-        return [pa.array([without_spans(t, hit) if hit else t for t, hit in zip(utf8(texts), hits)], pa.binary()).cast("string")]
-
-    marked = mark_contamination(text_and_rest(docs, text), items, "text", window=window)
+    marked = mark_contamination(text_and_rest(docs, text), items, "text", window=window, cut=True)
     covered = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    kept = marked.where(covered <= F.lit(max_coverage) * F.col("n_words"))
-    return joined_again(append_columns(kept, "text string", ["text", "hit_spans"], clean), docs, text)
+    return joined_again(marked.where(covered <= F.lit(max_coverage) * F.col("n_words")), docs, text)

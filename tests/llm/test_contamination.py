@@ -49,6 +49,25 @@ def test_passage_is_cut_out_and_mostly_covered_documents_go(spark):
     assert left == {1: rows[0][1].replace(item[:-1], ""), 3: None}
 
 
+def test_texts_are_searched_and_cut_in_one_python_step(spark):
+    """Each further step in a row needs a Python process of its own beside every running task."""
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([("q", "b")], "item_id string, text string")
+    plan = remove_contamination(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_blocks_of_items_cut_the_same_passages(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcd", k=60)) for _ in range(20)]
+    items = spark.createDataFrame([(i, t[:80]) for i, t in enumerate(texts)], "item_id long, text string")
+    texts += [" ".join(rng.choices("abcdwxyz", k=60)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = [{r.doc_id: r.text for r in mark_contamination(docs, items, block_words=n, cut=True).collect()} for n in (10_000, 150)]
+    assert left[0] == left[1]
+    assert all(len(left[0][i]) <= len(texts[i]) - 79 for i in range(20))
+
+
 def test_odd_rows_and_no_items(spark):
     docs = odd_documents(spark, "n_words", "hit_items")
     items = spark.createDataFrame([("s", "short LINE")], "item_id string, text string")
