refresh_all_reports: add up activity and retention from one pass

Symptom: eleven activity and retention results each read the orders and gathered the users of every period anew.
Evidence: on 0.11 GB of tables, refresh_all_reports read 55.5 million rows, shuffled 555 MB and took 1,032 JVM CPU seconds a GB.
Fix: orders and users are counted once per day and day of first order; the results add up that small table, in which a user counts once per week and month.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1558 -> 1076 s, shuffle 5.92 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6603 -> 4385 s, shuffle 38.72 -> 25.42 GB, spill 0.00 -> 0.00 GB, read 46.10 -> 31.76 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1378 -> 1046 s, shuffle 5.47 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.16 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -20,16 +20,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
     calendar_date,
     money_cents,
-    month_text,
+    monday_week_label,
     monday_week_number,
+    month_label,
+    month_text,
     net_delivered_gmv,
     rounded_ratio,
+    service_week_label,
     to_double,
     year_text,
 )
@@ -63,9 +66,48 @@ def _with_period(orders: DataFrame, g: Grain, *extra: str) -> DataFrame:
     return orders.select(*g.columns(F.col("created_ts")), *extra)
 
 
-def period_totals(orders: DataFrame, grain: str | Grain = "day") -> DataFrame:
-    """Order rows (``_orders``) and distinct non-null users (``_users``) per period."""
+#: The first date of the period that a date falls in, for every kind of period that ``cohort_days`` counts users in.
+PERIOD_STARTS = {
+    "day": lambda day: day,
+    "week": lambda day: F.greatest(F.trunc(day, "week"), F.trunc(day, "year")),
+    "month": month_label,
+    "service_week": lambda day: F.date_add(service_week_label(day), 1),
+    "monday_week": monday_week_label,
+}
+
+
+def cohort_days(orders: DataFrame) -> DataFrame:
+    """Order rows and users per day (``day``), split by the day on which these users first ordered (``first_day``).
+
+    Results per day, week or month add these rows up instead of reading the
+    orders again. Distinct users add up because a user counts in
+    ``_week_users`` only on their first day with an order in that week, and so
+    on. Rows without a user count in ``_orders`` alone, under a null
+    ``first_day``.
+
+    Orders are combined per user and day before the window over a user's days,
+    so a very active user has one row per day there.
+    """
+    user_days = orders.groupBy("user_id", calendar_date("created_ts").alias("day")).agg(F.count(F.lit(1)).alias("_orders"))
+    so_far = Window.partitionBy("user_id").orderBy(F.col("day").asc_nulls_last())
+    known = F.col("user_id").isNotNull()
+    marked = user_days.select(
+        "day", "_orders", known.alias("_known"), F.min("day").over(so_far).alias("_first"), F.lag("day").over(so_far).alias("_before")
+    )
+    new_in = {name: F.coalesce(F.col("_before") < start(F.col("day")), F.lit(True)) for name, start in PERIOD_STARTS.items()}
+    return marked.groupBy(F.when(F.col("_known"), F.col("_first")).alias("first_day"), "day").agg(
+        F.sum("_orders").alias("_orders"), *[F.count_if(F.col("_known") & new).alias(f"_{name}_users") for name, new in new_in.items()]
+    )
+
+
+def period_totals(orders: DataFrame, grain: str | Grain = "day", days: DataFrame | None = None) -> DataFrame:
+    """Order rows (``_orders``) and distinct non-null users (``_users``) per
+    period; added up from ``days``, the orders' ``cohort_days``, where given."""
     g = _grain(grain)
+    if days is not None:
+        return days.groupBy(*g.columns(F.col("day"))).agg(
+            F.sum("_orders").alias("_orders"), F.sum(f"_{g.name}_users").alias("_users")
+        )
     totals = [F.count(F.lit(1)).alias("_orders"), F.count_distinct("user_id").alias("_users")]
     return _with_period(orders, g, "user_id").groupBy(*period_names(g)).agg(*totals)
 
@@ -104,10 +146,8 @@ def first_order_times(orders: DataFrame) -> DataFrame:
     )
 
 
-def new_vs_returning(orders: DataFrame, grain: str | Grain = "day") -> DataFrame:
-    """Active users per period split into ``new`` (the period of the user's
-    first order) and ``returning``; an empty class has no row."""
-    g = _grain(grain)
+def _active_and_new(orders: DataFrame, g: Grain) -> DataFrame:
+    """Distinct non-null users per period, and those of them whose first order falls in it."""
     keys = period_names(g)
     known = orders.where(F.col("user_id").isNotNull())
     active = _with_period(known, g, "user_id").groupBy(*keys).agg(F.count_distinct("user_id").alias("_active"))
@@ -117,14 +157,23 @@ def new_vs_returning(orders: DataFrame, grain: str | Grain = "day") -> DataFrame
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_new"))
     )
-    both = active.join(new, on=keys, how="left").select(
-        *keys,
-        F.coalesce("_new", F.lit(0)).alias("_new"),
-        (F.col("_active") - F.coalesce("_new", F.lit(0))).alias("_returning"),
-    )
+    return active.join(new, on=keys, how="left").select(*keys, "_active", F.coalesce("_new", F.lit(0)).alias("_new"))
+
+
+def new_vs_returning(orders: DataFrame, grain: str | Grain = "day", days: DataFrame | None = None) -> DataFrame:
+    """Active users per period split into ``new`` (the period of the user's
+    first order) and ``returning``; an empty class has no row. Added up from
+    ``days``, the orders' ``cohort_days``, where given."""
+    g = _grain(grain)
+    keys = period_names(g)
+    if days is None:
+        both = _active_and_new(orders, g)
+    else:
+        first = F.when(F.col("day") == F.col("first_day"), F.col("_day_users")).otherwise(F.lit(0))
+        both = days.groupBy(*g.columns(F.col("day"))).agg(F.sum(f"_{g.name}_users").alias("_active"), F.sum(first).alias("_new"))
     classes = F.array(
         F.struct(F.lit("new").alias("user_type"), F.col("_new").alias("users_count")),
-        F.struct(F.lit("returning").alias("user_type"), F.col("_returning").alias("users_count")),
+        F.struct(F.lit("returning").alias("user_type"), (F.col("_active") - F.col("_new")).alias("users_count")),
     )
     return (
         both.select(*keys, F.inline(classes))

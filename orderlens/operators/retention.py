@@ -52,17 +52,30 @@ def _activity_with_cohort(orders: DataFrame, label: Callable[[Column], Column])
     return pairs.withColumn("cohort", F.min("period").over(Window.partitionBy("user_id")))
 
 
-def day_n_retention(orders: DataFrame, days: tuple[int, ...] = (1, 7)) -> DataFrame:
+def _users_by_cohort(orders: DataFrame, bucket: str, cohort_days: DataFrame | None) -> DataFrame:
+    """Rows of ``cohort``, ``period`` and ``users``, to be added up per cohort
+    and period; from the orders' ``cohort_days`` (see ``activity``) where given."""
+    label = calendar_date if bucket == "day" else BUCKETS[bucket][0]
+    if cohort_days is None:
+        return _activity_with_cohort(orders, label).select("cohort", "period", F.lit(1).alias("users"))
+    return cohort_days.where(F.col("_day_users") > 0).select(
+        label(F.col("first_day")).alias("cohort"), label(F.col("day")).alias("period"), F.col(f"_{bucket}_users").alias("users")
+    )
+
+
+def day_n_retention(orders: DataFrame, days: tuple[int, ...] = (1, 7), cohort_days: DataFrame | None = None) -> DataFrame:
     """Per daily cohort: its size and, for each offset ``n`` in ``days``, the
     share of its users with an order exactly ``n`` calendar days after the
     cohort date (3 places). Young cohorts show 0."""
-    activity = _activity_with_cohort(orders, calendar_date).withColumn(
-        "offset", F.datediff("period", "cohort")
-    )
+    activity = _users_by_cohort(orders, "day", cohort_days).withColumn("offset", F.datediff("period", "cohort"))
     wanted = activity.where(F.col("offset").isin(0, *days))
+
+    def users_after(n: int) -> Column:
+        return F.sum(F.when(F.col("offset") == n, F.col("users")).otherwise(F.lit(0)))
+
     agg = wanted.groupBy(F.col("cohort").alias("first_time_order")).agg(
-        F.count_if(F.col("offset") == 0).alias("cohort_size"),
-        *[F.count_if(F.col("offset") == n).alias(f"_d{n}") for n in days],
+        users_after(0).alias("cohort_size"),
+        *[users_after(n).alias(f"_d{n}") for n in days],
     )
     return agg.select(
         "first_time_order",
@@ -71,8 +84,8 @@ def day_n_retention(orders: DataFrame, days: tuple[int, ...] = (1, 7)) -> DataFr
     )
 
 
-def retention_d1_d7(orders: DataFrame) -> DataFrame:
-    return day_n_retention(orders, (1, 7))
+def retention_d1_d7(orders: DataFrame, cohort_days: DataFrame | None = None) -> DataFrame:
+    return day_n_retention(orders, (1, 7), cohort_days)
 
 
 def _weeks_between(cohort: Column, period: Column) -> Column:
@@ -91,19 +104,18 @@ BUCKETS = {
 }
 
 
-def retention_matrix(orders: DataFrame, bucket: str = "service_week") -> DataFrame:
+def retention_matrix(orders: DataFrame, bucket: str = "service_week", cohort_days: DataFrame | None = None) -> DataFrame:
     """Sparse cohort-by-offset retention matrix.
 
     One row per cohort and offset with activity: the cohort's distinct users
     active in that period and their share of the cohort (3 places). Offset 0
     is always 1.0; empty cells have no row.
     """
-    label, offset, (cohort_name, offset_name, share_name) = BUCKETS[bucket]
-    activity = _activity_with_cohort(orders, label)
+    _, offset, (cohort_name, offset_name, share_name) = BUCKETS[bucket]
     cells = (
-        activity.select("cohort", offset(F.col("cohort"), F.col("period")).alias("offset"))
-        .groupBy("cohort", "offset")
-        .agg(F.count(F.lit(1)).alias("active_users"))
+        _users_by_cohort(orders, bucket, cohort_days)
+        .groupBy("cohort", offset(F.col("cohort"), F.col("period")).alias("offset"))
+        .agg(F.sum("users").alias("active_users"))
     )
     # Window over the aggregated matrix: one row per cohort and offset.
     size = F.max(F.when(F.col("offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
@@ -115,8 +127,8 @@ def retention_matrix(orders: DataFrame, bucket: str = "service_week") -> DataFra
     )
 
 
-def retention_weekly(orders: DataFrame) -> DataFrame:
-    return retention_matrix(orders, "service_week")
+def retention_weekly(orders: DataFrame, cohort_days: DataFrame | None = None) -> DataFrame:
+    return retention_matrix(orders, "service_week", cohort_days)
 
 
 def retention_weekly_monday(orders: DataFrame) -> DataFrame:

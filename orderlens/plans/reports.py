@@ -45,25 +45,32 @@ def data_quality_results(orders: DataFrame, users: DataFrame, restaurants: DataF
     ]
 
 
+def cohort_days(orders: DataFrame, out_dir: str) -> DataFrame:
+    """Orders and users per day and first day, written once: activity and
+    retention results add these rows up instead of reading the orders each."""
+    return storage.write_once(orders.sparkSession, f"{out_dir}/_cohort_days", lambda: activity.cohort_days(orders))
+
+
 def activity_results(orders: DataFrame, out_dir: str) -> list:
     """Active users and orders per user come from the same totals per period, which are written first."""
+    days = cohort_days(orders, out_dir)
 
     def totals(grain: str) -> DataFrame:
         return storage.read_finished(orders.sparkSession, f"{out_dir}/_{grain}_totals")
 
     return [
-        ("_day_totals", lambda: activity.period_totals(orders, "day")),
-        ("_week_totals", lambda: activity.period_totals(orders, "week")),
-        ("_month_totals", lambda: activity.period_totals(orders, "month")),
+        ("_day_totals", lambda: activity.period_totals(orders, "day", days)),
+        ("_week_totals", lambda: activity.period_totals(orders, "week", days)),
+        ("_month_totals", lambda: activity.period_totals(orders, "month", days)),
         ("dau", lambda: activity.active_users_of(totals("day"), "day"), ["_day_totals"]),
         ("wau", lambda: activity.active_users_of(totals("week"), "week").select("wau", "week", "year"), ["_week_totals"]),
         ("mau", lambda: activity.active_users_of(totals("month"), "month").select("mau", "month", "year"), ["_month_totals"]),
         ("orders_per_user_daily", lambda: activity.orders_per_user_of(totals("day"), "day"), ["_day_totals"]),
         ("orders_per_user_weekly", lambda: activity.orders_per_user_of(totals("week"), "week"), ["_week_totals"]),
         ("orders_per_user_monthly", lambda: activity.orders_per_user_of(totals("month"), "month"), ["_month_totals"]),
-        ("new_vs_returning_daily", lambda: activity.new_vs_returning(orders, "day")),
-        ("new_vs_returning_weekly", lambda: activity.new_vs_returning(orders, "week")),
-        ("new_vs_returning_monthly", lambda: activity.new_vs_returning(orders, "month")),
+        ("new_vs_returning_daily", lambda: activity.new_vs_returning(orders, "day", days)),
+        ("new_vs_returning_weekly", lambda: activity.new_vs_returning(orders, "week", days)),
+        ("new_vs_returning_monthly", lambda: activity.new_vs_returning(orders, "month", days)),
     ]
 
 
@@ -75,11 +82,12 @@ def funnel_results(orders: DataFrame) -> list:
     ]
 
 
-def retention_results(orders: DataFrame) -> list:
+def retention_results(orders: DataFrame, out_dir: str) -> list:
+    days = cohort_days(orders, out_dir)
     return [
         ("cohort_members", lambda: retention.cohort_members(orders)),
-        ("retention_d1_d7", lambda: retention.retention_d1_d7(orders)),
-        ("retention_weekly", lambda: retention.retention_weekly(orders)),
+        ("retention_d1_d7", lambda: retention.retention_d1_d7(orders, days)),
+        ("retention_weekly", lambda: retention.retention_weekly(orders, days)),
     ]
 
 
@@ -148,7 +156,7 @@ def funnel_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def retention_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = _out(spark, "retention_report", tables_dir, output_dir)
-    return storage.write_results(spark, out, retention_results(TableSource(spark, tables_dir).orders()))
+    return storage.write_results(spark, out, retention_results(TableSource(spark, tables_dir).orders(), out))
 
 
 def revenue_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -175,7 +183,7 @@ def all_report_results(spark: SparkSession, s: TableSource, orders: DataFrame, o
         data_quality_results(orders, users, restaurants)
         + activity_results(orders, out_dir)
         + funnel_results(orders)
-        + retention_results(orders)
+        + retention_results(orders, out_dir)
         + revenue_results(orders)
         + delivery_ops_results(orders, restaurants)
         + ab_test_results(spark, orders, assignments, out_dir)

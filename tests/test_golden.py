@@ -11,6 +11,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import activity, experiments, funnel, operations, quality, retention, revenue
@@ -244,3 +245,27 @@ def test_ab_lift_zero_control_cancellations_gives_null_percentage(spark, tables)
     row = experiments.ab_lift(metrics).collect()[0]
     assert row["cancel_rate"] == 0.0
     assert row["diff_pct_cancel"] is None
+
+
+@pytest.fixture(scope="module")
+def odd_days(spark):
+    """Orders that come twice, lack a user or a creation time, or stand on the edges of weeks and months."""
+    days = ["2024-12-29", "2024-12-30", "2024-12-31", "2025-01-01", "2025-01-05", "2025-01-06", "2025-01-07", "2025-02-01", None]
+    placed = [(user, day) for i, day in enumerate(days) for user in (1, 2, 3, None) if (i + (user or 0)) % 3 or day is None]
+    placed += [(1, "2025-01-06"), (4, None), (5, "2025-01-06"), (5, "2025-01-07"), (5, "2025-01-13")]
+    rows_ = [(user, day and f"{day} 23:59:59") for user, day in placed * 2]
+    return spark.createDataFrame(rows_, "user_id bigint, created_ts string").withColumn("created_ts", F.col("created_ts").cast("timestamp_ntz"))
+
+
+@pytest.mark.parametrize("grain", ["day", "week", "month"])
+def test_periods_add_up_from_cohort_days(odd_days, grain):
+    days = activity.cohort_days(odd_days)
+    for result in (activity.period_totals, activity.new_vs_returning):
+        check(result(odd_days, grain, days), result(odd_days, grain).collect())
+
+
+@pytest.mark.parametrize("bucket", ["service_week", "monday_week", "month"])
+def test_retention_adds_up_from_cohort_days(odd_days, bucket):
+    days = activity.cohort_days(odd_days)
+    check(retention.retention_matrix(odd_days, bucket, days), retention.retention_matrix(odd_days, bucket).collect())
+    check(retention.retention_d1_d7(odd_days, days), retention.retention_d1_d7(odd_days).collect())

@@ -92,3 +92,10 @@ def test_active_users_and_orders_per_user_share_their_totals(spark, data_dir, sc
     for name in ("wau", "orders_per_user_weekly"):
         _, build, after = results[name]
         assert after == ["_week_totals"] and "delivery_orders" not in _plan(build())
+
+
+def test_activity_and_retention_results_share_one_pass_over_the_orders(spark, data_dir, scratch_dir):
+    orders = jobs.TableSource(spark, f"{data_dir}/sf0.001").orders()
+    results = reports.activity_results(orders, scratch_dir) + reports.retention_results(orders, scratch_dir)
+    builds = {r[0]: r[1] for r in results if len(r) == 2}
+    assert [name for name, build in builds.items() if "delivery_orders" in _plan(build())] == ["cohort_members"]
