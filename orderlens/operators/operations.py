refresh_all_reports: work out segment measures once for three results

Symptom: cancellation mix, revenue per user and scorecard of the restaurant segments each joined the orders to the restaurants and counted users anew.
Evidence: on 0.11 GB of tables, segment revenue and scorecard shuffled 45 and 48 MB of the same users; refresh_all_reports shuffled 437 MB and read 38.9 million rows in all.
Fix: the measures per segment are written once, and the three results select their rows and columns from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1558 -> 1076 s, shuffle 5.92 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6603 -> 4385 s, shuffle 38.72 -> 25.42 GB, spill 0.00 -> 0.00 GB, read 46.10 -> 31.76 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1378 -> 1046 s, shuffle 5.47 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.16 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -136,9 +136,14 @@ def segment_measures(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def segment_cancellation_mix(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def segment_cancellation_mix(orders: DataFrame, restaurants: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Canceled rows per city and category and their share of the city's
-    cancellations (2 places). A share of cancellations, not a rate."""
+    cancellations (2 places). A share of cancellations, not a rate. Taken from
+    ``measures``, the orders' ``segment_measures``, where given."""
+    if measures is not None:
+        return measures.where(F.col("canceled_orders") > 0).select(
+            "city", "category", "canceled_orders", "cancellation_share_by_category"
+        )
     canceled = orders.where(F.col("status") == "canceled").select("restaurant_id")
     counts = (
         with_restaurant(canceled, restaurants, ["city", "category"])
@@ -153,9 +158,12 @@ def segment_cancellation_mix(orders: DataFrame, restaurants: DataFrame) -> DataF
     )
 
 
-def segment_arpu(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def segment_arpu(orders: DataFrame, restaurants: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Distinct users and net GMV per user (2 places) of delivered-status
-    rows per city and category."""
+    rows per city and category. Taken from ``measures``, the orders'
+    ``segment_measures``, where given."""
+    if measures is not None:
+        return measures.where(F.col("_delivered_rows") > 0).select("city", "category", "active_users", "arpu")
     delivered = orders.where(F.col("status") == "delivered").select(
         "restaurant_id", "user_id", "total_amount", "promo_discount"
     )
@@ -180,11 +188,12 @@ def segment_arpu(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 _SCORECARD = ["city", "category", "canceled_orders", "cancellation_share_by_category", "active_users", "arpu"]
 
 
-def segment_scorecard(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def segment_scorecard(orders: DataFrame, restaurants: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Segments with both cancellations and deliveries, non-null city and
     category. Shares are taken over the whole city first, so the visible
-    shares of a city may sum to less than 1."""
-    m = segment_measures(orders, restaurants)
+    shares of a city may sum to less than 1. ``measures`` are the orders'
+    ``segment_measures``, if at hand."""
+    m = segment_measures(orders, restaurants) if measures is None else measures
     return m.where(
         (F.col("canceled_orders") > 0)
         & (F.col("_delivered_rows") > 0)

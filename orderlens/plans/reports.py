@@ -99,13 +99,31 @@ def revenue_results(orders: DataFrame) -> list:
     ]
 
 
-def delivery_ops_results(orders: DataFrame, restaurants: DataFrame) -> list:
+def delivery_ops_results(orders: DataFrame, restaurants: DataFrame, out_dir: str) -> list:
+    """The segment results come from the same measures per segment, which are written first."""
+
+    def measures() -> DataFrame:
+        return storage.read_finished(orders.sparkSession, f"{out_dir}/_segment_measures")
+
     return [
+        ("_segment_measures", lambda: operations.segment_measures(orders, restaurants)),
         ("delivery_time_sla", lambda: operations.delivery_time_sla(orders)),
         ("assignment_time_by_city", lambda: operations.assignment_time_by_city(orders, restaurants)),
-        ("segment_cancellation_mix", lambda: operations.segment_cancellation_mix(orders, restaurants)),
-        ("segment_arpu", lambda: operations.segment_arpu(orders, restaurants)),
-        ("segment_scorecard", lambda: operations.segment_scorecard(orders, restaurants)),
+        (
+            "segment_cancellation_mix",
+            lambda: operations.segment_cancellation_mix(orders, restaurants, measures()),
+            ["_segment_measures"],
+        ),
+        (
+            "segment_arpu",
+            lambda: operations.segment_arpu(orders, restaurants, measures()),
+            ["_segment_measures"],
+        ),
+        (
+            "segment_scorecard",
+            lambda: operations.segment_scorecard(orders, restaurants, measures()),
+            ["_segment_measures"],
+        ),
     ]
 
 
@@ -167,7 +185,7 @@ def revenue_report(spark: SparkSession, tables_dir: str, output_dir: str | None
 def delivery_ops_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     s = TableSource(spark, tables_dir)
     out = _out(spark, "delivery_ops_report", tables_dir, output_dir)
-    return storage.write_results(spark, out, delivery_ops_results(s.orders(), s.restaurants()))
+    return storage.write_results(spark, out, delivery_ops_results(s.orders(), s.restaurants(), out))
 
 
 def ab_test_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -185,7 +203,7 @@ def all_report_results(spark: SparkSession, s: TableSource, orders: DataFrame, o
         + funnel_results(orders)
         + retention_results(orders, out_dir)
         + revenue_results(orders)
-        + delivery_ops_results(orders, restaurants)
+        + delivery_ops_results(orders, restaurants, out_dir)
         + ab_test_results(spark, orders, assignments, out_dir)
     )
 

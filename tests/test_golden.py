@@ -269,3 +269,16 @@ def test_retention_adds_up_from_cohort_days(odd_days, bucket):
     days = activity.cohort_days(odd_days)
     check(retention.retention_matrix(odd_days, bucket, days), retention.retention_matrix(odd_days, bucket).collect())
     check(retention.retention_d1_d7(odd_days, days), retention.retention_d1_d7(odd_days).collect())
+
+
+@pytest.mark.parametrize("result", [operations.segment_cancellation_mix, operations.segment_arpu, operations.segment_scorecard])
+def test_segment_results_come_from_shared_measures(spark, tables, result):
+    """Also with restaurants that are listed twice or lack a city or category, and orders without a user, status or discount."""
+    orders, restaurants, _ = tables
+    more = spark.createDataFrame(
+        [(10, "north", "cat_0"), (12, None, "cat_0"), (11, "south", None), (13, "east", "cat_1"), (14, "west", "cat_1")], schemas.RESTAURANTS
+    )
+    unknown = orders.withColumns({"user_id": F.lit(None).cast("bigint"), "promo_discount": F.lit(None).cast("decimal(12,2)")})
+    moved = [orders.withColumns({"restaurant_id": F.lit(i).cast("bigint"), "status": F.lit(to)}) for i, to in ((13, "canceled"), (14, "delivered"), (14, None))]
+    orders, restaurants = orders.union(unknown).union(moved[0]).union(moved[1]).union(moved[2]), restaurants.union(more)
+    check(result(orders, restaurants, operations.segment_measures(orders, restaurants)), result(orders, restaurants).collect())

@@ -99,3 +99,12 @@ def test_activity_and_retention_results_share_one_pass_over_the_orders(spark, da
     results = reports.activity_results(orders, scratch_dir) + reports.retention_results(orders, scratch_dir)
     builds = {r[0]: r[1] for r in results if len(r) == 2}
     assert [name for name, build in builds.items() if "delivery_orders" in _plan(build())] == ["cohort_members"]
+
+
+def test_segment_results_share_one_pass_over_the_orders(spark, data_dir, scratch_dir):
+    tables = jobs.TableSource(spark, f"{data_dir}/sf0.001")
+    results = {r[0]: r for r in reports.delivery_ops_results(tables.orders(), tables.restaurants(), scratch_dir)}
+    storage.write_once(spark, f"{scratch_dir}/_segment_measures", results["_segment_measures"][1])
+    for name in ("segment_cancellation_mix", "segment_arpu", "segment_scorecard"):
+        _, build, after = results[name]
+        assert after == ["_segment_measures"] and "delivery_orders" not in _plan(build())
