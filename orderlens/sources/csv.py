@@ -54,10 +54,10 @@ def _one_line_each(spark: SparkSession, path: str) -> bool:
     """Whether every record stands on a line of its own.
 
     The first line of a record that goes on has an opening quote without its
-    end, so an odd number of quotes.
+    end, so an odd number of quotes. They are counted only where a line has any.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.text(path).where(F.contains("value", F.lit('"')) & (quotes % 2 == 1)).isEmpty()
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
