@@ -611,8 +611,11 @@ def load_csv_tables(
 ) -> dict[str, DataFrame]:
     """Parse every record of the named CSV extracts, by default all four, into typed Parquet tables.
 
-    Any malformed record in any of them fails the load.
+    Any malformed record in any of them fails the load. Extracts that an
+    earlier load over the same files has finished are not read again.
     """
     out = storage.job_dir(spark, "load_csv_tables", [f"{csv_dir}/{name}" for name in names], output_dir)
-    extracts = read_csv_tables(spark, csv_dir, names)
-    return {name: storage.write_once(spark, f"{out}/{name}", lambda df=df: df) for name, df in extracts.items()}
+    return {
+        name: storage.write_once(spark, f"{out}/{name}", lambda name=name: read_csv_tables(spark, csv_dir, [name])[name])
+        for name in names
+    }

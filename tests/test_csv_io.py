@@ -103,6 +103,29 @@ def test_any_malformed_extract_fails_the_load(spark, data_dir, scratch_dir):
         jobs.load_csv_tables(spark, extracts, f"{scratch_dir}/typed")
 
 
+def test_finished_extracts_are_not_read_again(spark, data_dir, scratch_dir, monkeypatch):
+    """A load that stopped at one extract goes on with it."""
+    jobs.write_csv_tables(spark, f"{data_dir}/sf0.001", f"{scratch_dir}/csv")
+    (state,) = os.listdir(f"{scratch_dir}/csv")
+    extracts, typed, read = f"{scratch_dir}/csv/{state}", f"{scratch_dir}/typed", []
+
+    def reader(spark, path, schema, stop=None):
+        read.append(path.rsplit("/", 1)[-1])
+        if read[-1] == stop:
+            raise RuntimeError("stopped")
+        return read_csv_table(spark, path, schema)
+
+    monkeypatch.setattr(jobs.csv_io, "read_csv_table", lambda *args: reader(*args, stop="restaurants"))
+    with pytest.raises(RuntimeError):
+        jobs.load_csv_tables(spark, extracts, typed)
+    assert read == ["delivery_orders", "app_users", "restaurants"]
+    monkeypatch.setattr(jobs.csv_io, "read_csv_table", reader)
+    first = jobs.load_csv_tables(spark, extracts, typed)
+    assert read[3:] == ["restaurants", "ab_assignments"]
+    again = jobs.load_csv_tables(spark, extracts, typed)
+    assert len(read) == 5 and {n: t.count() for n, t in again.items()} == {n: t.count() for n, t in first.items()}
+
+
 def test_one_large_extract_is_read_by_many_tasks(spark, scratch_dir):
     """Made-up users; the second extract has a line break in a city."""
     users = spark.range(20_000).selectExpr("id AS user_id", "timestamp_ntz '2025-01-01 00:00:00' AS signup_ts", "'The \"Old\" Town' AS city")
