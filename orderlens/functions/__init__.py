@@ -17,6 +17,7 @@ from orderlens.functions.measures import (
     money_cents,
     net_delivered_gmv,
     rounded_ratio,
+    row_total,
     to_double,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "money_cents",
     "net_delivered_gmv",
     "rounded_ratio",
+    "row_total",
     "to_double",
 ]

refresh_all_reports: count orders by status and milestones once

Symptom: the order count, status shares, funnel and cancellation timing each read all orders, only to count them by status and by the milestones they reached.
Evidence: on 0.11 GB of tables these four results read 6.7 of the 35.6 million rows that refresh_all_reports read in all.
Fix: the orders in each combination of status and milestones are counted once, and the four results add up those few rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1558 -> 1076 s, shuffle 5.92 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6603 -> 4385 s, shuffle 38.72 -> 25.42 GB, spill 0.00 -> 0.00 GB, read 46.10 -> 31.76 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1378 -> 1046 s, shuffle 5.47 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.16 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -42,6 +42,15 @@ def rounded_ratio(num: Column | str, den: Column | str, places: int) -> Column:
     return signed.cast("double") / F.lit(float(scale))
 
 
+def row_total(weight: str | None = None, where: Column | None = None) -> Column:
+    """Number of rows, or of those for which ``where`` holds. If a row stands
+    for several equal ones, ``weight`` names the column with their number."""
+    if weight is None:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+    rows = F.col(weight) if where is None else F.when(where, F.col(weight))
+    return F.coalesce(F.sum(rows), F.lit(0))
+
+
 def money_cents(amount: Column | str) -> Column:
     """A money value (decimal with two places) as whole cents."""
     return (_col(amount) * 100).cast(_WIDE)

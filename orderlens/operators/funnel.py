@@ -2,6 +2,8 @@
 
 Funnel stages are counted independently (a milestone timestamp is set), with
 no check of time order or status, so dirty rows can push a conversion above 1.
+``order_funnel`` and ``cancellation_timing`` also take the orders'
+``quality.order_states``, with ``weight`` naming its count of rows.
 Per-city variants join each order row to every restaurants row with its
 restaurant id: the restaurant roster is small, so adaptive execution
 broadcasts it, and a hot restaurant never concentrates rows in one task.
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import rounded_ratio
+from orderlens.functions import rounded_ratio, row_total
 from orderlens.operators.shares import grand_total, with_group_total
 
 # Funnel stages in order: (milestone column, output count column).
@@ -28,11 +30,13 @@ def _stage_ratio_name(prev: str, cur: str) -> str:
     return f"funnel_{cur.removesuffix('_ts')}_{prev.removesuffix('_ts')}"
 
 
-def funnel(orders: DataFrame, by: list[str] | None = None, stages=FUNNEL_STAGES) -> DataFrame:
+def funnel(
+    orders: DataFrame, by: list[str] | None = None, stages=FUNNEL_STAGES, weight: str | None = None
+) -> DataFrame:
     """Rows reaching each milestone and each stage's conversion from the
     previous one (3 places; null for a zero divisor), optionally per group."""
     by = by or []
-    counts = orders.groupBy(*by).agg(*[F.count(F.col(ts)).alias(name) for ts, name in stages])
+    counts = orders.groupBy(*by).agg(*[row_total(weight, F.col(ts).isNotNull()).alias(name) for ts, name in stages])
     out = [F.col(c) for c in by]
     for i, (ts, name) in enumerate(stages):
         if i > 0:
@@ -42,8 +46,8 @@ def funnel(orders: DataFrame, by: list[str] | None = None, stages=FUNNEL_STAGES)
     return counts.select(*out)
 
 
-def order_funnel(orders: DataFrame) -> DataFrame:
-    return funnel(orders)
+def order_funnel(orders: DataFrame, weight: str | None = None) -> DataFrame:
+    return funnel(orders, weight=weight)
 
 
 def with_restaurant(orders: DataFrame, restaurants: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
@@ -56,16 +60,16 @@ def order_funnel_by_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame
     return funnel(joined, by=["city"])
 
 
-def cancellation_timing(orders: DataFrame) -> DataFrame:
+def cancellation_timing(orders: DataFrame, weight: str | None = None) -> DataFrame:
     """Shares of all order rows canceled, canceled before courier
     assignment and canceled after it (3 places; null on an empty table)."""
     canceled = F.col("canceled_ts").isNotNull()
     assigned = F.col("assigned_ts").isNotNull()
     agg = orders.agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.count_if(canceled).alias("_canceled"),
-        F.count_if(canceled & ~assigned).alias("_before"),
-        F.count_if(canceled & assigned).alias("_after"),
+        row_total(weight).alias("_all"),
+        row_total(weight, canceled).alias("_canceled"),
+        row_total(weight, canceled & ~assigned).alias("_before"),
+        row_total(weight, canceled & assigned).alias("_after"),
     )
     return agg.select(
         rounded_ratio("_canceled", "_all", 3).alias("total_canceled_ratio"),

@@ -14,13 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions import calendar_date, elapsed_hundredths, elapsed_micros, fractional_minutes, rounded_ratio
+from orderlens.functions import calendar_date, elapsed_hundredths, elapsed_micros, fractional_minutes, rounded_ratio, row_total
 from orderlens.operators.shares import grand_total
 
 
-def row_count(df: DataFrame, alias: str) -> DataFrame:
+def row_count(df: DataFrame, alias: str, weight: str | None = None) -> DataFrame:
     """One row with the number of rows of ``df``, repeats included."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
+    return df.agg(row_total(weight).alias(alias))
+
+
+def order_states(orders: DataFrame) -> DataFrame:
+    """The different states of order rows and how many rows (``_rows``) are in each.
+
+    A state is the status and which milestones are set (true or null in the
+    milestone's column). Results that only count orders by these take this
+    small table with ``weight="_rows"`` instead of reading the orders each.
+    """
+    milestones = ["created_ts", "assigned_ts", "picked_up_ts", "delivered_ts", "canceled_ts"]
+    return orders.groupBy(
+        "status",
+        *[F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) for c in milestones],
+    ).agg(F.count(F.lit(1)).alias("_rows"))
 
 
 def duplicate_keys(df: DataFrame, key: str, alias: str = "occurrences") -> DataFrame:
@@ -43,20 +57,22 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, columns: list[str]) -
     return child.select(*columns).join(parent.select(key), on=key, how="left_anti").select(*columns)
 
 
-def value_shares(df: DataFrame, column: str, alias: str, scale: int = 100, places: int = 2) -> DataFrame:
+def value_shares(
+    df: DataFrame, column: str, alias: str, scale: int = 100, places: int = 2, weight: str | None = None
+) -> DataFrame:
     """Share of rows per distinct value (null is its own value), times ``scale``.
 
     The divisor is the sum of the per-value counts, taken by a scalar
     subquery over the aggregated rows; Spark reuses the aggregation's shuffle
     for it, so the table is scanned once.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(column).agg(row_total(weight).alias("_n"))
     return counts.select(column, rounded_ratio(F.col("_n") * scale, grand_total(counts, F.col("_n")), places).alias(alias))
 
 
-def status_shares(orders: DataFrame) -> DataFrame:
+def status_shares(orders: DataFrame, weight: str | None = None) -> DataFrame:
     """Each status's percentage of all order rows, 2 places."""
-    return value_shares(orders, "status", "status_ratio", scale=100, places=2)
+    return value_shares(orders, "status", "status_ratio", scale=100, places=2, weight=weight)
 
 
 def status_timestamp_conflicts(orders: DataFrame) -> DataFrame:

@@ -28,9 +28,15 @@ log = logging.getLogger(__name__)
 _ORDER_TABLES = ["delivery_orders", "app_users", "restaurants", "ab_assignments", "order_exports"]
 
 
-def data_quality_results(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> list:
+def order_states(orders: DataFrame, out_dir: str) -> DataFrame:
+    """How many orders are in each state, written once for the results that only count orders by state."""
+    return storage.write_once(orders.sparkSession, f"{out_dir}/_order_states", lambda: quality.order_states(orders))
+
+
+def data_quality_results(orders: DataFrame, users: DataFrame, restaurants: DataFrame, out_dir: str) -> list:
+    states = order_states(orders, out_dir)
     return [
-        ("count_orders", lambda: quality.row_count(orders, "orders_cnt")),
+        ("count_orders", lambda: quality.row_count(states, "orders_cnt", "_rows")),
         ("count_restaurants", lambda: quality.row_count(restaurants, "restaurants_cnt")),
         ("count_users", lambda: quality.row_count(users, "users_cnt")),
         ("duplicate_user_keys", lambda: quality.duplicate_keys(users, "user_id")),
@@ -41,7 +47,7 @@ def data_quality_results(orders: DataFrame, users: DataFrame, restaurants: DataF
             "orders_without_restaurant",
             lambda: quality.orphans(orders, restaurants, "restaurant_id", ["order_id", "restaurant_id"]),
         ),
-        ("status_shares", lambda: quality.status_shares(orders)),
+        ("status_shares", lambda: quality.status_shares(states, "_rows")),
     ]
 
 
@@ -74,10 +80,11 @@ def activity_results(orders: DataFrame, out_dir: str) -> list:
     ]
 
 
-def funnel_results(orders: DataFrame) -> list:
+def funnel_results(orders: DataFrame, out_dir: str) -> list:
+    states = order_states(orders, out_dir)
     return [
-        ("order_funnel", lambda: funnel.order_funnel(orders)),
-        ("cancellation_timing", lambda: funnel.cancellation_timing(orders)),
+        ("order_funnel", lambda: funnel.order_funnel(states, "_rows")),
+        ("cancellation_timing", lambda: funnel.cancellation_timing(states, "_rows")),
         ("cancellation_reasons", lambda: funnel.cancellation_reasons(orders)),
     ]
 
@@ -159,7 +166,7 @@ def _out(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None)
 def data_quality_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     s = TableSource(spark, tables_dir)
     out = _out(spark, "data_quality_report", tables_dir, output_dir)
-    return storage.write_results(spark, out, data_quality_results(s.orders(), s.users(), s.restaurants()))
+    return storage.write_results(spark, out, data_quality_results(s.orders(), s.users(), s.restaurants(), out))
 
 
 def activity_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -169,7 +176,7 @@ def activity_report(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def funnel_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = _out(spark, "funnel_report", tables_dir, output_dir)
-    return storage.write_results(spark, out, funnel_results(TableSource(spark, tables_dir).orders()))
+    return storage.write_results(spark, out, funnel_results(TableSource(spark, tables_dir).orders(), out))
 
 
 def retention_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -198,9 +205,9 @@ def all_report_results(spark: SparkSession, s: TableSource, orders: DataFrame, o
     """The 36 results of the seven families, on the given orders table."""
     users, restaurants, assignments = s.users(), s.restaurants(), s.assignments()
     return (
-        data_quality_results(orders, users, restaurants)
+        data_quality_results(orders, users, restaurants, out_dir)
         + activity_results(orders, out_dir)
-        + funnel_results(orders)
+        + funnel_results(orders, out_dir)
         + retention_results(orders, out_dir)
         + revenue_results(orders)
         + delivery_ops_results(orders, restaurants, out_dir)

@@ -282,3 +282,14 @@ def test_segment_results_come_from_shared_measures(spark, tables, result):
     moved = [orders.withColumns({"restaurant_id": F.lit(i).cast("bigint"), "status": F.lit(to)}) for i, to in ((13, "canceled"), (14, "delivered"), (14, None))]
     orders, restaurants = orders.union(unknown).union(moved[0]).union(moved[1]).union(moved[2]), restaurants.union(more)
     check(result(orders, restaurants, operations.segment_measures(orders, restaurants)), result(orders, restaurants).collect())
+
+
+@pytest.mark.parametrize("result", [quality.status_shares, funnel.order_funnel, funnel.cancellation_timing])
+def test_counts_by_state_equal_counts_of_orders(tables, result):
+    """Also for orders without a status or milestone, for repeated ones and for none."""
+    orders, _, _ = tables
+    bare = orders.withColumns({c: F.lit(None).cast(orders.schema[c].dataType) for c in ("status", "created_ts", "assigned_ts")})
+    for rows_ in (orders.union(orders).union(bare), orders.limit(0)):
+        states = quality.order_states(rows_)
+        check(result(states, "_rows"), result(rows_).collect())
+        check(quality.row_count(states, "n", "_rows"), [(rows_.count(),)])

@@ -108,3 +108,10 @@ def test_segment_results_share_one_pass_over_the_orders(spark, data_dir, scratch
     for name in ("segment_cancellation_mix", "segment_arpu", "segment_scorecard"):
         _, build, after = results[name]
         assert after == ["_segment_measures"] and "delivery_orders" not in _plan(build())
+
+
+def test_results_that_only_count_orders_by_state_share_one_pass(spark, data_dir, scratch_dir):
+    s = jobs.TableSource(spark, f"{data_dir}/sf0.001")
+    results = reports.data_quality_results(s.orders(), s.users(), s.restaurants(), scratch_dir) + reports.funnel_results(s.orders(), scratch_dir)
+    reading = [name for name, build in results if "delivery_orders" in _plan(build())]
+    assert reading == ["duplicate_order_keys", "orders_without_user", "orders_without_restaurant", "cancellation_reasons"]
